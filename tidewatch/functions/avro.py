@@ -1,0 +1,241 @@
+"""Bare Avro binary datums as Spark column expressions.
+
+A bare datum is the Avro binary encoding of one record with no container header, marker
+or schema id - what a message-bus producer with a plain Avro serializer sends. The
+encoding rules used here (from the Avro specification):
+
+* ``int`` and ``long``: zig-zag, then a little-endian base-128 varint (7 bits per byte,
+  high bit set on every byte but the last);
+* ``string``: a ``long`` byte length, then the UTF-8 bytes;
+* ``float``: 4 bytes, little-endian IEEE 754 single precision;
+* ``union``: a ``long`` branch index, then the value of that branch.
+
+Everything is built from built-in functions (``hex``, ``conv``, ``substring``, shifts,
+``pow``, ``regexp_extract``), so encoding and decoding run inside the JVM and need no Avro
+package on the cluster. Decoders walk the payload in steps, one projection per field, so
+that each byte position is computed once; they add an ``ok`` flag instead of failing, so
+callers can route bad payloads to a quarantine.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MAX_LONG_BYTES = 10
+_MAX_INT_BYTES = 5
+
+
+def _lit(v) -> Column:
+    return F.lit(v)
+
+
+# --------------------------------------------------------------------------- encoding
+
+
+def _hex_byte(b: Column) -> Column:
+    return F.lpad(F.hex(b), 2, "0")
+
+
+def zigzag_long(n: Column) -> Column:
+    n = n.cast("long")
+    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
+
+
+def zigzag_int(n: Column) -> Column:
+    """Zig-zag of a 32-bit int, widened to a non-negative long."""
+    n = n.cast("int")
+    z = F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 31))
+    return z.cast("long").bitwiseAND(_lit(0xFFFFFFFF))
+
+
+def varint_hex(z: Column, max_bytes: int = _MAX_LONG_BYTES) -> Column:
+    """Hex text of the base-128 varint of ``z`` (read as unsigned 64-bit)."""
+    parts = []
+    for k in range(max_bytes):
+        rest = F.shiftrightunsigned(z, 7 * k)
+        more = (F.shiftrightunsigned(z, 7 * (k + 1)) != 0) if 7 * (k + 1) < 64 else _lit(False)
+        byte = rest.bitwiseAND(_lit(0x7F)).bitwiseOR(F.when(more, _lit(0x80)).otherwise(_lit(0)))
+        present = _lit(True) if k == 0 else (rest != 0)
+        parts.append(F.when(present, _hex_byte(byte)).otherwise(_lit("")))
+    return F.concat(*parts)
+
+
+def float_bits(x: Column) -> Column:
+    """IEEE 754 single-precision bit pattern of a float, as a non-negative long.
+
+    NaN becomes the canonical quiet NaN ``0x7fc00000``; -0.0 keeps its sign bit.
+    """
+    x = x.cast("float").cast("double")
+    a = F.abs(x)
+    negative = (x < 0) | ((x == 0) & F.startswith(x.cast("string"), _lit("-")))
+    sign = F.when(negative, _lit(0x80000000)).otherwise(_lit(0)).cast("long")
+    e0 = F.floor(F.log2(a)).cast("int")
+    e = (
+        F.when(F.pow(_lit(2.0), e0) > a, e0 - 1)
+        .when(F.pow(_lit(2.0), e0 + 1) <= a, e0 + 1)
+        .otherwise(e0)
+    )
+    normal_mant = ((a / F.pow(_lit(2.0), e) - 1.0) * _lit(8388608.0)).cast("long")
+    normal = F.shiftleft((e + 127).cast("long"), 23).bitwiseOR(normal_mant)
+    subnormal = (a * F.pow(_lit(2.0), _lit(149.0))).cast("long")
+    magnitude = (
+        F.when(F.isnan(x), _lit(0x7FC00000))
+        .when(a == float("inf"), _lit(0x7F800000))
+        .when(a == 0, _lit(0))
+        .when(a < _lit(2.0**-126), subnormal)
+        .otherwise(normal)
+        .cast("long")
+    )
+    return F.when(F.isnan(x), _lit(0x7FC00000).cast("long")).otherwise(sign.bitwiseOR(magnitude))
+
+
+def float_hex(x: Column) -> Column:
+    bits = float_bits(x)
+    return F.concat(*[_hex_byte(F.shiftright(bits, 8 * k).bitwiseAND(_lit(0xFF))) for k in range(4)])
+
+
+def string_hex(s: Column) -> Column:
+    """Hex of an Avro string: byte-length varint and the UTF-8 bytes."""
+    utf8 = F.encode(s, "UTF-8")
+    return F.concat(varint_hex(zigzag_long(F.octet_length(utf8))), F.hex(utf8))
+
+
+def encode_sensor_reading(id_: Column, reading: Column, timestamp: Column) -> Column:
+    """Bare datum of record ``(id string, reading float, timestamp long)``; null if any field is null."""
+    return F.unhex(F.concat(string_hex(id_), float_hex(reading), varint_hex(zigzag_long(timestamp))))
+
+
+def encode_user(id_: Column, name: Column, email: Column) -> Column:
+    """Bare datum of record ``(id int, name string, email union[string, null])``.
+
+    A null email is union branch 1 (byte ``02``) alone; any other value is branch 0 (byte
+    ``00``) and the string, an empty string included.
+    """
+    email_hex = F.when(email.isNull(), _lit("02")).otherwise(F.concat(_lit("00"), string_hex(email)))
+    return F.unhex(F.concat(varint_hex(zigzag_int(id_), _MAX_INT_BYTES), string_hex(name), email_hex))
+
+
+# --------------------------------------------------------------------------- decoding
+
+# A varint in hex: bytes with the high bit set, then one byte without it (at most 10 bytes).
+_VARINT_HEX = r"^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
+
+
+def _varint_value(m: Column) -> Column:
+    """Value of the varint whose hex text is ``m`` (bytes past its end read as 0)."""
+    value = _lit(0).cast("long")
+    for k in range(_MAX_LONG_BYTES):
+        byte = F.coalesce(F.conv(F.substring(m, 2 * k + 1, 2), 16, 10).cast("long"), _lit(0).cast("long"))
+        value = value.bitwiseOR(F.shiftleft(byte.bitwiseAND(_lit(0x7F)), 7 * k))
+    return value
+
+
+def _unzigzag(z: Column) -> Column:
+    return F.shiftrightunsigned(z, 1).bitwiseXOR(-(z.bitwiseAND(_lit(1))))
+
+
+def _read_varint(df: DataFrame, hex_col: str, pos: str, out: str, max_bytes: int = _MAX_LONG_BYTES) -> DataFrame:
+    """Add ``out`` (zig-zag decoded long) and ``out_len`` (bytes used, null if no varint) at byte ``pos``."""
+    window = F.substring(F.col(hex_col), F.col(pos) * 2 + 1, _lit(2 * max_bytes))
+    df = df.withColumn(f"{out}_m", F.regexp_extract(window, _VARINT_HEX, 1))
+    m = F.col(f"{out}_m")
+    length = F.when((F.length(m) > 0) & (F.length(m) <= 2 * max_bytes), (F.length(m) / 2).cast("long"))
+    return df.withColumn(out, F.when(length.isNotNull(), _unzigzag(_varint_value(m)))).withColumn(
+        f"{out}_len", length
+    ).drop(f"{out}_m")
+
+
+def _read_string(df: DataFrame, bin_col: str, hex_col: str, pos: str, out: str) -> DataFrame:
+    """Add ``out`` (text) and ``out_end`` (byte position after it; null if cut short) at ``pos``."""
+    df = _read_varint(df, hex_col, pos, f"{out}_size")
+    size, n = F.col(f"{out}_size"), F.col(f"{out}_size_len")
+    start = F.col(pos) + n
+    end = start + size
+    good = n.isNotNull() & (size >= 0) & (end <= F.octet_length(F.col(bin_col)))
+    df = df.withColumn(f"{out}_end", F.when(good, end))
+    raw = F.substring(F.col(bin_col), (start + 1).cast("int"), size.cast("int"))
+    return df.withColumn(out, F.when(good, F.make_valid_utf8(raw.cast("string")))).drop(f"{out}_size", f"{out}_size_len")
+
+
+def _float_at(hex_col: str, pos: str) -> Column:
+    """The 4-byte little-endian IEEE float at byte ``pos``."""
+    h = F.col(hex_col)
+    bits = _lit(0).cast("long")
+    for k in range(4):
+        byte = F.conv(F.substring(h, (F.col(pos) + k) * 2 + 1, _lit(2)), 16, 10).cast("long")
+        bits = bits.bitwiseOR(F.shiftleft(byte, 8 * k))
+    return _float_from_bits(bits)
+
+
+def _float_from_bits(bits: Column) -> Column:
+    sign = F.when(F.shiftright(bits, 31) == 1, _lit(-1.0)).otherwise(_lit(1.0))
+    exp = F.shiftright(bits, 23).bitwiseAND(_lit(0xFF))
+    mant = bits.bitwiseAND(_lit(0x7FFFFF)).cast("double")
+    magnitude = (
+        F.when(exp == 0, mant * F.pow(_lit(2.0), _lit(-149.0)))
+        .otherwise((mant + _lit(8388608.0)) * F.pow(_lit(2.0), (exp - 150).cast("double")))
+    )
+    return (
+        F.when((exp == 255) & (mant == 0), sign * _lit(float("inf")))
+        .when(exp == 255, _lit(float("nan")))
+        .otherwise(sign * magnitude)
+        .cast("float")
+    )
+
+
+def decode_sensor_readings(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
+    """Decode bare ``(id string, reading float, timestamp long)`` datums in column ``value``.
+
+    Adds ``ok, id, reading, timestamp`` (each name after ``prefix``). ``ok`` is false for a
+    null or empty payload, one that ends early or one with bytes left over; the fields are
+    then null. Existing columns of those names are replaced.
+    """
+    cols = [c for c in df.columns if c not in {f"{prefix}{n}" for n in ("ok", "id", "reading", "timestamp")}]
+    d = df.withColumn("_h", F.hex(F.col(value))).withColumn("_n", F.octet_length(F.col(value)))
+    d = d.withColumn("_p0", _lit(0).cast("long"))
+    d = _read_string(d, value, "_h", "_p0", "_id")
+    d = d.withColumn("_p2", F.col("_id_end") + 4)
+    d = d.withColumn("_reading", F.when(F.col("_p2") <= F.col("_n"), _float_at("_h", "_id_end")))
+    d = _read_varint(d, "_h", "_p2", "_ts")
+    ok = F.coalesce(
+        F.col("_id_end").isNotNull() & F.col("_ts_len").isNotNull() & (F.col("_p2") + F.col("_ts_len") == F.col("_n")),
+        _lit(False),
+    )
+    d = d.withColumn("_ok", ok)
+    return d.select(
+        *cols,
+        F.col("_ok").alias(f"{prefix}ok"),
+        F.when(F.col("_ok"), F.col("_id")).alias(f"{prefix}id"),
+        F.when(F.col("_ok"), F.col("_reading")).alias(f"{prefix}reading"),
+        F.when(F.col("_ok"), F.col("_ts")).alias(f"{prefix}timestamp"),
+    )
+
+
+def decode_users(df: DataFrame, value: str = "value", prefix: str = "") -> DataFrame:
+    """Decode bare ``(id int, name string, email union[string, null])`` datums in ``value``.
+
+    Adds ``ok, id, name, email`` (after ``prefix``). A union branch other than 0 (string)
+    or 1 (null), an id outside 32 bits, a short payload or bytes left over make ``ok`` false.
+    Existing columns of those names are replaced.
+    """
+    cols = [c for c in df.columns if c not in {f"{prefix}{n}" for n in ("ok", "id", "name", "email")}]
+    d = df.withColumn("_h", F.hex(F.col(value))).withColumn("_n", F.octet_length(F.col(value)))
+    d = d.withColumn("_p0", _lit(0).cast("long"))
+    d = _read_varint(d, "_h", "_p0", "_uid", _MAX_INT_BYTES)
+    d = d.withColumn("_p1", F.col("_uid_len"))
+    d = _read_string(d, value, "_h", "_p1", "_name")
+    d = _read_varint(d, "_h", "_name_end", "_branch")
+    d = d.withColumn("_p3", F.col("_name_end") + F.col("_branch_len"))
+    d = _read_string(d, value, "_h", "_p3", "_email")
+    end = F.when(F.col("_branch") == 1, F.col("_p3")).when(F.col("_branch") == 0, F.col("_email_end"))
+    id_fits = F.col("_uid").between(-(2**31), 2**31 - 1)
+    ok = F.coalesce(id_fits & F.col("_name_end").isNotNull() & (end == F.col("_n")), _lit(False))
+    d = d.withColumn("_ok", ok)
+    return d.select(
+        *cols,
+        F.col("_ok").alias(f"{prefix}ok"),
+        F.when(F.col("_ok"), F.col("_uid").cast("int")).alias(f"{prefix}id"),
+        F.when(F.col("_ok"), F.col("_name")).alias(f"{prefix}name"),
+        F.when(F.col("_ok") & (F.col("_branch") == 0), F.col("_email")).alias(f"{prefix}email"),
+    )
