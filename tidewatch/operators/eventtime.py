@@ -23,6 +23,7 @@ def lateness_audit(
     delay_ms: int,
     floor_at_zero: bool = False,
     rows_per_bucket: int | None = None,
+    carried_max: int | None = None,
 ) -> DataFrame:
     """Add ``watermark`` and ``is_late`` to every distinct ``seq`` of ``df``.
 
@@ -30,10 +31,16 @@ def lateness_audit(
     ``delay_ms``; null for the first arrival. With ``floor_at_zero`` the largest time starts
     at 0, so the first arrival gets ``-delay_ms`` (a generator that seeds its maximum with
     0). ``is_late`` is ``timestamp <= watermark``, false when there is no watermark.
+    ``carried_max`` is the largest event time of arrivals before ``df`` (a stream's
+    earlier micro-batches).
     """
     buckets = plan_buckets(df, "seq", rows_per_bucket)
     s = ordered_scan(df, [], ["seq"], buckets, ScanSpec(max_before={"_seen": "timestamp"}, distinct_on="seq"))
-    seen = F.greatest(F.coalesce(F.col("_seen"), F.lit(0)), F.lit(0)) if floor_at_zero else F.col("_seen")
+    seen = F.col("_seen")
+    if carried_max is not None:
+        seen = F.greatest(seen, F.lit(int(carried_max)).cast("long"))
+    if floor_at_zero:
+        seen = F.greatest(F.coalesce(seen, F.lit(0)), F.lit(0))
     watermark = (seen - F.lit(delay_ms)).cast("long")
     out = s.withColumn("watermark", watermark).drop("_seen")
     return out.withColumn("is_late", F.coalesce(F.col("timestamp") <= F.col("watermark"), F.lit(False)))

@@ -5,7 +5,8 @@ of counts and ``F2`` the sum of squared counts (the "surprise number" of the key
 
 The sketched form keeps memory per task independent of the number of keys:
 
-* ``F0`` with HyperLogLog++ (``approx_count_distinct``);
+* ``F0`` with a DataSketches HyperLogLog sketch (``hll_sketch_agg``, 2^14 registers: a
+  relative standard error of about 0.8%);
 * ``F2`` with a count sketch (the fast AMS estimator): each key hashes to one of ``width``
   cells in each of ``depth`` rows and adds a +1/-1 sign; the sum of squared cell totals of
   a row estimates ``F2`` with a relative standard error of about ``sqrt(2 / width)``, and
@@ -35,7 +36,7 @@ def exact_moments(df: DataFrame, key: str) -> DataFrame:
 def sketched_moments(
     df: DataFrame,
     key: str,
-    rsd: float = 0.005,
+    lg_registers: int = 14,
     width: int = SKETCH_WIDTH,
     depth: int = SKETCH_DEPTH,
 ) -> DataFrame:
@@ -49,7 +50,8 @@ def sketched_moments(
     )
     per_row = cells.groupBy("row").agg(F.sum(F.col("total").cast("double") ** 2).alias("est"))
     f2 = per_row.agg(F.median("est").alias("f2"))
-    f0f1 = df.agg(F.approx_count_distinct(key, rsd).cast("double").alias("f0"), F.count(F.lit(1)).alias("f1"))
+    f0 = F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_registers)).cast("double")
+    f0f1 = df.agg(f0.alias("f0"), F.count(F.lit(1)).alias("f1"))
     # Both sides are single rows; stack them and take each column's only value.
     stacked = f0f1.select("f0", "f1", F.lit(None).cast("double").alias("f2")).unionByName(
         f2.select(F.lit(None).cast("double").alias("f0"), F.lit(None).cast("long").alias("f1"), "f2")
@@ -57,7 +59,7 @@ def sketched_moments(
     return stacked.agg(F.max("f0").alias("f0"), F.max("f1").alias("f1"), F.max("f2").alias("f2"))
 
 
-def distinct_per_hour(df: DataFrame, key: str, ts: str = "timestamp", rsd: float = 0.01) -> DataFrame:
+def distinct_per_hour(df: DataFrame, key: str, ts: str = "timestamp", rsd: float = 0.02) -> DataFrame:
     """``hour_start, sensors``: HLL++ estimate of distinct ``key`` per UTC hour of ``ts``."""
     hour = (F.col(ts) - F.pmod(ts, F.lit(3_600_000))).alias("hour_start")
     return df.groupBy(hour).agg(F.approx_count_distinct(key, rsd).cast("double").alias("sensors"))

@@ -29,14 +29,15 @@ ROWS_PER_BUCKET = 4_000_000
 
 @dataclass(frozen=True)
 class Buckets:
-    """Ranges of an integer order column: ``bucket = floor(value / width)``."""
+    """Ranges of an integer order column: ``bucket = floor((value - origin) / width)``."""
 
     column: str
     width: int
     count: int
+    origin: int = 0
 
     def expr(self) -> Column:
-        c = F.col(self.column)
+        c = F.col(self.column) - F.lit(self.origin)
         return ((c - F.pmod(c, F.lit(self.width))) / F.lit(self.width)).cast("long")
 
 
@@ -52,7 +53,7 @@ def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None)
         return Buckets(column, 1, 0)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     width = max(1, math.ceil((hi - lo + 1) * target / n))
-    return Buckets(column, width, hi // width - lo // width + 1)
+    return Buckets(column, width, (hi - lo) // width + 1, lo)
 
 
 @dataclass

@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Executors run this module's code; ship it with the pickled functions, so workers need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _print_batches(column: str):
     def run(batches):
