@@ -11,7 +11,7 @@ encoding rules used here (from the Avro specification):
 * ``union``: a ``long`` branch index, then the value of that branch.
 
 Everything is built from built-in functions (``hex``, ``conv``, ``substring``, shifts,
-``pow``, ``regexp_extract``), so encoding and decoding run inside the JVM and need no Avro
+``pow``), so encoding and decoding run inside the JVM and need no Avro
 package on the cluster. Decoders walk the payload in steps, one projection per field, so
 that each byte position is computed once; they add an ``ok`` flag instead of failing, so
 callers can route bad payloads to a quarantine.
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 _MAX_LONG_BYTES = 10
 _MAX_INT_BYTES = 5
+# String lengths are read as varints of at most 5 bytes (lengths below 2^34 bytes); a
+# payload can never hold a longer string.
+_MAX_LENGTH_BYTES = 5
 
 
 def _lit(v) -> Column:
@@ -118,37 +121,55 @@ def encode_user(id_: Column, name: Column, email: Column) -> Column:
 
 # --------------------------------------------------------------------------- decoding
 
-# A varint in hex: bytes with the high bit set, then one byte without it (at most 10 bytes).
-_VARINT_HEX = r"^((?:[89A-F][0-9A-F]){0,9}[0-7][0-9A-F])"
-
-
-def _varint_value(m: Column) -> Column:
-    """Value of the varint whose hex text is ``m`` (bytes past its end read as 0)."""
-    value = _lit(0).cast("long")
-    for k in range(_MAX_LONG_BYTES):
-        byte = F.coalesce(F.conv(F.substring(m, 2 * k + 1, 2), 16, 10).cast("long"), _lit(0).cast("long"))
-        value = value.bitwiseOR(F.shiftleft(byte.bitwiseAND(_lit(0x7F)), 7 * k))
-    return value
-
-
 def _unzigzag(z: Column) -> Column:
     return F.shiftrightunsigned(z, 1).bitwiseXOR(-(z.bitwiseAND(_lit(1))))
 
 
+def _hex_word(h: Column, start: int, digits: int) -> Column:
+    """``digits`` hex digits of ``h`` from ``start`` (1-based), right-padded with zeros, as
+    a signed long holding those bytes big-endian."""
+    return F.conv(F.rpad(F.substring(h, start, digits), digits, "0"), 16, -10).cast("long")
+
+
 def _read_varint(df: DataFrame, hex_col: str, pos: str, out: str, max_bytes: int = _MAX_LONG_BYTES) -> DataFrame:
-    """Add ``out`` (zig-zag decoded long) and ``out_len`` (bytes used, null if no varint) at byte ``pos``."""
+    """Add ``out`` (zig-zag decoded long) and ``out_len`` (bytes used, null if no varint) at byte ``pos``.
+
+    The ten bytes from ``pos`` are read as two words with ``conv`` (bytes 0-7 and 8-9,
+    zero-padded past the payload's end). The varint ends at the first byte whose high bit
+    is clear; its 7-bit groups are reassembled with shifts. A varint running past the
+    payload's end, or longer than ``max_bytes``, has no length.
+    """
     window = F.substring(F.col(hex_col), F.col(pos) * 2 + 1, _lit(2 * max_bytes))
-    df = df.withColumn(f"{out}_m", F.regexp_extract(window, _VARINT_HEX, 1))
-    m = F.col(f"{out}_m")
-    length = F.when((F.length(m) > 0) & (F.length(m) <= 2 * max_bytes), (F.length(m) / 2).cast("long"))
-    return df.withColumn(out, F.when(length.isNotNull(), _unzigzag(_varint_value(m)))).withColumn(
-        f"{out}_len", length
-    ).drop(f"{out}_m")
+    w = f"{out}_w"
+    df = df.withColumn(w, window)
+    df = df.withColumn(f"{out}_a", _hex_word(F.col(w), 1, 16))
+    df = df.withColumn(f"{out}_b", _hex_word(F.col(w), 17, 4) if max_bytes > 8 else _lit(0).cast("long"))
+    a, b = F.col(f"{out}_a"), F.col(f"{out}_b")
+
+    def byte(k: int) -> Column:
+        return F.shiftrightunsigned(a, 8 * (7 - k)).bitwiseAND(_lit(0xFF)) if k < 8 else F.shiftrightunsigned(
+            b, 8 * (9 - k)
+        ).bitwiseAND(_lit(0xFF))
+
+    length = None
+    for k in reversed(range(max_bytes)):
+        rest = _lit(None).cast("long") if length is None else length
+        length = F.when(byte(k) < 0x80, _lit(k + 1).cast("long")).otherwise(rest)
+    available = (F.length(F.col(w)) / 2).cast("long")
+    df = df.withColumn(f"{out}_len", F.when(length <= available, length))
+    n = F.col(f"{out}_len")
+    z = _lit(0).cast("long")
+    for k in range(max_bytes):
+        group = F.shiftleft(byte(k).bitwiseAND(_lit(0x7F)), 7 * k)
+        z = z.bitwiseOR(F.when(n > k, group).otherwise(_lit(0).cast("long")))
+    df = df.withColumn(f"{out}_z", z)
+    df = df.withColumn(out, F.when(n.isNotNull(), _unzigzag(F.col(f"{out}_z"))))
+    return df.drop(w, f"{out}_a", f"{out}_b", f"{out}_z")
 
 
 def _read_string(df: DataFrame, bin_col: str, hex_col: str, pos: str, out: str) -> DataFrame:
     """Add ``out`` (text) and ``out_end`` (byte position after it; null if cut short) at ``pos``."""
-    df = _read_varint(df, hex_col, pos, f"{out}_size")
+    df = _read_varint(df, hex_col, pos, f"{out}_size", _MAX_LENGTH_BYTES)
     size, n = F.col(f"{out}_size"), F.col(f"{out}_size_len")
     start = F.col(pos) + n
     end = start + size
@@ -158,14 +179,12 @@ def _read_string(df: DataFrame, bin_col: str, hex_col: str, pos: str, out: str)
     return df.withColumn(out, F.when(good, F.make_valid_utf8(raw.cast("string")))).drop(f"{out}_size", f"{out}_size_len")
 
 
-def _float_at(hex_col: str, pos: str) -> Column:
-    """The 4-byte little-endian IEEE float at byte ``pos``."""
+def _bits_at(hex_col: str, pos: str) -> Column:
+    """The 4 bytes at byte ``pos`` read as a little-endian unsigned 32-bit value (a long)."""
     h = F.col(hex_col)
-    bits = _lit(0).cast("long")
-    for k in range(4):
-        byte = F.conv(F.substring(h, (F.col(pos) + k) * 2 + 1, _lit(2)), 16, 10).cast("long")
-        bits = bits.bitwiseOR(F.shiftleft(byte, 8 * k))
-    return _float_from_bits(bits)
+    word = F.substring(h, F.col(pos) * 2 + 1, _lit(8))
+    big_endian = F.concat(*[F.substring(word, 7 - 2 * k, 2) for k in range(4)])
+    return F.when(F.length(word) == 8, F.conv(big_endian, 16, 10).cast("long"))
 
 
 def _float_from_bits(bits: Column) -> Column:
@@ -196,7 +215,9 @@ def decode_sensor_readings(df: DataFrame, value: str = "value", prefix: str = ""
     d = d.withColumn("_p0", _lit(0).cast("long"))
     d = _read_string(d, value, "_h", "_p0", "_id")
     d = d.withColumn("_p2", F.col("_id_end") + 4)
-    d = d.withColumn("_reading", F.when(F.col("_p2") <= F.col("_n"), _float_at("_h", "_id_end")))
+    # The bit pattern is its own column: the float decode reads it in several branches.
+    d = d.withColumn("_bits", _bits_at("_h", "_id_end"))
+    d = d.withColumn("_reading", _float_from_bits(F.col("_bits")))
     d = _read_varint(d, "_h", "_p2", "_ts")
     ok = F.coalesce(
         F.col("_id_end").isNotNull() & F.col("_ts_len").isNotNull() & (F.col("_p2") + F.col("_ts_len") == F.col("_n")),
@@ -225,7 +246,7 @@ def decode_users(df: DataFrame, value: str = "value", prefix: str = "") -> DataF
     d = _read_varint(d, "_h", "_p0", "_uid", _MAX_INT_BYTES)
     d = d.withColumn("_p1", F.col("_uid_len"))
     d = _read_string(d, value, "_h", "_p1", "_name")
-    d = _read_varint(d, "_h", "_name_end", "_branch")
+    d = _read_varint(d, "_h", "_name_end", "_branch", _MAX_INT_BYTES)
     d = d.withColumn("_p3", F.col("_name_end") + F.col("_branch_len"))
     d = _read_string(d, value, "_h", "_p3", "_email")
     end = F.when(F.col("_branch") == 1, F.col("_p3")).when(F.col("_branch") == 0, F.col("_email_end"))

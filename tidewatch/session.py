@@ -29,6 +29,10 @@ def local_session(cores: int = 8, app: str = "tidewatch", **conf: str) -> SparkS
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Fall back from whole-stage code generation before a generated method grows past
+        # what the JVM compiles (8000 bytes of bytecode); wide decoders otherwise run in
+        # the bytecode interpreter.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
