@@ -41,6 +41,11 @@ def idle_counts(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000) -> D
     return monitors.idle_counts(read_table(spark, tables_dir, "nested_events"), gap_ms)
 
 
+def sensor_activity_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000) -> DataFrame:
+    """Per-sensor sessions of activity split at ``gap_ms`` of quiet: span, size and range."""
+    return monitors.activity_sessions(_readings(spark, tables_dir), gap_ms)
+
+
 def tumbling_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, minimum and maximum per sensor in 10 s windows offset by 1 s."""
     return eventtime.tumbling_window_stats(_readings(spark, tables_dir), 10_000, 1_000)

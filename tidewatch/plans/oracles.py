@@ -65,6 +65,16 @@ SELECT w.id, w.deadline, 'Temperature of sensor ' || w.id || ' monotonically inc
 FROM walk w JOIN last l ON w.id = l.id AND w.rn = l.rn WHERE w.deadline IS NOT NULL
 """
 
+SENSOR_ACTIVITY_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, reading, timestamp, reading::VARCHAR IN ('nan', '-nan') AS nan FROM sensor_readings),
+p AS (SELECT *, lag(timestamp) OVER (PARTITION BY id ORDER BY timestamp, seq) AS prev_ts FROM d),
+s AS (SELECT *, sum(CASE WHEN prev_ts IS NULL OR timestamp - prev_ts > 60000 THEN 1 ELSE 0 END)
+        OVER (PARTITION BY id ORDER BY timestamp, seq ROWS UNBOUNDED PRECEDING) AS session FROM p)
+SELECT id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS readings,
+       min(CASE WHEN NOT nan THEN reading END) AS min_reading, max(CASE WHEN NOT nan THEN reading END) AS max_reading
+FROM s GROUP BY id, session
+"""
+
 IDLE_COUNTS_SQL = """
 WITH d AS (SELECT DISTINCT seq, id, timestamp FROM nested_events),
 p AS (SELECT id, timestamp,
@@ -183,6 +193,7 @@ _SQL = {
     "latest_reading_per_sensor": LATEST_READING_PER_SENSOR_SQL,
     "rising_alerts": RISING_ALERTS_SQL,
     "idle_counts": IDLE_COUNTS_SQL,
+    "sensor_activity_sessions": SENSOR_ACTIVITY_SESSIONS_SQL,
     "tumbling_window_stats": TUMBLING_WINDOW_STATS_SQL,
     "freezing_alarms": FREEZING_ALARMS_SQL,
     "key_by_sensor": KEY_BY_SENSOR_SQL,
