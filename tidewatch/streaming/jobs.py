@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewatch.functions import avro
+from tidewatch.functions import avro_batches
 from tidewatch.functions.text import integer_text, nested_event_line, sensor_reading_line, signed_parity_partition, utf8_text
 from tidewatch.operators import eventtime, messages
 from tidewatch.operators.monitors import freezing_alarm_column
@@ -274,7 +274,7 @@ def consume_avro_readings(stream: DataFrame, out: str, checkpoint: str, once: bo
     """Decode bare Avro sensor datums into typed readings and print them; undecodable
     payloads are quarantined (``outcome=quarantined``) with their position."""
     msgs = _distinct_messages(stream).select("topic", "partition", "offset", "value")
-    decoded = avro.decode_sensor_readings(msgs, "value")
+    decoded = avro_batches.decode_sensor_readings(msgs, "value")
     decoded = decoded.withColumn("outcome", _outcome(F.col("ok"))).drop("ok")
     shown = echo(decoded.withColumn("line", F.when(F.col("outcome") == ACCEPTED, sensor_reading_line())), "line")
     return to_files(shown.drop("line"), out, checkpoint, partition_by=["outcome"], once=once)
@@ -283,7 +283,7 @@ def consume_avro_readings(stream: DataFrame, out: str, checkpoint: str, once: bo
 def archive_avro_readings(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Decode the Avro sensor topic and archive readings in hourly folders by UTC event time."""
     msgs = _distinct_messages(stream).select("topic", "partition", "offset", "value")
-    decoded = avro.decode_sensor_readings(msgs, "value")
+    decoded = avro_batches.decode_sensor_readings(msgs, "value")
     decoded = decoded.select(
         "topic",
         "partition",
