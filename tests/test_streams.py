@@ -101,6 +101,21 @@ def test_idle_counts_stream_with_end_marker(spark, sf0001):
     assert_same_rows(got.collect(), want.collect(), "idle counts")
 
 
+def test_idle_counts_stream_restarts_with_small_batches(spark, sf0001):
+    import pyarrow.parquet as pq
+
+    table = f"{sf0001}/nested_events.parquet"
+    d = _dir()
+    land(table, f"{d}/land", 6, ["seq"], first=0, count=3)
+    _run(jobs.idle_counts(stream_table(spark, f"{d}/land", "nested_events", max_files_per_trigger=1), f"{d}/out", f"{d}/ck"))
+    land(table, f"{d}/land", 6, ["seq"], first=3)
+    land_rows(_marker(pq.read_schema(table), seq=10**12, id=-1, timestamp=4 * 10**12), f"{d}/land", 99)
+    _run(jobs.idle_counts(stream_table(spark, f"{d}/land", "nested_events", max_files_per_trigger=1), f"{d}/out", f"{d}/ck"))
+    got = spark.read.parquet(f"{d}/out").where("id <> -1")
+    want = monitors.idle_counts(read_table(spark, sf0001, "nested_events"))
+    assert_same_rows(got.collect(), want.collect(), "idle counts with restarts")
+
+
 def test_rising_stream_with_end_marker(spark, sf0001):
     import pyarrow.parquet as pq
 
@@ -109,7 +124,7 @@ def test_rising_stream_with_end_marker(spark, sf0001):
     land(table, f"{d}/land", 4, ["seq"])
     land_rows(_marker(pq.read_schema(table), seq=10**12, id="marker", reading=1.0, timestamp=4 * 10**12), f"{d}/land", 99)
     stream = stream_table(spark, f"{d}/land", "sensor_readings", max_files_per_trigger=2)
-    _run(jobs.rising_alerts(stream, f"{d}/out", f"{d}/ck", delay="3 hours"))
+    _run(jobs.rising_alerts(stream, f"{d}/out", f"{d}/ck", delay_ms=3 * 3_600_000))
     got = spark.read.parquet(f"{d}/out").where("id <> 'marker'")
     want = monitors.rising_alerts(read_table(spark, sf0001, "sensor_readings"))
     assert_same_rows(got.collect(), want.collect(), "rising alerts")

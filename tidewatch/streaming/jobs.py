@@ -200,28 +200,28 @@ def fluctuation_alerts(
 
 
 def rising_alerts(
-    stream: DataFrame, out: str, checkpoint: str, duration_ms: int = 1000, delay: str = "2 minutes", once: bool = True
+    stream: DataFrame, out: str, checkpoint: str, duration_ms: int = 1000, delay_ms: int = 120_000, once: bool = True
 ) -> StreamingQuery:
-    """Sustained-rise alerts with event-time timers under a ``delay`` watermark."""
+    """Sustained-rise alerts with event-time timers under a ``delay_ms`` watermark."""
     use_rocksdb(stream.sparkSession)
     readings = stream.where(F.col("reading").isNotNull())
     timed = readings.select("seq", "id", "reading", "timestamp", F.timestamp_millis("timestamp").alias("event_time"))
-    timed = timed.withWatermark("event_time", delay)
+    timed = timed.withWatermark("event_time", f"{int(delay_ms)} milliseconds")
     alerts = timed.groupBy("id").transformWithStateInPandas(
-        RisingProcessor(duration_ms), "id string, alert_ts bigint, message string", "Append", "EventTime"
+        RisingProcessor(duration_ms, delay_ms), "id string, alert_ts bigint, message string", "Append", "EventTime"
     )
     return to_files(alerts, out, checkpoint, once=once)
 
 
 def idle_counts(
-    stream: DataFrame, out: str, checkpoint: str, gap_ms: int = 60_000, delay: str = "2 minutes", once: bool = True
+    stream: DataFrame, out: str, checkpoint: str, gap_ms: int = 60_000, delay_ms: int = 120_000, once: bool = True
 ) -> StreamingQuery:
     """Lifetime counts per source, emitted by event-time timers after ``gap_ms`` of quiet."""
     use_rocksdb(stream.sparkSession)
     timed = stream.select("seq", "id", "timestamp", F.timestamp_millis("timestamp").alias("event_time"))
-    timed = timed.withWatermark("event_time", delay)
+    timed = timed.withWatermark("event_time", f"{int(delay_ms)} milliseconds")
     counts = timed.groupBy("id").transformWithStateInPandas(
-        IdleCountProcessor(gap_ms), "id int, num bigint, fired_at bigint", "Append", "EventTime"
+        IdleCountProcessor(gap_ms, delay_ms), "id int, num bigint, fired_at bigint", "Append", "EventTime"
     )
     return to_files(counts, out, checkpoint, once=once)
 

@@ -119,20 +119,73 @@ class FluctuationProcessor(StatefulProcessor):
 
 _PENDING = StructType([StructField("timestamp", LongType()), StructField("seq", LongType())])
 _IDLE_STATE = StructType(
-    [StructField("count", LongType()), StructField("last_ts", LongType()), StructField("reported", BooleanType())]
+    [
+        StructField("count", LongType()),
+        StructField("last_ts", LongType()),
+        StructField("reported", BooleanType()),
+        StructField("max_ts", LongType()),
+        StructField("timer", LongType()),
+    ]
 )
 
 
-class IdleCountProcessor(StatefulProcessor):
-    """Lifetime event counts per source, emitted by event-time timers after ``gap_ms`` of quiet.
+class _EventTimeReplay(StatefulProcessor):
+    """Buffer a key's rows and replay them in (timestamp, seq) order once they are final.
 
-    Rows wait in list state until the watermark passes them; then they are replayed in
-    (timestamp, seq) order. Each event adds one to a count that is never reset; when the
-    next event is more than ``gap_ms`` later (or the watermark shows none came), the count
-    is emitted with ``fired_at = last event time + gap_ms``.
+    A row is final when no row that sorts before it can still be accepted. Spark drops rows
+    behind the watermark, and the watermark is never below ``m - delay`` once event time
+    ``m`` has been seen, so a key can replay every row strictly before ``m - delay`` as soon
+    as it has seen ``m``, and everything up to the watermark when a timer fires. Only the
+    last ``delay`` of rows stays buffered.
     """
 
-    def __init__(self, gap_ms: int = 60_000):
+    columns: list[str] = ["timestamp", "seq"]
+    kinds: list[type] = [int, int]
+
+    def __init__(self, delay_ms: int):
+        self.delay = int(delay_ms)
+
+    def _load_pending(self) -> pd.DataFrame:
+        rows = list(self.pending.get()) if self.pending.exists() else []
+        return pd.DataFrame(rows, columns=self.columns)
+
+    def _store_pending(self, pending: pd.DataFrame, changed: bool = True) -> None:
+        if not changed:
+            return
+        self.pending.clear()
+        if len(pending):
+            self.pending.put(_tuples(pending[self.columns], self.kinds))
+
+    def _schedule(self, pending: pd.DataFrame, extra, current) -> int | None:
+        """Keep one timer at the earliest pending time or ``extra``; returns it."""
+        candidates = [int(pending["timestamp"].min())] if len(pending) else []
+        if extra is not None:
+            candidates.append(int(extra))
+        wanted = min(candidates) if candidates else None
+        if wanted != current:
+            if current is not None:
+                self.handle.deleteTimer(current)
+            if wanted is not None:
+                self.handle.registerTimer(wanted)
+        return wanted
+
+    def _replay(self, pending: pd.DataFrame, limit: int, inclusive: bool):
+        """Split ``pending`` into rows to replay now (sorted) and rows to keep."""
+        pending = pending.sort_values(["timestamp", "seq"], kind="stable")
+        due = pending["timestamp"] <= limit if inclusive else pending["timestamp"] < limit
+        return pending[due], pending[~due]
+
+
+class IdleCountProcessor(_EventTimeReplay):
+    """Lifetime event counts per source, emitted after ``gap_ms`` of event-time quiet.
+
+    Each event adds one to a count that is never reset; when the next event is more than
+    ``gap_ms`` later (or no event within ``gap_ms`` can still come), the count is emitted
+    with ``fired_at = last event time + gap_ms``.
+    """
+
+    def __init__(self, gap_ms: int = 60_000, delay_ms: int = 120_000):
+        super().__init__(delay_ms)
         self.gap = int(gap_ms)
 
     def init(self, handle) -> None:
@@ -140,20 +193,30 @@ class IdleCountProcessor(StatefulProcessor):
         self.pending = handle.getListState("pending", _PENDING)
         self.state = handle.getValueState("idle", _IDLE_STATE)
 
-    def _schedule(self, pending: pd.DataFrame, last_ts, reported) -> None:
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        candidates = []
+    def _advance(self, key, pending: pd.DataFrame, limit: int, inclusive: bool) -> Iterator[pd.DataFrame]:
+        count, last_ts, reported, max_ts, timer = self.state.get() if self.state.exists() else (0, None, True, None, None)
+        if inclusive:
+            timer = None  # called from a firing timer, which Spark has removed
+        due, rest = self._replay(pending, limit, inclusive)
+        nums, fired = [], []
+        for ts in due["timestamp"].tolist():
+            if last_ts is not None and not reported and ts - last_ts > self.gap:
+                nums.append(count)
+                fired.append(last_ts + self.gap)
+            count, last_ts, reported = count + 1, int(ts), False
+        quiet_end = None if last_ts is None else last_ts + self.gap
+        if quiet_end is not None and not reported and (quiet_end <= limit if inclusive else quiet_end < limit):
+            nums.append(count)
+            fired.append(quiet_end)
+            reported = True
         if len(pending):
-            candidates.append(int(pending["timestamp"].min()))
-        if last_ts is not None and not reported:
-            candidates.append(last_ts + self.gap)
-        if candidates:
-            self.handle.registerTimer(min(candidates))
-
-    def _load_pending(self) -> pd.DataFrame:
-        rows = list(self.pending.get()) if self.pending.exists() else []
-        return pd.DataFrame(rows, columns=["timestamp", "seq"])
+            top = int(pending["timestamp"].max())
+            max_ts = top if max_ts is None else max(max_ts, top)
+        self._store_pending(rest, len(pending) != len(rest) or len(rest) > 0)
+        timer = self._schedule(rest, None if reported or last_ts is None else last_ts + self.gap, timer)
+        self.state.update((int(count), None if last_ts is None else int(last_ts), bool(reported), max_ts, timer))
+        if nums:
+            yield pd.DataFrame({"id": key[0], "num": nums, "fired_at": fired})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _gather(rows)
@@ -161,36 +224,14 @@ class IdleCountProcessor(StatefulProcessor):
         if not pdf.empty:
             fresh = pdf[["timestamp", "seq"]].astype("int64")
             pending = pd.concat([pending, fresh], ignore_index=True).drop_duplicates("seq")
-            self.pending.clear()
-            self.pending.put(_tuples(pending, [int, int]))
-        count, last_ts, reported = self.state.get() if self.state.exists() else (0, None, True)
-        self._schedule(pending, last_ts, reported)
-        return iter([])
+        seen = self.state.get()[3] if self.state.exists() else None
+        top = int(pending["timestamp"].max()) if len(pending) else None
+        seen = top if seen is None else (seen if top is None else max(seen, top))
+        limit = max(timerValues.getCurrentWatermarkInMs(), (seen if seen is not None else 0) - self.delay)
+        yield from self._advance(key, pending, limit, inclusive=False)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        pending = self._load_pending().sort_values(["timestamp", "seq"])
-        due = pending[pending["timestamp"] <= watermark]
-        rest = pending[pending["timestamp"] > watermark]
-        count, last_ts, reported = self.state.get() if self.state.exists() else (0, None, True)
-        nums, fired = [], []
-        for ts in due["timestamp"].tolist():
-            if last_ts is not None and not reported and ts - last_ts > self.gap:
-                nums.append(count)
-                fired.append(last_ts + self.gap)
-            count, last_ts, reported = count + 1, int(ts), False
-        if last_ts is not None and not reported and last_ts + self.gap <= watermark:
-            if rest.empty or int(rest["timestamp"].min()) - last_ts > self.gap:
-                nums.append(count)
-                fired.append(last_ts + self.gap)
-                reported = True
-        self.state.update((int(count), None if last_ts is None else int(last_ts), bool(reported)))
-        self.pending.clear()
-        if len(rest):
-            self.pending.put(_tuples(rest, [int, int]))
-        self._schedule(rest, last_ts, reported)
-        if nums:
-            yield pd.DataFrame({"id": key[0], "num": nums, "fired_at": fired})
+        yield from self._advance(key, self._load_pending(), timerValues.getCurrentWatermarkInMs(), inclusive=True)
 
     def close(self) -> None:
         pass
@@ -199,20 +240,31 @@ class IdleCountProcessor(StatefulProcessor):
 _PENDING_READING = StructType(
     [StructField("timestamp", LongType()), StructField("seq", LongType()), StructField("reading", FloatType())]
 )
-_RISE_STATE = StructType([StructField("previous", FloatType()), StructField("deadline", LongType())])
+_RISE_STATE = StructType(
+    [
+        StructField("previous", FloatType()),
+        StructField("deadline", LongType()),
+        StructField("max_ts", LongType()),
+        StructField("timer", LongType()),
+    ]
+)
 
 
-class RisingProcessor(StatefulProcessor):
+class RisingProcessor(_EventTimeReplay):
     """Sustained-rise alerts per sensor with an event-time deadline.
 
-    Rows wait until the watermark passes them and are replayed in (timestamp, seq) order:
-    a deadline strictly before a row fires first; a reset (previous 0.0, or a fall)
-    cancels the deadline; a rise with no deadline sets ``timestamp + duration``. A deadline
-    fires once the watermark reaches it, since then no row that could cancel it can come.
-    Input rows must have a non-null reading, as for :class:`FluctuationProcessor`.
+    Rows are replayed in (timestamp, seq) order: a deadline strictly before a row fires
+    first; a reset (previous 0.0, or a fall) cancels the deadline; a rise with no deadline
+    sets ``timestamp + duration``. A deadline fires once every row at or before it is
+    final, since then no row that could cancel it can come. Input rows must have a non-null
+    reading (pandas shows null and NaN alike, so nulls are filtered before the processor).
     """
 
-    def __init__(self, duration_ms: int = 1000):
+    columns = ["timestamp", "seq", "reading"]
+    kinds = [int, int, float]
+
+    def __init__(self, duration_ms: int = 1000, delay_ms: int = 120_000):
+        super().__init__(delay_ms)
         self.duration = int(duration_ms)
 
     def init(self, handle) -> None:
@@ -220,62 +272,50 @@ class RisingProcessor(StatefulProcessor):
         self.pending = handle.getListState("pending", _PENDING_READING)
         self.state = handle.getValueState("rise", _RISE_STATE)
 
-    def _load_pending(self) -> pd.DataFrame:
-        rows = list(self.pending.get()) if self.pending.exists() else []
-        return pd.DataFrame(rows, columns=["timestamp", "seq", "reading"])
-
-    def _schedule(self, pending: pd.DataFrame, deadline) -> None:
-        for t in self.handle.listTimers():
-            self.handle.deleteTimer(t)
-        candidates = [int(pending["timestamp"].min())] if len(pending) else []
-        if deadline is not None:
-            candidates.append(int(deadline))
-        if candidates:
-            self.handle.registerTimer(min(candidates))
-
-    def _store(self, pending: pd.DataFrame) -> None:
-        self.pending.clear()
-        if len(pending):
-            self.pending.put(_tuples(pending, [int, int, float]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows)
-        pending = self._load_pending()
-        if not pdf.empty:
-            fresh = pdf[["timestamp", "seq", "reading"]]
-            pending = pd.concat([pending, fresh], ignore_index=True).drop_duplicates("seq")
-            self._store(pending)
-        _, deadline = self.state.get() if self.state.exists() else (0.0, None)
-        self._schedule(pending, deadline)
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        pending = self._load_pending().sort_values(["timestamp", "seq"])
-        due = pending[pending["timestamp"] <= watermark]
-        rest = pending[pending["timestamp"] > watermark]
-        previous, deadline = self.state.get() if self.state.exists() else (0.0, None)
-        previous = np.float32(previous)
+    def _advance(self, key, pending: pd.DataFrame, limit: int, inclusive: bool) -> Iterator[pd.DataFrame]:
+        previous, deadline, max_ts, timer = self.state.get() if self.state.exists() else (0.0, None, None, None)
+        if inclusive:
+            timer = None  # called from a firing timer, which Spark has removed
+        due, rest = self._replay(pending, limit, inclusive)
         alerts = []
-        for ts, reading in zip(due["timestamp"].tolist(), due["reading"].to_numpy(np.float32)):
+        # Readings are 32-bit floats; as Python floats they compare exactly the same.
+        for ts, reading in zip(due["timestamp"].tolist(), due["reading"].astype("float32").tolist()):
             if deadline is not None and deadline < ts:
                 alerts.append(int(deadline))
                 deadline = None
-            comparable = not (np.isnan(reading) or np.isnan(previous))
+            comparable = reading == reading and previous == previous
             if previous == 0.0 or (comparable and reading < previous):
                 deadline = None
             elif comparable and reading > previous and deadline is None:
                 deadline = int(ts) + self.duration
             previous = reading
-        if deadline is not None and deadline <= watermark:
-            alerts.append(deadline)
+        if deadline is not None and (deadline <= limit if inclusive else deadline < limit):
+            alerts.append(int(deadline))
             deadline = None
-        self.state.update((float(previous), None if deadline is None else int(deadline)))
-        self._store(rest)
-        self._schedule(rest, deadline)
+        if len(pending):
+            top = int(pending["timestamp"].max())
+            max_ts = top if max_ts is None else max(max_ts, top)
+        self._store_pending(rest, len(pending) != len(rest) or len(rest) > 0)
+        timer = self._schedule(rest, deadline, timer)
+        self.state.update((float(previous), None if deadline is None else int(deadline), max_ts, timer))
         if alerts:
             message = f"Temperature of sensor {key[0]} monotonically increased for 1 second"
             yield pd.DataFrame({"id": key[0], "alert_ts": alerts, "message": message})
 
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows)
+        pending = self._load_pending()
+        if not pdf.empty:
+            fresh = pdf[["timestamp", "seq", "reading"]]
+            pending = pd.concat([pending, fresh], ignore_index=True).drop_duplicates("seq")
+        seen = self.state.get()[2] if self.state.exists() else None
+        top = int(pending["timestamp"].max()) if len(pending) else None
+        seen = top if seen is None else (seen if top is None else max(seen, top))
+        limit = max(timerValues.getCurrentWatermarkInMs(), (seen if seen is not None else 0) - self.delay)
+        yield from self._advance(key, pending, limit, inclusive=False)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._advance(key, self._load_pending(), timerValues.getCurrentWatermarkInMs(), inclusive=True)
+
     def close(self) -> None:
         pass
