@@ -87,31 +87,29 @@ class FluctuationProcessor(StatefulProcessor):
         self.state = handle.getValueState("fluctuation", _FLUCTUATION_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows)
-        if pdf.empty:
+        chunks = [c for c in rows if len(c)]
+        if not chunks:
             return
-        pdf = pdf.sort_values("seq", kind="stable").drop_duplicates("seq")
+        seq = np.concatenate([c["seq"].to_numpy(np.int64) for c in chunks])
+        readings = np.concatenate([c["reading"].to_numpy(np.float32) for c in chunks])
+        order = np.argsort(seq, kind="stable")
+        seq, readings = seq[order], readings[order]
+        keep = np.ones(len(seq), bool)
+        keep[1:] = seq[1:] != seq[:-1]
         last_seq, previous, primed = self.state.get() if self.state.exists() else (None, 0.0, not self.skip_first)
         if last_seq is not None:
-            pdf = pdf[pdf["seq"] > last_seq]
-        if pdf.empty:
+            keep &= seq > last_seq
+        seq, readings = seq[keep], readings[keep]
+        if not len(seq):
             return
-        readings = pdf["reading"].to_numpy(np.float32)
         prev = np.concatenate([[np.float32(previous)], readings[:-1]]).astype(np.float32)
         changes = np.abs(readings - prev)
         alert = (changes > self.threshold) & ~np.isnan(changes)
         if not primed:
             alert[0] = False
-        self.state.update((int(pdf["seq"].iloc[-1]), float(readings[-1]), True))
+        self.state.update((int(seq[-1]), float(readings[-1]), True))
         if alert.any():
-            yield pd.DataFrame(
-                {
-                    "seq": pdf["seq"].to_numpy()[alert],
-                    "id": key[0],
-                    "temperature": readings[alert],
-                    "changes": changes[alert],
-                }
-            )
+            yield pd.DataFrame({"seq": seq[alert], "id": key[0], "temperature": readings[alert], "changes": changes[alert]})
 
     def close(self) -> None:
         pass
@@ -136,29 +134,41 @@ class _EventTimeReplay(StatefulProcessor):
     behind the watermark, and the watermark is never below ``m - delay`` once event time
     ``m`` has been seen, so a key can replay every row strictly before ``m - delay`` as soon
     as it has seen ``m``, and everything up to the watermark when a timer fires. Only the
-    last ``delay`` of rows stays buffered.
+    last ``delay`` of rows stays buffered. Rows are handled as NumPy columns (``timestamp``,
+    ``seq`` and any extra columns), since per-call pandas overhead dominates for small keys.
     """
 
     columns: list[str] = ["timestamp", "seq"]
+    dtypes: list = [np.int64, np.int64]
     kinds: list[type] = [int, int]
 
     def __init__(self, delay_ms: int):
         self.delay = int(delay_ms)
 
-    def _load_pending(self) -> pd.DataFrame:
+    def _load_pending(self) -> list[np.ndarray]:
         rows = list(self.pending.get()) if self.pending.exists() else []
-        return pd.DataFrame(rows, columns=self.columns)
-
-    def _store_pending(self, pending: pd.DataFrame, changed: bool = True) -> None:
+        return [np.array([r[i] for r in rows], dtype=t) for i, t in enumerate(self.dtypes)]
+
+    def _merge(self, pending: list[np.ndarray], rows) -> list[np.ndarray]:
+        chunks = [c for c in rows if len(c)]
+        if chunks:
+            fresh = [np.concatenate([c[name].to_numpy() for c in chunks]).astype(t) for name, t in zip(self.columns, self.dtypes)]
+            pending = [np.concatenate([p, f]) for p, f in zip(pending, fresh)]
+            _, first = np.unique(pending[1], return_index=True)
+            if len(first) != len(pending[1]):
+                pending = [p[np.sort(first)] for p in pending]
+        return pending
+
+    def _store_pending(self, rest: list[np.ndarray], changed: bool) -> None:
         if not changed:
             return
         self.pending.clear()
-        if len(pending):
-            self.pending.put(_tuples(pending[self.columns], self.kinds))
+        if len(rest[0]):
+            self.pending.put([tuple(k(v) for k, v in zip(self.kinds, row)) for row in zip(*[c.tolist() for c in rest])])
 
-    def _schedule(self, pending: pd.DataFrame, extra, current) -> int | None:
+    def _schedule(self, rest: list[np.ndarray], extra, current) -> int | None:
         """Keep one timer at the earliest pending time or ``extra``; returns it."""
-        candidates = [int(pending["timestamp"].min())] if len(pending) else []
+        candidates = [int(rest[0].min())] if len(rest[0]) else []
         if extra is not None:
             candidates.append(int(extra))
         wanted = min(candidates) if candidates else None
@@ -169,11 +179,19 @@ class _EventTimeReplay(StatefulProcessor):
                 self.handle.registerTimer(wanted)
         return wanted
 
-    def _replay(self, pending: pd.DataFrame, limit: int, inclusive: bool):
-        """Split ``pending`` into rows to replay now (sorted) and rows to keep."""
-        pending = pending.sort_values(["timestamp", "seq"], kind="stable")
-        due = pending["timestamp"] <= limit if inclusive else pending["timestamp"] < limit
-        return pending[due], pending[~due]
+    def _replay(self, pending: list[np.ndarray], limit: int, inclusive: bool):
+        """Rows to replay now, sorted by (timestamp, seq), and rows to keep."""
+        order = np.lexsort((pending[1], pending[0]))
+        pending = [p[order] for p in pending]
+        due = pending[0] <= limit if inclusive else pending[0] < limit
+        return [p[due] for p in pending], [p[~due] for p in pending]
+
+    def _limit(self, pending: list[np.ndarray], seen, timerValues) -> tuple[int, int | None]:
+        if len(pending[0]):
+            top = int(pending[0].max())
+            seen = top if seen is None else max(seen, top)
+        limit = max(timerValues.getCurrentWatermarkInMs(), (seen if seen is not None else 0) - self.delay)
+        return limit, seen
 
 
 class IdleCountProcessor(_EventTimeReplay):
@@ -193,45 +211,40 @@ class IdleCountProcessor(_EventTimeReplay):
         self.pending = handle.getListState("pending", _PENDING)
         self.state = handle.getValueState("idle", _IDLE_STATE)
 
-    def _advance(self, key, pending: pd.DataFrame, limit: int, inclusive: bool) -> Iterator[pd.DataFrame]:
-        count, last_ts, reported, max_ts, timer = self.state.get() if self.state.exists() else (0, None, True, None, None)
+    def _run(self, key, pending, limit: int, inclusive: bool, stored: int, state) -> Iterator[pd.DataFrame]:
+        count, last_ts, reported, max_ts, timer = state
         if inclusive:
             timer = None  # called from a firing timer, which Spark has removed
         due, rest = self._replay(pending, limit, inclusive)
         nums, fired = [], []
-        for ts in due["timestamp"].tolist():
+        for ts in due[0].tolist():
             if last_ts is not None and not reported and ts - last_ts > self.gap:
                 nums.append(count)
                 fired.append(last_ts + self.gap)
-            count, last_ts, reported = count + 1, int(ts), False
+            count, last_ts, reported = count + 1, ts, False
         quiet_end = None if last_ts is None else last_ts + self.gap
         if quiet_end is not None and not reported and (quiet_end <= limit if inclusive else quiet_end < limit):
             nums.append(count)
             fired.append(quiet_end)
             reported = True
-        if len(pending):
-            top = int(pending["timestamp"].max())
-            max_ts = top if max_ts is None else max(max_ts, top)
-        self._store_pending(rest, len(pending) != len(rest) or len(rest) > 0)
+        self._store_pending(rest, len(rest[0]) != stored or len(due[0]) > 0)
         timer = self._schedule(rest, None if reported or last_ts is None else last_ts + self.gap, timer)
         self.state.update((int(count), None if last_ts is None else int(last_ts), bool(reported), max_ts, timer))
         if nums:
             yield pd.DataFrame({"id": key[0], "num": nums, "fired_at": fired})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows)
+        state = self.state.get() if self.state.exists() else (0, None, True, None, None)
         pending = self._load_pending()
-        if not pdf.empty:
-            fresh = pdf[["timestamp", "seq"]].astype("int64")
-            pending = pd.concat([pending, fresh], ignore_index=True).drop_duplicates("seq")
-        seen = self.state.get()[3] if self.state.exists() else None
-        top = int(pending["timestamp"].max()) if len(pending) else None
-        seen = top if seen is None else (seen if top is None else max(seen, top))
-        limit = max(timerValues.getCurrentWatermarkInMs(), (seen if seen is not None else 0) - self.delay)
-        yield from self._advance(key, pending, limit, inclusive=False)
+        stored = -1
+        pending = self._merge(pending, rows)
+        limit, seen = self._limit(pending, state[3], timerValues)
+        yield from self._run(key, pending, limit, False, stored, (*state[:3], seen, state[4]))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, self._load_pending(), timerValues.getCurrentWatermarkInMs(), inclusive=True)
+        state = self.state.get() if self.state.exists() else (0, None, True, None, None)
+        pending = self._load_pending()
+        yield from self._run(key, pending, timerValues.getCurrentWatermarkInMs(), True, len(pending[0]), state)
 
     def close(self) -> None:
         pass
@@ -261,6 +274,7 @@ class RisingProcessor(_EventTimeReplay):
     """
 
     columns = ["timestamp", "seq", "reading"]
+    dtypes = [np.int64, np.int64, np.float32]
     kinds = [int, int, float]
 
     def __init__(self, duration_ms: int = 1000, delay_ms: int = 120_000):
@@ -272,30 +286,27 @@ class RisingProcessor(_EventTimeReplay):
         self.pending = handle.getListState("pending", _PENDING_READING)
         self.state = handle.getValueState("rise", _RISE_STATE)
 
-    def _advance(self, key, pending: pd.DataFrame, limit: int, inclusive: bool) -> Iterator[pd.DataFrame]:
-        previous, deadline, max_ts, timer = self.state.get() if self.state.exists() else (0.0, None, None, None)
+    def _run(self, key, pending, limit: int, inclusive: bool, stored: int, state) -> Iterator[pd.DataFrame]:
+        previous, deadline, max_ts, timer = state
         if inclusive:
             timer = None  # called from a firing timer, which Spark has removed
         due, rest = self._replay(pending, limit, inclusive)
         alerts = []
         # Readings are 32-bit floats; as Python floats they compare exactly the same.
-        for ts, reading in zip(due["timestamp"].tolist(), due["reading"].astype("float32").tolist()):
+        for ts, reading in zip(due[0].tolist(), due[2].tolist()):
             if deadline is not None and deadline < ts:
-                alerts.append(int(deadline))
+                alerts.append(deadline)
                 deadline = None
             comparable = reading == reading and previous == previous
             if previous == 0.0 or (comparable and reading < previous):
                 deadline = None
             elif comparable and reading > previous and deadline is None:
-                deadline = int(ts) + self.duration
+                deadline = ts + self.duration
             previous = reading
         if deadline is not None and (deadline <= limit if inclusive else deadline < limit):
-            alerts.append(int(deadline))
+            alerts.append(deadline)
             deadline = None
-        if len(pending):
-            top = int(pending["timestamp"].max())
-            max_ts = top if max_ts is None else max(max_ts, top)
-        self._store_pending(rest, len(pending) != len(rest) or len(rest) > 0)
+        self._store_pending(rest, len(rest[0]) != stored or len(due[0]) > 0)
         timer = self._schedule(rest, deadline, timer)
         self.state.update((float(previous), None if deadline is None else int(deadline), max_ts, timer))
         if alerts:
@@ -303,19 +314,15 @@ class RisingProcessor(_EventTimeReplay):
             yield pd.DataFrame({"id": key[0], "alert_ts": alerts, "message": message})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows)
-        pending = self._load_pending()
-        if not pdf.empty:
-            fresh = pdf[["timestamp", "seq", "reading"]]
-            pending = pd.concat([pending, fresh], ignore_index=True).drop_duplicates("seq")
-        seen = self.state.get()[2] if self.state.exists() else None
-        top = int(pending["timestamp"].max()) if len(pending) else None
-        seen = top if seen is None else (seen if top is None else max(seen, top))
-        limit = max(timerValues.getCurrentWatermarkInMs(), (seen if seen is not None else 0) - self.delay)
-        yield from self._advance(key, pending, limit, inclusive=False)
+        state = self.state.get() if self.state.exists() else (0.0, None, None, None)
+        pending = self._merge(self._load_pending(), rows)
+        limit, seen = self._limit(pending, state[2], timerValues)
+        yield from self._run(key, pending, limit, False, -1, (state[0], state[1], seen, state[3]))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, self._load_pending(), timerValues.getCurrentWatermarkInMs(), inclusive=True)
+        state = self.state.get() if self.state.exists() else (0.0, None, None, None)
+        pending = self._load_pending()
+        yield from self._run(key, pending, timerValues.getCurrentWatermarkInMs(), True, len(pending[0]), state)
 
     def close(self) -> None:
         pass
