@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions import avro, avro_batches
+from tidewatch.functions import avro_batches
 from tidewatch.functions.text import integer_text, signed_parity_partition, utf8_text
 from tidewatch.operators.ordered import ScanSpec, ordered_scan, plan_buckets
 from tidewatch.schemas import SENSOR_AVRO_TOPIC, SENSOR_JSON_TOPIC, TICKS_TEXT_TOPIC, USER_AVRO_TOPIC
@@ -119,9 +119,8 @@ def avro_sensor_readings(msgs: DataFrame) -> DataFrame:
 
 
 def avro_users(msgs: DataFrame) -> DataFrame:
-    """Decode bare Avro user datums: adds ``ok, id, name, email`` (``id`` replaces nothing:
-    the envelope has no ``id`` column)."""
-    return avro.decode_users(msgs, "value")
+    """Decode bare Avro user datums: adds ``ok, id, name, email`` (vectorized Arrow decoder)."""
+    return avro_batches.decode_users(msgs, "value")
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:
