@@ -61,7 +61,7 @@ def nested_events_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = distinct_by(read_table(spark, tables_dir, "nested_events"), "seq")
     docs = write_table(transforms.events_to_json(events, ["id", "timestamp", "description"]), f"{out}/documents")
     table = spark.read.parquet(docs)
-    table.select("json").write.mode("overwrite").text(f"{out}/jsonl")
+    table.select("json").write.mode("errorifexists").text(f"{out}/jsonl")
     return table
 
 

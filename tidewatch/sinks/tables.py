@@ -22,7 +22,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to a new ``path``; an existing path is an error, never replaced."""
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -32,13 +33,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def write_split(df: DataFrame, accepted: Column, path: str, drop: list[str] | None = None) -> tuple[str, str]:
     """Write ``df`` once, split by ``accepted`` into an output table and a quarantine.
 
-    ``drop`` names columns used only to decide the split. Returns the paths of the output
-    table and of the quarantine.
+    ``drop`` names columns used only to decide the split. ``path`` must not exist yet.
+    Returns the paths of the output table and of the quarantine.
     """
     from pyspark.sql import functions as F
 
     outcome = F.when(F.coalesce(accepted, F.lit(False)), F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED))
-    df.withColumn("outcome", outcome).drop(*(drop or [])).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    df.withColumn("outcome", outcome).drop(*(drop or [])).write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return f"{path}/outcome={ACCEPTED}", f"{path}/outcome={QUARANTINED}"
 
 
