@@ -2,7 +2,7 @@
 
 The lines are written by the tasks that hold them (to the executors' standard output),
 batch by batch, and the rows pass through unchanged; nothing is gathered on the driver.
-Printing can be turned off with the session setting ``tidewatch.echo=off``.
+Printing can be turned off with the session setting ``spark.tidewatch.echo=off``.
 """
 
 from __future__ import annotations
@@ -31,6 +31,6 @@ def _print_batches(column: str):
 
 def echo(df: DataFrame, column: str) -> DataFrame:
     """Pass ``df`` through, printing ``column`` for every row as it goes by."""
-    if df.sparkSession.conf.get("tidewatch.echo", "on") == "off":
+    if df.sparkSession.conf.get("spark.tidewatch.echo", "on") == "off":
         return df
     return df.mapInArrow(_print_batches(column), df.schema)

@@ -53,13 +53,17 @@ class ArrivalOrderDedup(StatefulProcessor):
         pdf = _gather(rows)
         if pdf.empty:
             return
-        pdf = pdf.sort_values(self.order_col, kind="stable").drop_duplicates(self.order_col)
+        position = pdf[self.order_col].to_numpy(np.int64)
+        order = np.argsort(position, kind="stable")
+        ranked = position[order]
+        keep = np.ones(len(ranked), bool)
+        keep[1:] = ranked[1:] != ranked[:-1]
         if self.last.exists():
-            pdf = pdf[pdf[self.order_col] > self.last.get()[0]]
-        if pdf.empty:
+            keep &= ranked > self.last.get()[0]
+        if not keep.any():
             return
-        self.last.update((int(pdf[self.order_col].iloc[-1]),))
-        yield pdf.reset_index(drop=True)
+        self.last.update((int(ranked[keep][-1]),))
+        yield pdf.iloc[order[keep]].reset_index(drop=True)
 
     def close(self) -> None:
         pass
