@@ -48,9 +48,14 @@ def test_json_documents_quarantine_bad_keys_and_values(spark):
         ("not json", '{"id":"12"}', "plant.sensor.json", 0, 3),
         (None, '{"id":"12"', "plant.sensor.json", 0, 4),
         (None, '"55.3"', "plant.sensor.json", 0, 5),
+        (None, '{"id":"12"} {"id":"13"}', "plant.sensor.json", 0, 6),
+        (None, '[1,2]x', "plant.sensor.json", 0, 7),
+        (None, '1,2', "plant.sensor.json", 0, 8),
+        (None, ' {"id":\n "12"}\n', "plant.sensor.json", 0, 9),
+        (None, '', "plant.sensor.json", 0, 10),
     ]
     got = {r.offset: r.ok for r in messages.json_documents(envelopes(spark, rows)).collect()}
-    assert got == {1: True, 2: True, 3: False, 4: False, 5: True}
+    assert got == {1: True, 2: True, 3: False, 4: False, 5: True, 6: False, 7: False, 8: False, 9: True, 10: False}
 
 
 def test_tick_routing_by_signed_remainder(spark):

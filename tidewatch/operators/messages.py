@@ -47,14 +47,24 @@ def route_ticks(msgs: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- JSON
 
 
+def parse_one_json(text: Column) -> Column:
+    """``text`` as a ``variant`` when it is exactly one JSON document, else null.
+
+    ``try_parse_json`` stops after the first document and ignores what follows, so the text
+    is also wrapped in brackets and must form an array of exactly one element.
+    """
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(single, F.try_parse_json(text))
+
+
 def json_documents(msgs: DataFrame) -> DataFrame:
     """Parse key and value as schemaless JSON (``variant``) and attach the position.
 
     Adds ``key_doc``, ``value_doc``, ``metadata`` (offset, topic, partition) and ``ok``: a
     value, or a non-null key, that is not exactly one JSON document makes ``ok`` false.
     """
-    key_doc = F.try_parse_json(utf8_text(F.col("key")))
-    value_doc = F.try_parse_json(utf8_text(F.col("value")))
+    key_doc = parse_one_json(utf8_text(F.col("key")))
+    value_doc = parse_one_json(utf8_text(F.col("value")))
     d = msgs.select("*", key_doc.alias("key_doc"), value_doc.alias("value_doc"))
     ok = F.col("value_doc").isNotNull() & (F.col("key").isNull() | F.col("key_doc").isNotNull())
     return d.select(
@@ -66,7 +76,7 @@ def json_documents(msgs: DataFrame) -> DataFrame:
 
 def _json_object(text: Column) -> Column:
     """The text parsed as a variant when it is one JSON object, else null."""
-    doc = F.try_parse_json(text)
+    doc = parse_one_json(text)
     return F.when(text.rlike(r"^[ \t\r\n]*\{") & doc.isNotNull(), doc)
 
 
