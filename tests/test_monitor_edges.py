@@ -106,3 +106,48 @@ def test_reading_status_order(spark):
     df = readings(spark, rows)
     got = dict((r.seq, r.status) for r in df.select("seq", monitors.reading_status(df).alias("status")).collect())
     assert got == {1: "null_reading", 2: "nan_reading", 3: "padded_id", 4: "leading_zero_id", 5: "ok", 6: "padded_id"}
+
+
+def _python_rising(rows, duration):
+    """The sustained-rise state machine, row by row, per sensor in (timestamp, seq) order."""
+    out = []
+    by_id = {}
+    for seq, id_, reading, ts in sorted(set(rows), key=lambda r: (r[3], r[0])):
+        if reading is not None:
+            by_id.setdefault(id_, []).append((ts, reading))
+    for id_, points in by_id.items():
+        previous, deadline = 0.0, None
+        for ts, reading in points:
+            if deadline is not None and deadline < ts:
+                out.append((id_, deadline))
+                deadline = None
+            comparable = reading == reading and previous == previous
+            if previous == 0.0 or (comparable and reading < previous):
+                deadline = None
+            elif comparable and reading > previous and deadline is None:
+                deadline = ts + duration
+            previous = reading
+        if deadline is not None:
+            out.append((id_, deadline))
+    return sorted(out)
+
+
+def test_long_runs_take_the_doubling_path(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows, seq = [], 0
+    for id_ in ("hot", "b", "c"):
+        t, value = 0, 1.0
+        for _ in range(1500 if id_ == "hot" else 200):
+            seq += 1
+            t += rnd.choice([0, 120, 300, 450, 700, 1300])
+            r = rnd.random()
+            value = value + 0.5 if r < 0.85 else (float("nan") if r < 0.88 else (0.0 if r < 0.9 else value - 3))
+            rows.append((seq, id_, value, t))
+    rows.append(rows[10])
+    df = readings(spark, rows)
+    want = _python_rising(rows, 400)
+    for long_run, rpb in ((1_000_000, None), (20, None), (20, 300)):
+        got = sorted((r.id, r.alert_ts) for r in monitors.rising_alerts(df, 400, rows_per_bucket=rpb, long_run_rises=long_run).collect())
+        assert got == want, (long_run, rpb)

@@ -4,6 +4,7 @@ can be split over many tasks without changing results."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tidewatch.operators import eventtime, monitors
@@ -33,10 +34,14 @@ def test_scan_columns_against_python(spark):
     rows = [(k, s, v) for k in ("a", "b") for s, v in enumerate([5, 3, 8, 1, 9, 2, 7, 7, 4, 6])]
     rows.append(("a", 3, 1))  # a copy of seq 3 of key "a"
     df = spark.createDataFrame(rows, "k string, seq bigint, v bigint")
-    spec = ScanSpec(prev={"p": "v"}, next={"n": "v"}, sum_before={"s": "v"}, max_before={"m": "v"}, position="pos", distinct_on="seq")
+    df = df.withColumn("odd", F.when(F.col("v") % 2 == 1, F.col("v")))
+    spec = ScanSpec(
+        prev={"p": "v"}, next={"n": "v"}, next_present={"x": "odd"}, sum_before={"s": "v"}, max_before={"m": "v"},
+        position="pos", distinct_on="seq",
+    )
     buckets = plan_buckets(df, "seq", rows_per_bucket=4)
     assert buckets.count > 1
-    got = {(r.k, r.seq): (r.p, r.n, r.s, r.m, r.pos) for r in ordered_scan(df, ["k"], ["seq"], buckets, spec).collect()}
+    got = {(r.k, r.seq): (r.p, r.n, r.s, r.m, r.pos, r.x) for r in ordered_scan(df, ["k"], ["seq"], buckets, spec).collect()}
     vals = [5, 3, 8, 1, 9, 2, 7, 7, 4, 6]
     for k in ("a", "b"):
         for i, v in enumerate(vals):
@@ -46,6 +51,7 @@ def test_scan_columns_against_python(spark):
                 sum(vals[:i]),
                 max(vals[:i]) if i else None,
                 i + 1,
+                next((w for w in vals[i + 1 :] if w % 2 == 1), None),
             )
             assert got[(k, i)] == want
     assert len(got) == 20

@@ -62,6 +62,7 @@ class ScanSpec:
 
     * ``prev``: ``{out: col}`` - ``col`` of the previous row in key order (null on the first);
     * ``next``: ``{out: col}`` - ``col`` of the next row in key order (null on the last);
+    * ``next_present``: ``{out: col}`` - ``col`` of the nearest later row where it is not null;
     * ``sum_before``: ``{out: col}`` - sum of ``col`` over all earlier rows of the key (0 first);
     * ``max_before``: ``{out: col}`` - largest ``col`` over all earlier rows of the key (null first);
     * ``position``: name of a column numbering the key's rows from 1;
@@ -71,6 +72,7 @@ class ScanSpec:
 
     prev: dict[str, str] = field(default_factory=dict)
     next: dict[str, str] = field(default_factory=dict)
+    next_present: dict[str, str] = field(default_factory=dict)
     sum_before: dict[str, str] = field(default_factory=dict)
     max_before: dict[str, str] = field(default_factory=dict)
     position: str | None = None
@@ -106,6 +108,10 @@ def ordered_scan(
     local_cols += [
         F.max(c).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_lm_{o}") for o, c in spec.max_before.items()
     ]
+    local_cols += [
+        F.first(c, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias(f"_lx_{o}")
+        for o, c in spec.next_present.items()
+    ]
     if spec.next:
         local_cols.append(F.lead(F.lit(True)).over(w).isNull().alias("_llast"))
     local = data.select("*", *local_cols)
@@ -120,6 +126,9 @@ def ordered_scan(
             aggs.append(F.min_by(F.struct(*[F.col(c).alias(o) for o, c in spec.next.items()]), order_key).alias("_first"))
         aggs += [F.sum(c).alias(f"_t_{o}") for o, c in spec.sum_before.items()]
         aggs += [F.max(c).alias(f"_m_{o}") for o, c in spec.max_before.items()]
+        aggs += [
+            F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_x_{o}") for o, c in spec.next_present.items()
+        ]
         summary = local.groupBy(*keys, b).agg(*aggs)
         wb = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
         before = wb.rowsBetween(Window.unboundedPreceding, -1)
@@ -132,6 +141,8 @@ def ordered_scan(
             F.coalesce(F.sum(f"_t_{o}").over(before), F.lit(0)).alias(f"_cs_{o}") for o in spec.sum_before
         ]
         carry_cols += [F.max(f"_m_{o}").over(before).alias(f"_cm_{o}") for o in spec.max_before]
+        after = wb.rowsBetween(1, Window.unboundedFollowing)
+        carry_cols += [F.first(f"_x_{o}", ignorenulls=True).over(after).alias(f"_cx_{o}") for o in spec.next_present]
         carry = summary.select(*keys, b, *carry_cols)
         local = local.join(carry, [*keys, b], "left")
 
@@ -142,6 +153,9 @@ def ordered_scan(
     for o in spec.next:
         ln = F.col(f"_ln_{o}")
         out.append((ln if single else F.when(F.col("_llast"), F.col(f"_cnext.{o}")).otherwise(ln)).alias(o))
+    for o in spec.next_present:
+        lx = F.col(f"_lx_{o}")
+        out.append((lx if single else F.coalesce(lx, F.col(f"_cx_{o}"))).alias(o))
     for o in spec.sum_before:
         ls = F.col(f"_ls_{o}")
         out.append((ls if single else ls + F.col(f"_cs_{o}")).alias(o))
