@@ -37,11 +37,13 @@ def route_ticks(msgs: DataFrame) -> DataFrame:
     Adds ``value`` (text), ``number`` (null when the text is not ``-?[0-9]+`` within 64
     bits), ``target_partition`` and ``ok``.
     """
-    text = msgs.select("*", utf8_text(F.col("value")).alias("_text")).drop("value").withColumnRenamed("_text", "value")
+    text = msgs.withColumn("value", utf8_text(F.col("value")))
     number = integer_text(F.col("value"))
     return text.select(
-        "*", signed_parity_partition(number).alias("target_partition"), number.isNotNull().alias("ok")
-    ).withColumn("target_partition", F.when(F.col("ok"), F.col("target_partition")))
+        "*",
+        F.when(number.isNotNull(), signed_parity_partition(number)).alias("target_partition"),
+        number.isNotNull().alias("ok"),
+    )
 
 
 # --------------------------------------------------------------------------- JSON
