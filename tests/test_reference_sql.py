@@ -25,6 +25,7 @@ JOBS = {
     "lateness_audit_60s": events.lateness_audit_60s,
     "lateness_summary_hourly": events.lateness_summary_hourly,
     "late_event_split": events.late_event_split,
+    "lateness_by_sensor": events.lateness_by_sensor,
     "nested_description_filter": events.nested_description_filter,
     "nested_event_frequency_moments": events.nested_event_frequency_moments,
     "text_message_decode": messaging.text_message_decode,

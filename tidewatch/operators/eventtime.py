@@ -57,6 +57,17 @@ def hourly_lateness(audited: DataFrame) -> DataFrame:
     )
 
 
+def lateness_by_key(audited: DataFrame, key: str = "id") -> DataFrame:
+    """Per key: rows, late rows, the share that is late and the worst lateness."""
+    lateness = F.when(F.col("is_late"), F.col("watermark") - F.col("timestamp"))
+    out = audited.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("is_late"), 1)).alias("n_late"),
+        F.max(lateness).alias("max_lateness_ms"),
+    )
+    return out.withColumn("late_share", F.col("n_late") / F.col("n_rows"))
+
+
 def window_start(ts: str, size_ms: int, offset_ms: int):
     """Start of the tumbling window holding ``ts``: ``offset + k * size`` from epoch 0."""
     c = F.col(ts)

@@ -32,6 +32,15 @@ def lateness_summary_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eventtime.hourly_lateness(audited)
 
 
+def lateness_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor: readings, late readings under the 1 s watermark, late share, worst lateness.
+
+    Points at sensors whose clocks or links lag: their readings arrive behind the others'.
+    """
+    audited = eventtime.lateness_audit(read_table(spark, tables_dir, "sensor_readings"), 1_000)
+    return eventtime.lateness_by_key(audited, "id")
+
+
 def late_event_split(spark: SparkSession, tables_dir: str, delay_ms: int = 60_000) -> DataFrame:
     """Split nested events into an on-time table and a side table of late events.
 

@@ -138,6 +138,16 @@ SELECT timestamp - timestamp % 3600000 AS hour_start, count(*) AS n_rows, count(
 FROM l GROUP BY 1
 """
 
+LATENESS_BY_SENSOR_SQL = """
+WITH d AS (SELECT DISTINCT * FROM sensor_readings),
+w AS (SELECT *, max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS watermark FROM d),
+l AS (SELECT *, coalesce(timestamp <= watermark, false) AS is_late FROM w)
+SELECT id, count(*) AS n_rows, count(*) FILTER (WHERE is_late) AS n_late,
+       max(watermark - timestamp) FILTER (WHERE is_late) AS max_lateness_ms,
+       count(*) FILTER (WHERE is_late) / count(*) AS late_share
+FROM l GROUP BY id
+"""
+
 LATE_EVENT_SPLIT_SQL = """
 WITH d AS (SELECT DISTINCT ON (seq) * FROM nested_events),
 w AS (SELECT *, max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 60000 AS watermark FROM d)
@@ -203,6 +213,7 @@ _SQL = {
     "lateness_audit_60s": LATENESS_AUDIT_60S_SQL,
     "lateness_summary_hourly": LATENESS_SUMMARY_HOURLY_SQL,
     "late_event_split": LATE_EVENT_SPLIT_SQL,
+    "lateness_by_sensor": LATENESS_BY_SENSOR_SQL,
     "nested_description_filter": NESTED_DESCRIPTION_FILTER_SQL,
     "nested_event_frequency_moments": NESTED_EVENT_FREQUENCY_MOMENTS_SQL,
     "text_message_decode": TEXT_MESSAGE_DECODE_SQL,
