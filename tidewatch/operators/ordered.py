@@ -35,25 +35,33 @@ class Buckets:
     width: int
     count: int
     origin: int = 0
+    busiest: int | None = None  # most rows of one key, when planned with a key
 
     def expr(self) -> Column:
         c = F.col(self.column) - F.lit(self.origin)
         return ((c - F.pmod(c, F.lit(self.width))) / F.lit(self.width)).cast("long")
 
 
-def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None) -> Buckets:
+def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None, key: str | None = None) -> Buckets:
     """Choose a bucket width for ``column`` from its range and row count.
 
-    Runs one small aggregate (three numbers reach the driver) and sizes buckets so that an
-    evenly spread input gives about ``rows_per_bucket`` rows per bucket.
+    Runs one small aggregate (three or four numbers reach the driver) and sizes buckets so
+    that an evenly spread input gives about ``rows_per_bucket`` rows per bucket. With
+    ``key``, the same job also finds the largest number of rows of one key.
     """
     target = rows_per_bucket or ROWS_PER_BUCKET
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
+    if key:
+        per_key = df.groupBy(key).agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n"))
+        row = per_key.agg(
+            F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"), F.max("n").alias("busiest")
+        ).first()
+    else:
+        row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
     if row is None or not row["n"]:
-        return Buckets(column, 1, 0)
+        return Buckets(column, 1, 0, busiest=0)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     width = max(1, math.ceil((hi - lo + 1) * target / n))
-    return Buckets(column, width, (hi - lo) // width + 1, lo)
+    return Buckets(column, width, (hi - lo) // width + 1, lo, int(row["busiest"]) if key else None)
 
 
 @dataclass
