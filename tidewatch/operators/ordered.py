@@ -100,6 +100,7 @@ def ordered_scan(
     """
     b = "_bucket"
     data = df.withColumn(b, buckets.expr())
+    raw = data
     w = Window.partitionBy(*keys, b).orderBy(*order)
     if spec.distinct_on:
         d = spec.distinct_on
@@ -137,7 +138,11 @@ def ordered_scan(
         aggs += [
             F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order_key)).alias(f"_x_{o}") for o, c in spec.next_present.items()
         ]
-        summary = local.groupBy(*keys, b).agg(*aggs)
+        # Last, first and largest values do not change when copies are counted twice, so
+        # their summary comes straight from the scan with a map-side aggregate; counts and
+        # sums need the windowed rows, where copies are already dropped.
+        counted = bool(spec.position or spec.sum_before)
+        summary = (local if counted else raw).groupBy(*keys, b).agg(*aggs)
         wb = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
         before = wb.rowsBetween(Window.unboundedPreceding, -1)
         carry_cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_cpos")]
