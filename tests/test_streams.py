@@ -165,3 +165,36 @@ def test_exactly_once_publish_requires_checkpoint(spark, sf0001):
     stream = stream_table(spark, f"{sf0001}/sensor_readings.parquet", "sensor_readings")
     with pytest.raises(ValueError):
         jobs.publish_readings_exactly_once(stream, f"{_dir()}/topic", None)
+
+
+def test_filter_and_keyed_print_streams_restart(spark, sf0001):
+    from tidewatch.operators import transforms
+
+    table = f"{sf0001}/nested_events.parquet"
+    events = read_table(spark, sf0001, "nested_events").dropDuplicates(["seq"])
+    d = _two_runs(spark, table, "nested_events", ["seq"], lambda s, d: jobs.filter_nested_events(s, f"{d}/out", f"{d}/ck"))
+    got = spark.read.parquet(f"{d}/out")
+    assert got.count() == got.select("seq").distinct().count()
+    assert {r.seq for r in got.collect()} == {r.seq for r in transforms.nested_description_filter(events).collect()}
+    d = _two_runs(spark, table, "nested_events", ["seq"], lambda s, d: jobs.keyed_nested_events(s, f"{d}/out", f"{d}/ck"))
+    got = spark.read.parquet(f"{d}/out")
+    assert got.count() == got.select("seq").distinct().count() == events.count()
+
+
+def test_watermarked_print_stream_keeps_late_rows(spark, sf0001):
+    table = f"{sf0001}/sensor_readings.parquet"
+    d = _two_runs(spark, table, "sensor_readings", ["seq"], lambda s, d: jobs.watermarked_readings(s, f"{d}/out", f"{d}/ck"))
+    got = spark.read.parquet(f"{d}/out")
+    assert got.count() == got.select("seq").distinct().count() == 6000
+
+
+def test_exactly_once_publish_after_restart(spark, sf0001):
+    table = f"{sf0001}/sensor_readings.parquet"
+    d = _two_runs(
+        spark, table, "sensor_readings", ["seq"],
+        lambda s, d: jobs.publish_readings_exactly_once(s, f"{d}/topic", f"{d}/ck"),
+    )
+    got = jobs.read_published_readings(spark, f"{d}/topic")
+    want = read_table(spark, sf0001, "sensor_readings").dropDuplicates(["seq"])
+    assert spark.read.parquet(f"{d}/topic").count() == 6000
+    assert_same_rows(got.collect(), want.select("seq", "id", "reading", "timestamp").collect(), "published")
