@@ -31,8 +31,10 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def use_rocksdb(spark: SparkSession) -> None:
-    """Keyed state in RocksDB: spills to local disk, snapshots to the checkpoint."""
+    """Keyed state in RocksDB: spills to local disk; each commit uploads a changelog rather
+    than a full snapshot."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def drop_arrival_copies(stream: DataFrame, seq: str = "seq", horizon: str = "1 second") -> DataFrame:
