@@ -46,6 +46,12 @@ def sensor_activity_sessions(spark: SparkSession, tables_dir: str, gap_ms: int =
     return monitors.activity_sessions(_readings(spark, tables_dir), gap_ms)
 
 
+def sensor_uptime_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day: readings, active minutes and uptime share of the day."""
+    readings = distinct_by(_readings(spark, tables_dir).select("seq", "id", "timestamp"), "seq")
+    return monitors.daily_uptime(readings)
+
+
 def tumbling_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, minimum and maximum per sensor in 10 s windows offset by 1 s."""
     return eventtime.tumbling_window_stats(_readings(spark, tables_dir), 10_000, 1_000)

@@ -75,6 +75,15 @@ SELECT id, min(timestamp) AS session_start, max(timestamp) AS session_end, count
 FROM s GROUP BY id, session
 """
 
+SENSOR_UPTIME_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, timestamp FROM sensor_readings),
+m AS (SELECT id, timestamp - (timestamp % 86400000 + 86400000) % 86400000 AS day_start,
+             timestamp - (timestamp % 60000 + 60000) % 60000 AS minute, count(*) AS n
+      FROM d GROUP BY ALL)
+SELECT id, day_start, sum(n)::BIGINT AS readings, count(*) AS active_minutes, count(*) / 1440.0 AS uptime
+FROM m GROUP BY id, day_start
+"""
+
 IDLE_COUNTS_SQL = """
 WITH d AS (SELECT DISTINCT seq, id, timestamp FROM nested_events),
 p AS (SELECT id, timestamp,
@@ -204,6 +213,7 @@ _SQL = {
     "rising_alerts": RISING_ALERTS_SQL,
     "idle_counts": IDLE_COUNTS_SQL,
     "sensor_activity_sessions": SENSOR_ACTIVITY_SESSIONS_SQL,
+    "sensor_uptime_daily": SENSOR_UPTIME_DAILY_SQL,
     "tumbling_window_stats": TUMBLING_WINDOW_STATS_SQL,
     "freezing_alarms": FREEZING_ALARMS_SQL,
     "key_by_sensor": KEY_BY_SENSOR_SQL,
