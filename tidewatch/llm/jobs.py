@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewatch.llm import toxicity
 from tidewatch.llm.decontamination import find_leaks
 from tidewatch.sources import read_table
 
@@ -21,3 +22,22 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold: the checksum of its id modulo ``parts``; fold 1 is held out."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document by a classifier trained on two of three label folds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels"), learn=_fold(3) != 1)
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select(
+        "doc_id",
+        F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.col("toxic").alias("rejected"),
+    )
