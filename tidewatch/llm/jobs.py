@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import toxicity
 from tidewatch.llm.decontamination import find_leaks
+from tidewatch.llm.line_dedup import dedup_lines
+from tidewatch.llm.vector_search import top_k
 from tidewatch.sources import read_table
 
 
@@ -41,3 +43,19 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
         F.col("toxic").alias("rejected"),
     )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occurred earlier, and how many lines went."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return dedup_lines(docs).select("doc_id", "removed_lines", "text")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, in 1/1024 steps."""
+    table = read_table(spark, tables_dir, "embeddings")
+    steps = F.expr("transform(embedding, x -> floor(cast(x as double) * 1024))")
+    finite = F.expr("forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))")
+    vectors = table.where(finite).select("vec_id", steps.alias("vector"))
+    found = top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+    return found.select("query_id", "rank", "vec_id", "score")
