@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import toxicity
 from tidewatch.llm.decontamination import find_leaks
 from tidewatch.llm.line_dedup import dedup_lines
+from tidewatch.llm.packing import checksums, pack
+from tidewatch.llm.token_files import read_token_files, write_token_files
 from tidewatch.llm.vector_search import top_k
+from tidewatch.session import new_job_dir
 from tidewatch.sources import read_table
 
 
@@ -59,3 +64,22 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table.where(finite).select("vec_id", steps.alias("vector"))
     found = top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
     return found.select("query_id", "rank", "vec_id", "score")
+
+
+def _tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return checksums(pack(docs, _tokenizer("byte_bpe_50k.json"), length=1024, end_token=0))
+
+
+def token_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as binary token files and report each as read back from them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    folder = new_job_dir(spark, "token_dataset")
+    write_token_files(docs, _tokenizer("word_bpe_49k.json"), folder, end_token=1)
+    return read_token_files(spark, folder)
