@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm import toxicity
 from tidewatch.llm.decontamination import find_leaks
 from tidewatch.llm.line_dedup import dedup_lines
+from tidewatch.llm.near_duplicates import near_duplicates
 from tidewatch.llm.packing import checksums, pack
 from tidewatch.llm.token_files import read_token_files, write_token_files
 from tidewatch.llm.vector_search import top_k
@@ -83,3 +84,8 @@ def token_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_job_dir(spark, "token_dataset")
     write_token_files(docs, _tokenizer("word_bpe_49k.json"), folder, end_token=1)
     return read_token_files(spark, folder)
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, from 75 % shared five-word shingles on."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
