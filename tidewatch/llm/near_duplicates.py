@@ -33,6 +33,9 @@ COUNTERS = 1 << 18
 LEVELS = 4
 VERIFY = 50
 
+#: Bits of the bitmap that selects the sets to compare (2 ** 26 bits: 8 MB).
+BITMAP = 1 << 26
+
 _LOW = np.uint64(56)
 
 
@@ -114,6 +117,15 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = table.slice(last, 1).set_column(table.schema.get_field_index("sent"), "sent", pa.array([sent]))
 
 
+def _bitmap(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of hashed nodes. Its size is fixed; a chance hit only makes a set that nobody asks for."""
+    spot = F.col("node").bitwiseAND(BITMAP - 1)
+    bits = nodes.select(F.shiftright(spot, 3).alias("byte"), F.expr("shiftleft(1, cast(node & 7 as int))").alias("bit"))
+    table, out = bits.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow(), np.zeros(BITMAP >> 3, np.uint8)
+    out[table["byte"].to_numpy()] = table["bits"].to_numpy()
+    return out
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = np.zeros(len(batch), bool)
@@ -172,26 +184,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "token", "node", "hub", "about >> 34 as size", "(about >> 3) & 2147483647 as place", "about & 7 as level"
     )
 
-    # Sets are made again for nodes that share a token, from one document of each.
-    wanted = shared.select("node").distinct().join(members, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(shingle_sets(*text_buffer(batch.column(1))))
-            keep = [i for i, node in enumerate(batch.column(0).to_pylist()) if node_of(found[i]) == node]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(keep, pa.int64())), pa.array([found[i].tobytes() for i in keep], pa.binary())], ["node", "tokens"])
-
-    texts = wanted.join(rows, wanted["doc_id"].eqNullSafe(rows["doc_id"])).select("node", "text")
-    texts.mapInArrow(sets, "node bigint, tokens binary").write.parquet(f"{folder}/sets")
-    tokens = spark.read.parquet(f"{folder}/sets").dropDuplicates(["node"])
-
     def verify(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs whose sets are similar enough. Sets are made again, from the texts, for their nodes."""
+        pairs.write.parquet(f"{folder}/{name}_pairs")
+        pairs = spark.read.parquet(f"{folder}/{name}_pairs")
+        wanted = spark.sparkContext.broadcast(_bitmap(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sent: set[int] = set()
+            for batch in batches:
+                nodes, found = [], []
+                for tokens in shingle_sets(*text_buffer(batch.column(0))):
+                    node = node_of(tokens)
+                    spot = node & (BITMAP - 1)
+                    if len(tokens) and node not in sent and wanted.value[spot >> 3] >> (spot & 7) & 1:
+                        sent.add(node)
+                        nodes.append(node)
+                        found.append(tokens.tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(found, pa.binary())], ["node", "tokens"])
+
+        rows.select("text").mapInArrow(sets, "node bigint, tokens binary").write.parquet(f"{folder}/{name}_sets")
+        tokens = spark.read.parquet(f"{folder}/{name}_sets").dropDuplicates(["node"])
         both = pairs.join(tokens.toDF("a", "x"), "a").join(tokens.toDF("b", "y"), "b").select("a", "b", "x", "y")
         both.mapInArrow(_similar, "a bigint, b bigint").write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    met = shared.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
-    best = met.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
+    # A hub is worth a comparison if it shares a quarter of the prefix; the second round has the rest.
+    met = shared.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    likely = met.where(F.col("n") * 4 >= F.col("size") - F.ceil(F.col("size") * PERCENT / 100))
+    best = likely.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
     first = verify(best, "first")
     groups = connected_components(first)
 
