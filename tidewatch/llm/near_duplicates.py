@@ -5,14 +5,15 @@ in their first few, so only these prefixes are compared. A prefix that is longer
 must share k of them: documents whose prefixes hold frequent shingles take longer prefixes and
 are compared only with documents that match several times.
 
-Documents with equal sets are one node of the link graph. In a first round each node is
-verified against one neighbour only, the hub with which it shares most; that joins large groups of near copies
-with as many comparisons as members. The second round makes up for everything else: it
-considers every pair that still lies in different components, so no link is lost.
+Documents with equal sets are one node of the link graph. Large groups of near copies are joined
+first, by comparing each node with a hub that shares its smallest hashes: as many comparisons
+as members. The prefix join then considers every pair that still lies in different components,
+so no link is lost.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +29,13 @@ SHINGLE = 5
 #: Least Jaccard similarity in percent.
 PERCENT = 75
 #: Counters of the frequency estimate; what is broadcast is one byte for each.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 22
 #: Longest extension of a prefix, and the cost of verifying a pair in tokens read.
 LEVELS = 4
 VERIFY = 50
+#: Smallest shingle hashes of a set that look for its hubs, and how many hubs it is compared with.
+SAMPLE = 8
+HUBS = 2
 
 #: Bits of the bitmap that selects the sets to compare (2 ** 26 bits: 8 MB).
 BITMAP = 1 << 26
@@ -55,25 +59,36 @@ def node_of(tokens: np.ndarray) -> int:
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Node and set size of every document; each task's last row has its shingle counts."""
-    counts, names = np.zeros(COUNTERS, np.uint32), ["doc_id", "node", "n_shingles", "counts"]
+    counts, names = np.zeros(COUNTERS, np.uint32), ["doc_id", "node", "n_shingles", "sample", "counts"]
     for batch in batches:
-        nodes, sizes = [], []
+        nodes, sizes, samples = [], [], []
         for tokens in shingle_sets(*text_buffer(batch.column(1))):
             nodes.append(node_of(tokens))
             sizes.append(len(tokens))
+            samples.append(np.sort(mix(tokens))[:SAMPLE].astype(np.int64))
             np.add.at(counts, (tokens & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(nodes), pa.binary())], names
+            [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+             pa.array(samples, pa.list_(pa.int64())), pa.nulls(len(nodes), pa.binary())], names
         )
-    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.array([counts.tobytes()])], names)
+    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.nulls(1, pa.list_(pa.int64())), pa.array([_pack(counts)])], names)
+
+
+def _pack(counts: np.ndarray) -> bytes:
+    """Compress counters, most of which are small or 0."""
+    return zlib.compress(counts.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(raw: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(raw), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(COUNTERS, np.uint64)
     for batch in batches:
         for x in batch.column(0):
-            total += np.frombuffer(x.as_py(), total.dtype if len(x.as_py()) == 8 * COUNTERS else np.uint32)
-    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+            total += _unpack(x.as_py())
+    yield pa.RecordBatch.from_arrays([pa.array([_pack(np.minimum(total, (1 << 32) - 1))])], ["counts"])
 
 
 def _needed(size: int) -> int:
@@ -96,7 +111,7 @@ def _prefix(tokens: np.ndarray, classes: np.ndarray, background: float) -> tuple
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep tokens that several nodes have, from rows sorted by token and node; adds the least node as hub."""
+    """Keep tokens that several nodes have, from rows sorted by token and node."""
     held: pa.Table | None = None  # the first row of a token that may go on in the next batch
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -104,14 +119,14 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token, node = table["token"].to_numpy(), table["node"].to_numpy()
         begins = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
         group = np.cumsum(np.concatenate(([0], token[1:] != token[:-1])))
-        hub = node[begins][group]
+        least = node[begins][group]
         fresh = np.concatenate(([True], (token[1:] != token[:-1]) | (node[1:] != node[:-1])))
-        several = np.maximum.reduceat(node != hub, begins)[group]
+        several = np.maximum.reduceat(node != least, begins)[group]
         keep = fresh & several
         last = begins[-1]
         if held is not None and held["sent"][0].as_py() and token[0] == held["token"][0].as_py():
             keep[0] = False  # it went out with the previous batch
-        out = table.append_column("hub", pa.array(hub)).filter(pa.array(keep)).drop_columns(["sent"])
+        out = table.filter(pa.array(keep)).drop_columns(["sent"])
         yield from out.to_batches()
         sent = bool(several[last]) or (last == 0 and bool(table["sent"][0].as_py()))
         held = table.slice(last, 1).set_column(table.schema.get_field_index("sent"), "sent", pa.array([sent]))
@@ -147,11 +162,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_job_dir(docs.sparkSession, "near_duplicates")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows.mapInArrow(_summarize, "doc_id bigint, node bigint, n_shingles bigint, counts binary").write.parquet(f"{folder}/nodes")
+    rows.mapInArrow(_summarize, "doc_id bigint, node bigint, n_shingles bigint, sample array<bigint>, counts binary").write.parquet(f"{folder}/nodes")
     summary = spark.read.parquet(f"{folder}/nodes")
     members = summary.where("n_shingles is not null").select("doc_id", "node", "n_shingles")
     counts = summary.where("counts is not null").select("counts").mapInArrow(_add_counts, "counts binary").coalesce(1).mapInArrow(_add_counts, "counts binary")
-    total = np.frombuffer(counts.first()[0], np.uint64).astype(np.float64)
+    total = _unpack(counts.first()[0]).astype(np.float64)
     classes = spark.sparkContext.broadcast((np.ceil(np.log2(np.maximum(total, 1))).astype(np.uint8), 2 * total.mean()))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,9 +194,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     shape = "token bigint, node bigint, about bigint, sent boolean"
     sorted_rows = rows.select("text").mapInArrow(prefixes, shape).repartition("token").sortWithinPartitions("token", "node")
-    sorted_rows.mapInArrow(_shared, "token bigint, node bigint, about bigint, hub bigint").write.parquet(f"{folder}/shared")
+    sorted_rows.mapInArrow(_shared, "token bigint, node bigint, about bigint").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared").selectExpr(
-        "token", "node", "hub", "about >> 34 as size", "(about >> 3) & 2147483647 as place", "about & 7 as level"
+        "token", "node", "about >> 34 as size", "(about >> 3) & 2147483647 as place", "about & 7 as level"
     )
 
     def verify(pairs: DataFrame, name: str) -> DataFrame:
@@ -209,14 +224,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         both.mapInArrow(_similar, "a bigint, b bigint").write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    # A hub is worth a comparison if it shares a quarter of the prefix; the second round has the rest.
-    met = shared.where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("n"), F.first("size").alias("size"))
-    likely = met.where(F.col("n") * 4 >= F.col("size") - F.ceil(F.col("size") * PERCENT / 100))
-    best = likely.groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
-    first = verify(best, "first")
-    groups = connected_components(first)
-
-    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("hub")
+    links = None
+    samples = summary.where("n_shingles > 0").select("node", F.explode("sample").alias("token")).distinct()
+    for turn in range(HUBS):
+        # Nodes that a hub has taken in sit the next turn out.
+        free = samples if links is None else samples.join(links.select(F.col("a").alias("node")).distinct(), "node", "left_anti")
+        hubs = samples.groupBy("token").agg(F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("hub"), F.count("*").alias("n")).where("n > 1")
+        met = free.join(hubs.drop("n"), "token").where("node <> hub").groupBy("node", "hub").agg(F.count("*").alias("n"))
+        best = met.where("n > 1").groupBy(F.col("node").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
+        found = verify(best, f"hubs_{turn}")
+        links = found if links is None else links.union(found)
+    groups = connected_components(links)
+
+    placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed.write.parquet(f"{folder}/placed")
     placed = spark.read.parquet(f"{folder}/placed")
     apart = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -234,8 +254,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.first(level).alias("level"), F.max(rest).alias("rest"), F.first(need(F.greatest("size_x", "size_y"))).alias("need")
     )
     second = verify(pairs.where("n >= level and rest >= need").select("a", "b"), "second")
-    links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second)
-    final = connected_components(links)
+    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second)
+    final = connected_components(joined)
 
     named = members.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
