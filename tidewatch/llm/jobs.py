@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import toxicity
 from tidewatch.llm.decontamination import find_leaks
+from tidewatch.llm.language_model import score_texts, train
 from tidewatch.llm.line_dedup import dedup_lines
 from tidewatch.llm.near_duplicates import near_duplicates
 from tidewatch.llm.packing import checksums, pack
+from tidewatch.llm.substring_dedup import remove_repeats
 from tidewatch.llm.token_files import read_token_files, write_token_files
 from tidewatch.llm.vector_search import top_k
 from tidewatch.session import new_job_dir
@@ -89,3 +91,21 @@ def token_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near duplicates, from 75 % shared five-word shingles on."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model trained on four of five folds."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(5) == 1, F.lit(False))
+    model = train(docs.where(~held_out))
+    scored = score_texts(docs, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
+    )
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur more than once."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -30,7 +30,7 @@ NO_ID = -(1 << 63)
 MANIFEST = "shard string, width bigint, documents bigint, tokens bigint"
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder given as path or URI, and its path there."""
     if folder.startswith("file:"):
         folder = "/" + folder.removeprefix("file:").lstrip("/")
@@ -48,7 +48,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_token: i
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, name = encoder(tokenizer), f"shard-{uuid.uuid4().hex}"
         kind = np.dtype("<u2" if max(encode.tokenizer.get_vocab_size(), end_token + 1) <= 1 << 16 else "<u4")
-        store, path = _open(folder)
+        store, path = open_folder(folder)
         store.create_dir(path, recursive=True)
         documents, tokens, first_id = 0, 0, None
         with (
@@ -77,7 +77,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_token: i
     shards = spark.read.parquet(f"{folder}/written").withColumn("base", before)  # one row per shard
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = _open(folder)
+        store, path = open_folder(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 with store.open_input_file(f"{path}/{row['shard']}.lengths") as file:
@@ -118,7 +118,7 @@ class Shard:
     """One shard's arrays, mapped into memory where its files are local or on a shared mount."""
 
     def __init__(self, folder: str, name: str, width: int):
-        store, path = _open(folder)
+        store, path = open_folder(folder)
 
         def load(ending: str, kind: str) -> np.ndarray:
             file = f"{path}/{name}.{ending}"
