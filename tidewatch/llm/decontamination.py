@@ -251,5 +251,5 @@ def _union(x: list[dict], y: list[dict]) -> list[dict]:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, columns unchanged."""
-    found = find_leaks(docs.select("*", F.struct("*").alias("_row")), benchmark)
+    found = find_leaks(docs.select("text", F.struct("*").alias("_row")), benchmark)
     return found.where(F.size("hits") == 0).select("_row.*")

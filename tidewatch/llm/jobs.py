@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm import toxicity
 from tidewatch.llm.decontamination import find_leaks
 from tidewatch.llm.language_model import score_texts, train
+from tidewatch.llm.license_scan import scan_licenses
 from tidewatch.llm.line_dedup import dedup_lines
 from tidewatch.llm.near_duplicates import near_duplicates
 from tidewatch.llm.packing import checksums, pack
@@ -109,3 +110,8 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur more than once."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence texts and notices in every document, with their place and coverage."""
+    return scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses")
