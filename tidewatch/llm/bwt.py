@@ -7,21 +7,33 @@ import numpy as np
 from tidewatch.llm.textops import expand
 
 
-def _sorted_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Start of every suffix, sorted by at least ``depth`` bytes (the text is read in a circle)."""
-    key = np.zeros(len(text), np.uint64)
+def _sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start of every suffix, sorted by at least ``depth`` bytes (the text is read in a circle), and
+    each suffix's first eight bytes as a number."""
+    n = len(text)
+    key = np.zeros(n, np.uint64)
     for j in range(8):
         key = key << np.uint64(8) | np.roll(text, -j)
-    done = 8
-    while True:
-        order = np.argsort(key, kind="stable")
-        ranked = key[order]
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(np.concatenate(([0], ranked[1:] != ranked[:-1])))
-        if done >= depth:
-            return order
-        key = rank << np.uint64(32) | np.roll(rank, -done)
+    order = np.argsort(key)
+    eight = key[order]
+    first = np.concatenate(([True], eight[1:] != eight[:-1]))
+    group = np.maximum.accumulate(np.where(first, np.arange(n), 0))  # each suffix's group starts here
+    rank = np.empty(n, np.int64)
+    rank[order] = group
+    done, tied = 8, np.flatnonzero(~first | ~np.append(first[1:], True))
+    while done < depth and len(tied):
+        # Only suffixes that still share a group are sorted again, by the rank of what follows.
+        at = order[tied]
+        key = group[tied] << 32 | rank[(at + done) % n]
+        again = np.argsort(key)
+        at, key = at[again], key[again]
+        first = np.concatenate(([True], key[1:] != key[:-1]))
+        order[tied] = at
+        group[tied] = np.maximum.accumulate(np.where(first, tied, 0))
+        rank[at] = group[tied]
+        tied = tied[~first | ~np.append(first[1:], True)]
         done *= 2
+    return order, eight
 
 
 def long_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -30,10 +42,11 @@ def long_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     Intervals of suffixes with a common prefix are extended to the left, one byte per step and
     all intervals of a step at once. An interval that ends where no border was known settles
     that the suffixes there share exactly as many bytes as steps were made; only such intervals go on. After
-    ``length`` steps the borders still open are the long ones.
+    ``length`` steps the borders still open are the long ones. The first eight steps are read off
+    the sorted first bytes.
     """
     n = len(text)
-    order = _sorted_suffixes(text, length + 1)
+    order, eight = _sorted_suffixes(text, length + 1)
     before = text[order - 1]
     by_byte = np.argsort(before, kind="stable")
     step = np.empty(n, np.int64)
@@ -42,10 +55,13 @@ def long_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     earlier, later = np.full(n, -1), np.full(n, n)  # nearest suffixes with the same byte before them
     earlier[by_byte[1:][same]] = by_byte[:-1][same]
     later[by_byte[:-1][same]] = by_byte[1:][same]
-    open_border = np.ones(n + 1, bool)
-    open_border[[0, n]] = False
-    low, high = np.array([0]), np.array([n - 1])
-    for _ in range(length):
+    differ = eight[1:] ^ eight[:-1]
+    open_border = np.concatenate(([False], differ == 0, [False]))
+    low = np.flatnonzero(np.concatenate(([True], differ != 0)))
+    high = np.append(low[1:], n) - 1
+    latest = np.append((differ > 0) & (differ < 256), False)[high]  # borders after seven common bytes
+    low, high = low[latest], high[latest]
+    for _ in range(8, length):
         if not len(low):
             break
         owner, number = expand(high - low + 1)

@@ -46,7 +46,8 @@ def passages(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.nda
         n = len(part) - PIECE + 1
         total = np.zeros(n, np.uint64)
         for j, factor in enumerate((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)):
-            total += mix(eight[8 * j : 8 * j + n] * np.uint64(factor) + np.uint64(j))
+            total += eight[8 * j : 8 * j + n] * np.uint64(factor)
+            total ^= total >> np.uint64(29)
         pieces = mix(total)
         least, width, wanted = pieces & _HIGH | np.arange(n, dtype=np.uint64), 1, length - PIECE + 1
         while width < wanted:
