@@ -244,14 +244,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     x = open_rows.toDF("token", *[f"{c}_x" for c in open_rows.columns[1:]])
     y = open_rows.toDF("token", *[f"{c}_y" for c in open_rows.columns[1:]])
     level = F.least("level_x", "level_y")
-    need = lambda size: F.ceil(size * PERCENT / 100)
-    within = lambda s: F.col(f"place_{s}") < F.col(f"size_{s}") - need(F.col(f"size_{s}")) + level
+    # What the two sizes together ask for is more than either alone, so the prefixes shrink again.
+    need = F.expr(f"({PERCENT} * (size_x + size_y) + {99 + PERCENT}) div {100 + PERCENT}")
+    within = lambda s: F.col(f"place_{s}") < F.col(f"size_{s}") - need + level
     rest = F.least(F.col("size_x") - F.col("place_x"), F.col("size_y") - F.col("place_y"))
-    fits = (F.col("component_x") < F.col("component_y")) & (F.least("size_x", "size_y") >= need(F.greatest("size_x", "size_y")))
+    fits = (F.col("component_x") < F.col("component_y")) & (F.least("size_x", "size_y") >= need)
     pairs = x.join(y, "token").where(fits & within("x") & within("y"))
     # Before its first common token a pair shares nothing, so that token must leave room for enough.
     pairs = pairs.groupBy(F.col("node_x").alias("a"), F.col("node_y").alias("b")).agg(
-        F.count("*").alias("n"), F.first(level).alias("level"), F.max(rest).alias("rest"), F.first(need(F.greatest("size_x", "size_y"))).alias("need")
+        F.count("*").alias("n"), F.first(level).alias("level"), F.max(rest).alias("rest"), F.first(need).alias("need")
     )
     second = verify(pairs.where("n >= level and rest >= need").select("a", "b"), "second")
     joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(second)
