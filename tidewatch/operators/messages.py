@@ -53,9 +53,11 @@ def parse_one_json(text: Column) -> Column:
     """``text`` as a ``variant`` when it is exactly one JSON document, else null.
 
     ``try_parse_json`` stops after the first document and ignores what follows, so the text
-    is also wrapped in brackets and must form an array of exactly one element.
+    is also wrapped in brackets and must form an array of exactly one element, and of two
+    once another is added: a bracket closed too early would hide what follows it.
     """
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    single &= F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     return F.when(single, F.try_parse_json(text))
 
 

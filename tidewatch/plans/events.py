@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.operators import eventtime, moments, transforms
 from tidewatch.session import new_job_dir
-from tidewatch.sinks import read_output, write_split, write_table
+from tidewatch.sinks import write_table
 from tidewatch.sources import distinct_by, read_table
 
 
@@ -44,14 +44,14 @@ def lateness_by_sensor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_event_split(spark: SparkSession, tables_dir: str, delay_ms: int = 60_000) -> DataFrame:
     """Split nested events into an on-time table and a side table of late events.
 
-    One audit, one write: the ``outcome=accepted`` folder is the on-time table and the
-    ``outcome=quarantined`` folder the late side table. Returns the side table.
+    The on-time table has the events' own columns; the side table adds the watermark that each
+    late event missed. Returns the side table.
     """
     out = new_job_dir(spark, "late_event_split")
     audited = eventtime.lateness_audit(read_table(spark, tables_dir, "nested_events"), delay_ms)
-    on_time, late = write_split(audited, ~F.col("is_late"), f"{out}/events", drop=["is_late"])
-    schema = audited.drop("is_late").schema
-    return read_output(spark, late, schema)
+    write_table(audited.where(~F.col("is_late")).drop("is_late", "watermark"), f"{out}/on_time")
+    write_table(audited.where("is_late").drop("is_late"), f"{out}/late")
+    return spark.read.schema(audited.drop("is_late").schema).parquet(f"{out}/late")
 
 
 def nested_description_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

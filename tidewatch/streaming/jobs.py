@@ -20,13 +20,11 @@ from tidewatch.operators.monitors import freezing_alarm_column
 from tidewatch.sinks.console import echo
 from tidewatch.sinks.tables import ACCEPTED, QUARANTINED
 from tidewatch.streaming.processors import (
-    ArrivalOrderDedup,
     FluctuationProcessor,
     IdleCountProcessor,
     RisingProcessor,
 )
 
-_CLOCK_SHIFT_MS = 1 << 40
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -37,27 +35,14 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def drop_arrival_copies(stream: DataFrame, seq: str = "seq", horizon: str = "1 second") -> DataFrame:
-    """Drop rows received twice from a stream that arrives in ``seq`` order.
+def drop_arrival_copies(stream: DataFrame, *keys: str) -> DataFrame:
+    """Drop rows received twice: rows equal in ``keys`` (default: the arrival number ``seq``).
 
-    ``seq`` serves as an arrival clock: a watermark ``horizon`` behind the largest arrival
-    number evicts old keys, and a copy is either still in the de-duplication state or, once
-    the watermark has passed its number, dropped as late. A new row always carries a number
-    above every earlier one, so it is never late. State holds only the last ``horizon`` of
-    arrival numbers. The clock is shifted forward, because Spark treats rows at or before
-    its initial watermark (the epoch) as late.
+    New rows pass in whatever order they arrive. State holds every key seen, in RocksDB on the executors'
+    disks, because a copy may come at any later time.
     """
-    clock = F.timestamp_millis(F.col(seq) + F.lit(_CLOCK_SHIFT_MS))
-    return stream.withColumn("_arrival", clock).withWatermark("_arrival", horizon).dropDuplicates([seq, "_arrival"]).drop("_arrival")
-
-
-def drop_repeated_positions(stream: DataFrame, keys: list[str], order_col: str, schema) -> DataFrame:
-    """Drop rows read twice, per key, for streams that arrive in ``order_col`` order per key
-    (messages per topic partition by offset). State: the last position per key."""
     use_rocksdb(stream.sparkSession)
-    return stream.groupBy(*keys).transformWithStateInPandas(
-        ArrivalOrderDedup(order_col), schema, "Append", "None"
-    )
+    return stream.dropDuplicates(list(keys or ("seq",)))
 
 
 def hour_folder(ts_ms: Column) -> Column:
@@ -96,20 +81,18 @@ def filter_nested_events(stream: DataFrame, out: str, checkpoint: str, once: boo
 def watermarked_readings(stream: DataFrame, out: str, checkpoint: str, delay: str = "1 second", once: bool = True) -> StreamingQuery:
     """Assign event time and a ``delay`` watermark, key by sensor, print every reading.
 
-    Nothing is dropped for lateness: the keyed step keeps no event-time state. Rows of a
-    sensor are handled by one task (the keyed de-duplication of copies).
+    Nothing is dropped for lateness: copies are removed without regard to event time. Rows of a
+    sensor are then brought together in one task.
     """
     timed = stream.withColumn("event_time", F.timestamp_millis("timestamp")).withWatermark("event_time", delay)
-    schema = "seq bigint, id string, reading float, timestamp bigint"
-    keyed = drop_repeated_positions(timed.select("seq", "id", "reading", "timestamp"), ["id"], "seq", schema)
+    keyed = drop_arrival_copies(timed.select("seq", "id", "reading", "timestamp")).repartition("id")
     lines = echo(keyed.select("seq", "id", sensor_reading_line().alias("line")), "line")
     return to_files(lines, out, checkpoint, once=once)
 
 
 def keyed_nested_events(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Key nested events by source id and print every one, late ones included."""
-    schema = "seq bigint, id int, timestamp bigint, description struct<id:int,msg:string>"
-    keyed = drop_repeated_positions(stream, ["id"], "seq", schema)
+    keyed = drop_arrival_copies(stream).repartition("id")
     lines = echo(keyed.select("seq", "id", nested_event_line().alias("line")), "line")
     return to_files(lines, out, checkpoint, once=once)
 
@@ -268,8 +251,7 @@ def _outcome(ok: Column) -> Column:
 
 
 def _distinct_messages(stream: DataFrame) -> DataFrame:
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
-    return drop_repeated_positions(stream, ["topic", "partition"], "offset", schema)
+    return drop_arrival_copies(stream, "topic", "partition", "offset")
 
 
 def consume_avro_readings(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:

@@ -23,8 +23,6 @@ from pyspark.sql.types import BooleanType, FloatType, LongType, StructField, Str
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_POSITION = StructType([StructField("last", LongType())])
-
 
 def _gather(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     chunks = [c for c in rows if len(c)]
@@ -36,39 +34,6 @@ def _tuples(pdf: pd.DataFrame, kinds: list[type]) -> list[tuple]:
     return [tuple(k(v) for k, v in zip(kinds, row)) for row in pdf.itertuples(index=False, name=None)]
 
 
-class ArrivalOrderDedup(StatefulProcessor):
-    """Pass each key's rows on once, in arrival order, dropping rows already passed.
-
-    Rows of one key arrive in increasing ``order_col`` (an arrival number or a partition
-    offset); a row at or below the last value passed is a repeat. State: one long per key.
-    """
-
-    def __init__(self, order_col: str):
-        self.order_col = order_col
-
-    def init(self, handle) -> None:
-        self.last = handle.getValueState("last", _POSITION)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _gather(rows)
-        if pdf.empty:
-            return
-        position = pdf[self.order_col].to_numpy(np.int64)
-        order = np.argsort(position, kind="stable")
-        ranked = position[order]
-        keep = np.ones(len(ranked), bool)
-        keep[1:] = ranked[1:] != ranked[:-1]
-        if self.last.exists():
-            keep &= ranked > self.last.get()[0]
-        if not keep.any():
-            return
-        self.last.update((int(ranked[keep][-1]),))
-        yield pdf.iloc[order[keep]].reset_index(drop=True)
-
-    def close(self) -> None:
-        pass
-
-
 _FLUCTUATION_STATE = StructType(
     [StructField("last_seq", LongType()), StructField("previous", FloatType()), StructField("primed", BooleanType())]
 )
