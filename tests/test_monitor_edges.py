@@ -151,3 +151,13 @@ def test_long_runs_take_the_doubling_path(spark):
     for long_run, rpb in ((1_000_000, None), (20, None), (20, 300)):
         got = sorted((r.id, r.alert_ts) for r in monitors.rising_alerts(df, 400, rows_per_bucket=rpb, long_run_rises=long_run).collect())
         assert got == want, (long_run, rpb)
+
+
+@pytest.mark.parametrize("step_ms", [500, 2000])
+def test_a_steady_rise_of_many_readings(spark, step_ms):
+    """Invented readings that rise 100,000 times: an alert for each deadline that a later rise finds passed."""
+    n = 100_000
+    rows = spark.range(n + 1).selectExpr("id as seq", "'s' as id", "cast(id + 1 as float) as reading", f"id * {step_ms} as timestamp")
+    got = sorted(r.alert_ts for r in monitors.rising_alerts(rows).collect())
+    every = 1000 // step_ms + 1  # rises until one is strictly later than the deadline
+    assert got == [i * step_ms + 1000 for i in range(1, n + 1, every)]

@@ -40,7 +40,7 @@ def test_scan_columns_against_python(spark):
         position="pos", distinct_on="seq",
     )
     buckets = plan_buckets(df, "seq", rows_per_bucket=4)
-    assert buckets.count > 1
+    assert not buckets.single
     got = {(r.k, r.seq): (r.p, r.n, r.s, r.m, r.pos, r.x) for r in ordered_scan(df, ["k"], ["seq"], buckets, spec).collect()}
     vals = [5, 3, 8, 1, 9, 2, 7, 7, 4, 6]
     for k in ("a", "b"):
@@ -55,3 +55,15 @@ def test_scan_columns_against_python(spark):
             )
             assert got[(k, i)] == want
     assert len(got) == 20
+
+
+def test_buckets_follow_the_distribution(spark):
+    """Stray values at both ends, and a stretch a hundred times as dense, leave no bucket overfull."""
+    busy = spark.range(60_000).selectExpr("1700000000000 + id * 10 as t")
+    slow = spark.range(20_000).selectExpr("1700000600000 + id * 1000 as t")
+    stray = spark.createDataFrame([(0,), (4 * 10**15,), (-(2**62),)], "t bigint")
+    df = busy.union(slow).union(stray)
+    buckets = plan_buckets(df, "t", rows_per_bucket=1000)
+    sizes = df.groupBy(buckets.expr().alias("b")).agg(F.count("*").alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")).orderBy("b").collect()
+    assert max(r.n for r in sizes) <= 2000
+    assert all(a.hi < b.lo for a, b in zip(sizes, sizes[1:]))

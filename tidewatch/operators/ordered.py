@@ -4,7 +4,7 @@ Several monitors need, for every row, something about the row before or after it
 key's order (the previous reading, the next event time, the position, a running total).
 A plain ``Window.partitionBy(key)`` would sort all rows of a key in one task, and one hot
 sensor can hold a third of all rows. Instead the order column is cut into ranges
-(*buckets*) sized from the data, so that no bucket holds more than about
+(*buckets*) sized from its quantiles, so that no bucket holds more than about
 ``rows_per_bucket`` rows of all keys together:
 
 1. a window over ``(key, bucket)`` computes the local lag, lead, position and sums;
@@ -18,50 +18,67 @@ When all rows fit one bucket the carry steps are left out of the plan.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_BUCKET = 4_000_000
+#: Quantile ranges that the order column is measured in, and the most buckets on either side of a cell's start.
+CELLS = 16
+_STEPS = 1 << 40
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Ranges of an integer order column: ``bucket = floor((value - origin) / width)``."""
+    """Ranges of an integer order column, narrow where it has many rows.
+
+    ``cells`` are ``(start, width)`` pairs in ascending order: from each start on, buckets are as wide
+    as the pair says. The first pair is for all values below the second's start, counted down from there.
+    Both ends are open, so a value far from all others falls in a bucket of its own and leaves the
+    rest as they are. Without cells there is one bucket.
+    """
 
     column: str
-    width: int
-    count: int
-    origin: int = 0
-    busiest: int | None = None  # most rows of one key, when planned with a key
+    rows: int
+    cells: tuple[tuple[float, float], ...] = ()
+
+    @property
+    def single(self) -> bool:
+        return not self.cells
 
     def expr(self) -> Column:
-        c = F.col(self.column) - F.lit(self.origin)
-        return ((c - F.pmod(c, F.lit(self.width))) / F.lit(self.width)).cast("long")
+        if self.single:
+            return F.lit(0).cast("long")
+        value = F.col(self.column).cast("double")
+        cell = reduce(add, [(value >= F.lit(start)).cast("int") for start, _ in self.cells[1:]], F.lit(0))
+        start = F.element_at(F.array(*[F.lit(s) for s, _ in self.cells]), cell + 1)
+        width = F.element_at(F.array(*[F.lit(w) for _, w in self.cells]), cell + 1)
+        step = F.floor(F.greatest(F.least((value - start) / width, F.lit(_STEPS - 1.0)), F.lit(-float(_STEPS))))
+        return cell.cast("long") * F.lit(2 * _STEPS) + step
 
 
-def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None, key: str | None = None) -> Buckets:
-    """Choose a bucket width for ``column`` from its range and row count.
+def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int | None = None) -> Buckets:
+    """Choose buckets of about ``rows_per_bucket`` rows from the distribution of ``column``.
 
-    Runs one small aggregate (three or four numbers reach the driver) and sizes buckets so
-    that an evenly spread input gives about ``rows_per_bucket`` rows per bucket. With
-    ``key``, the same job also finds the largest number of rows of one key.
+    Counts the rows, and reads quantiles only when they exceed one bucket. A cell takes the smaller
+    width of its neighbours where they are denser: its own may be stretched by a few stray values.
     """
     target = rows_per_bucket or ROWS_PER_BUCKET
-    if key:
-        per_key = df.groupBy(key).agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n"))
-        row = per_key.agg(
-            F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("n").alias("n"), F.max("n").alias("busiest")
-        ).first()
-    else:
-        row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"), F.count(column).alias("n")).first()
-    if row is None or not row["n"]:
-        return Buckets(column, 1, 0, busiest=0)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    width = max(1, math.ceil((hi - lo + 1) * target / n))
-    return Buckets(column, width, (hi - lo) // width + 1, lo, int(row["busiest"]) if key else None)
+    n = df.agg(F.count(column)).first()[0]
+    if n <= target:
+        return Buckets(column, n)
+    quantiles = F.percentile_approx(column, [i / CELLS for i in range(CELLS + 1)], 10_000)
+    marks = [float(m) for m in df.agg(quantiles).first()[0]]
+    borders = sorted(set(marks))
+    if len(borders) == 1:
+        return Buckets(column, n, ((borders[0], 1.0),))
+    share = [marks.count(end) for end in borders[1:]]  # a frequent value ends several cells
+    own = [max(1.0, (end - start) * target * CELLS / (n * k)) for start, end, k in zip(borders, borders[1:], share)]
+    widths = [min(own[max(0, i - 1) : i + 2]) for i in range(len(own))]
+    return Buckets(column, n, tuple(zip([borders[1], *borders[1:-1]], widths)))
 
 
 @dataclass
@@ -125,7 +142,7 @@ def ordered_scan(
         local_cols.append(F.lead(F.lit(True)).over(w).isNull().alias("_llast"))
     local = data.select("*", *local_cols)
 
-    single = buckets.count <= 1
+    single = buckets.single
     if not single:
         order_key = F.struct(*order)
         aggs = [F.count(F.lit(1)).alias("_n")]
