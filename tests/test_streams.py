@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.landing import land, land_rows
 from tidewatch.operators import eventtime, monitors
-from tidewatch.sources import read_table, stream_bus, stream_table
+from tidewatch.sources import messages, read_bus, read_table, stream_bus, stream_table
 from tidewatch.streaming import jobs
 from tidewatch.plans import messaging
 
@@ -64,6 +64,8 @@ def test_archive_hour_folders_exactly_once(spark, sf0001):
     assert got.count() == got.select("seq").distinct().count() == read_table(spark, sf0001, "sensor_readings").select("seq").distinct().count()
     hours = got.select("bucket", F.date_format(F.timestamp_millis("timestamp"), "yyyy-MM-dd--HH").alias("h"))
     assert hours.where(F.col("bucket") != F.col("h")).count() == 0
+    files = got.select("bucket", F.input_file_name().alias("file")).distinct()
+    assert files.count() <= 2 * 5 * files.select("bucket").distinct().count()  # five batches
 
 
 def test_freezing_stream_feeds_both_sinks_once(spark, sf0001):
@@ -150,7 +152,7 @@ def test_routed_ticks_stream_restarts(spark, sf0001):
 
     def run():
         stream = stream_bus(spark, f"{d}/land", ["plant.ticks.text"], max_files_per_trigger=1)
-        _run(jobs.route_ticks(stream, f"{d}/out", f"{d}/ck"))
+        _run(jobs.route_ticks(stream, f"{d}/out", f"{d}/bus", f"{d}/ck"))
 
     land(table, f"{d}/land", 4, ["offset"], first=0, count=2)
     run()
@@ -159,6 +161,9 @@ def test_routed_ticks_stream_restarts(spark, sf0001):
     got = spark.read.parquet(f"{d}/out").where("outcome = 'accepted'").select("partition", "offset", "value", "target_partition")
     want = messaging.tick_partition_routing(spark, sf0001)
     assert_same_rows(got.collect(), want.collect(), "routed ticks")
+    sent = messages(read_bus(spark, f"{d}/bus/plant.ticks.routed"))
+    by_partition = lambda df, p: df.select(F.col(p).alias("p"), F.col("value").cast("string").alias("value")).collect()
+    assert_same_rows(by_partition(sent, "partition"), by_partition(want, "target_partition"), "published ticks")
 
 
 def test_exactly_once_publish_requires_checkpoint(spark, sf0001):
@@ -192,9 +197,9 @@ def test_exactly_once_publish_after_restart(spark, sf0001):
     table = f"{sf0001}/sensor_readings.parquet"
     d = _two_runs(
         spark, table, "sensor_readings", ["seq"],
-        lambda s, d: jobs.publish_readings_exactly_once(s, f"{d}/topic", f"{d}/ck"),
+        lambda s, d: jobs.publish_readings_exactly_once(s, f"{d}/bus", f"{d}/ck"),
     )
-    got = jobs.read_published_readings(spark, f"{d}/topic")
+    got = jobs.read_published_readings(spark, f"{d}/bus")
     want = read_table(spark, sf0001, "sensor_readings").dropDuplicates(["seq"])
-    assert spark.read.parquet(f"{d}/topic").count() == 6000
+    assert messages(read_bus(spark, f"{d}/bus/plant.readings")).count() == 6000
     assert_same_rows(got.collect(), want.select("seq", "id", "reading", "timestamp").collect(), "published")

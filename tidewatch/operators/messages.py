@@ -183,21 +183,20 @@ def payload_status(msgs: DataFrame) -> DataFrame:
 
     ``ok``, or ``bad_avro`` / ``bad_json`` / ``bad_text`` by topic, or ``unknown_topic``.
     """
-    cols = ["topic", "partition", "offset", "value"]
-    topic = F.col("topic")
-    sensor = avro_sensor_readings(msgs.where(topic == SENSOR_AVRO_TOPIC).select(*cols))
-    sensor = sensor.select(*cols[:3], F.when(F.col("ok"), "ok").otherwise("bad_avro").alias("status"))
-    users = avro_users(msgs.where(topic == USER_AVRO_TOPIC).select(*cols))
-    users = users.select(*cols[:3], F.when(F.col("ok"), "ok").otherwise("bad_avro").alias("status"))
-    js = json_sensor_fields(msgs.where(topic == SENSOR_JSON_TOPIC).select(*cols))
-    js = js.select(*cols[:3], F.when(F.col("ok"), "ok").otherwise("bad_json").alias("status"))
-    ticks = msgs.where(topic == TICKS_TEXT_TOPIC).select(
-        *cols[:3],
-        F.when(integer_text(utf8_text(F.col("value"))).isNotNull(), "ok").otherwise("bad_text").alias("status"),
+    topic, value, avro = F.col("topic"), F.col("value"), {SENSOR_AVRO_TOPIC: "sensor", USER_AVRO_TOPIC: "user"}
+    # Each check sees the payloads of its topics and nulls for all others.
+    typed = json_sensor_fields(
+        msgs.select("topic", "partition", "offset", value.alias("payload"), F.when(topic == SENSOR_JSON_TOPIC, value).alias("value"))
+    )
+    number = integer_text(utf8_text(F.when(topic == TICKS_TEXT_TOPIC, F.col("payload"))))
+    status = (
+        F.when(topic == SENSOR_JSON_TOPIC, F.when(F.col("ok"), "ok").otherwise("bad_json"))
+        .when(topic == TICKS_TEXT_TOPIC, F.when(number.isNotNull(), "ok").otherwise("bad_text"))
+        .when(~topic.isin(*avro) | topic.isNull(), "unknown_topic")
     )
-    known = [SENSOR_AVRO_TOPIC, USER_AVRO_TOPIC, SENSOR_JSON_TOPIC, TICKS_TEXT_TOPIC]
-    other = msgs.where(~topic.isin(known) | topic.isNull()).select(*cols[:3], F.lit("unknown_topic").alias("status"))
-    return sensor.unionByName(users).unionByName(js).unionByName(ticks).unionByName(other)
+    rest = typed.select("topic", "partition", "offset", F.when(topic.isin(*avro), F.col("payload")).alias("value"), status.alias("status"))
+    checked = avro_batches.check_by_topic(rest, avro)
+    return checked.select("topic", "partition", "offset", F.coalesce("status", F.when(F.col("ok"), "ok").otherwise("bad_avro")).alias("status"))
 
 
 def drop_repeated_messages(df: DataFrame) -> DataFrame:
@@ -234,14 +233,20 @@ def offset_gaps(df: DataFrame, rows_per_bucket: int | None = None) -> DataFrame:
 
 
 def partition_summary(msgs: DataFrame) -> DataFrame:
-    """Per topic partition: messages, offset and time ranges, null keys, empty payloads, bytes."""
-    return msgs.groupBy("topic", "partition").agg(
+    """Per topic partition: messages, offset and time ranges, null keys, empty payloads, bytes.
+
+    Rows read twice count once. Payloads are measured before rows move.
+    """
+    sizes = msgs.select(
+        "topic", "partition", "offset", "timestamp", F.col("key").isNull().alias("no_key"), F.octet_length("value").alias("size")
+    )
+    return sizes.dropDuplicates(["topic", "partition", "offset"]).groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
         F.min("timestamp").alias("first_ts"),
         F.max("timestamp").alias("last_ts"),
-        F.count(F.when(F.col("key").isNull(), 1)).alias("null_keys"),
-        F.count(F.when(F.octet_length("value") == 0, 1)).alias("empty_values"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.count_if("no_key").alias("null_keys"),
+        F.count_if(F.col("size") == 0).alias("empty_values"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("value_bytes"),
     )

@@ -119,7 +119,7 @@ def offset_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: messages, offset and time ranges, null keys, empty payloads, bytes."""
-    return ops.partition_summary(_bus(spark, tables_dir))
+    return ops.partition_summary(read_bus(spark, table_path(tables_dir, "bus_messages")))
 
 
 # --------------------------------------------------------------------------- publishing

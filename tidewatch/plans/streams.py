@@ -24,12 +24,17 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _files_per_batch(spark: SparkSession) -> int:
+    """Files that keep all cores busy: one of 512 MB is read by four tasks."""
+    return max(1, spark.sparkContext.defaultParallelism // 4)
+
+
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, table_path(tables_dir, name), name)
+    return stream_table(spark, table_path(tables_dir, name), name, _files_per_batch(spark))
 
 
 def _bus_stream(spark: SparkSession, tables_dir: str, topics: list[str]) -> DataFrame:
-    return stream_bus(spark, table_path(tables_dir, "bus_messages"), topics)
+    return stream_bus(spark, table_path(tables_dir, "bus_messages"), topics, _files_per_batch(spark))
 
 
 def filter_nested_events_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +158,8 @@ def avro_readings_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def routed_tick_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed integer texts printed and published to a partition by signed parity."""
     d = new_job_dir(spark, "routed_tick_publish")
-    _run(jobs.route_ticks(_bus_stream(spark, tables_dir, [TICKS_TEXT_TOPIC]), f"{d}/published", f"{d}/checkpoint"))
+    ticks = _bus_stream(spark, tables_dir, [TICKS_TEXT_TOPIC])
+    _run(jobs.route_ticks(ticks, f"{d}/published", f"{d}/bus", f"{d}/checkpoint"))
     out = spark.read.parquet(f"{d}/published").where(F.col("outcome") == ACCEPTED)
     return out.select("partition", "offset", "value", F.col("target_partition").cast("int"))
 
@@ -164,7 +170,7 @@ def sensor_publish_exactly_once(spark: SparkSession, tables_dir: str) -> DataFra
     d = new_job_dir(spark, "sensor_publish_exactly_once")
     _run(
         jobs.publish_readings_exactly_once(
-            _table_stream(spark, tables_dir, "sensor_readings"), f"{d}/topic", f"{d}/checkpoint"
+            _table_stream(spark, tables_dir, "sensor_readings"), f"{d}/bus", f"{d}/checkpoint"
         )
     )
-    return jobs.read_published_readings(spark, f"{d}/topic")
+    return jobs.read_published_readings(spark, f"{d}/bus")

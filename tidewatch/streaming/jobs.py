@@ -9,6 +9,8 @@ retried batch replaces its own output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +19,10 @@ from tidewatch.functions import avro_batches
 from tidewatch.functions.text import integer_text, nested_event_line, sensor_reading_line, signed_parity_partition, utf8_text
 from tidewatch.operators import eventtime, messages
 from tidewatch.operators.monitors import freezing_alarm_column
+from tidewatch.sinks.bus import publish_batch
 from tidewatch.sinks.console import echo
 from tidewatch.sinks.tables import ACCEPTED, QUARANTINED
+from tidewatch.sources.bus import read_bus
 from tidewatch.streaming.processors import (
     FluctuationProcessor,
     IdleCountProcessor,
@@ -103,10 +107,31 @@ def ingest_events(stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
     return to_files(drop_arrival_copies(stream), out, checkpoint, once=once)
 
 
+def to_hour_folders(rows: DataFrame, out: str, checkpoint: str, partition_by: list[str], once: bool = True) -> StreamingQuery:
+    """Write each micro-batch to folders by ``partition_by``, a file for about every 64 MB of a folder.
+
+    Rows are brought together by folder first, and busy folders are split by their measured size.
+    Below them, each batch has a folder of its own, which a retried batch replaces.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        together = batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", *[F.col(c) for c in partition_by])
+        writer = together.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by, "batch").parquet(out)
+
+    return _each_batch(rows, write_batch, checkpoint, once)
+
+
+def _each_batch(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
 def archive_readings(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Parquet archive in one folder per UTC event hour (``bucket=yyyy-MM-dd--HH``)."""
     rows = drop_arrival_copies(stream).withColumn("bucket", hour_folder(F.col("timestamp")))
-    return to_files(rows, out, checkpoint, partition_by=["bucket"], once=once)
+    return to_hour_folders(rows, out, checkpoint, ["bucket"], once)
 
 
 def freezing_alarms(stream: DataFrame, main: str, alarms: str, checkpoint: str, limit: float = 32.0, once: bool = True) -> StreamingQuery:
@@ -124,9 +149,7 @@ def freezing_alarms(stream: DataFrame, main: str, alarms: str, checkpoint: str,
         flagged.write.mode("overwrite").parquet(f"{alarms}/batch={batch_id}")
         batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return _each_batch(rows, write_batch, checkpoint, once)
 
 
 def lateness_flags(stream: DataFrame, out: str, checkpoint: str, delay_ms: int = 1000, once: bool = True) -> StreamingQuery:
@@ -142,24 +165,17 @@ def lateness_flags(stream: DataFrame, out: str, checkpoint: str, delay_ms: int =
     state = f"{out}/_state"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        from tidewatch.sinks.tables import path_exists
-
-        carried = None
-        previous = f"{state}/batch={batch_id - 1}"
-        if batch_id > 0 and path_exists(spark, previous):
-            row = spark.read.parquet(previous).first()
-            carried = None if row is None else row["max_ts"]
+        # The first batch has nothing before it; for any other, missing state is an error.
+        carried = spark.read.parquet(f"{state}/batch={batch_id - 1}").first()["max_ts"] if batch_id else None
+        batch = batch.persist()
         audited = eventtime.lateness_audit(batch, delay_ms, carried_max=carried)
-        audited = audited.persist()
         audited.write.mode("overwrite").parquet(f"{out}/flags/batch={batch_id}")
-        seen = audited.agg(F.max("timestamp").alias("max_ts")).first()["max_ts"]
+        seen = batch.agg(F.max("timestamp").alias("max_ts")).first()["max_ts"]
         best = max(x for x in (seen, carried) if x is not None) if (seen is not None or carried is not None) else None
         spark.createDataFrame([(best,)], "max_ts bigint").write.mode("overwrite").parquet(f"{state}/batch={batch_id}")
-        audited.unpersist()
+        batch.unpersist()
 
-    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return _each_batch(rows, write_batch, checkpoint, once)
 
 
 # --------------------------------------------------------------------------- keyed state
@@ -279,14 +295,16 @@ def archive_avro_readings(stream: DataFrame, out: str, checkpoint: str, once: bo
         _outcome(F.col("ok")).alias("outcome"),
         hour_folder(F.col("timestamp")).alias("bucket"),
     )
-    return to_files(decoded, out, checkpoint, partition_by=["outcome", "bucket"], once=once)
+    return to_hour_folders(decoded, out, checkpoint, ["outcome", "bucket"], once)
 
 
-def route_ticks(stream: DataFrame, out: str, checkpoint: str, out_topic: str = "plant.ticks.routed", once: bool = True) -> StreamingQuery:
-    """Print integer text messages and publish them to partition 0, 1 or 2 of ``out_topic``.
+def route_ticks(
+    stream: DataFrame, out: str, bus: str, checkpoint: str, out_topic: str = "plant.ticks.routed", once: bool = True
+) -> StreamingQuery:
+    """Print integer text messages and publish them to partition 0, 1 or 2 of ``out_topic`` on ``bus``.
 
-    Accepted rows are the published messages (``key`` null, ``value``, ``target_partition``);
-    texts that are not integers go to ``outcome=quarantined`` instead of failing the job.
+    ``out`` records every message with its source position and ``target_partition``; texts
+    that are not integers are only there, in ``outcome=quarantined``, and do not fail the job.
     """
     msgs = _distinct_messages(stream).select("partition", "offset", utf8_text(F.col("value")).alias("value"))
     number = integer_text(F.col("value"))
@@ -294,21 +312,30 @@ def route_ticks(stream: DataFrame, out: str, checkpoint: str, out_topic: str = "
         "partition",
         "offset",
         "value",
-        F.lit(out_topic).alias("topic"),
-        F.lit(None).cast("binary").alias("key"),
         F.when(number.isNotNull(), signed_parity_partition(number)).alias("target_partition"),
         _outcome(number.isNotNull()).alias("outcome"),
     )
-    shown = echo(routed.withColumn("line", F.when(F.col("outcome") == ACCEPTED, F.col("value"))), "line").drop("line")
-    return to_files(shown, out, checkpoint, partition_by=["outcome"], once=once)
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        accepted = batch.where(F.col("outcome") == ACCEPTED)
+        sent = echo(accepted.select("value", F.col("target_partition").alias("partition")), "value")
+        publish_batch(sent.withColumn("key", F.lit(None).cast("binary")), bus, out_topic, batch_id)
+        record = batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        record.partitionBy("outcome", "batch").parquet(out)
+        batch.unpersist()
 
-def publish_readings_exactly_once(stream: DataFrame, topic_dir: str, checkpoint: str | None, once: bool = True) -> StreamingQuery:
-    """Publish readings with a stable key (the arrival number) and a JSON value.
+    return _each_batch(routed, write_batch, checkpoint, once)
+
+
+def publish_readings_exactly_once(
+    stream: DataFrame, bus: str, checkpoint: str | None, topic: str = "plant.readings", once: bool = True
+) -> StreamingQuery:
+    """Publish readings with a stable key (the arrival number) and a JSON value to ``topic`` on ``bus``.
 
-    Requires a checkpoint folder. On Kafka the same rows go out with ``kafka.acks=all``;
-    there a retried batch can repeat messages, and readers drop repeats by key
-    (:func:`read_published_readings`). The file bus used here commits each batch once.
+    Requires a checkpoint folder. Kafka acknowledges a write once all replicas have it; there a
+    retried batch can repeat messages, and readers drop repeats by key
+    (:func:`read_published_readings`). A bus folder holds each batch once.
     """
     checkpoint = _require_checkpoint(checkpoint)
     rows = drop_arrival_copies(stream)
@@ -317,11 +344,12 @@ def publish_readings_exactly_once(stream: DataFrame, topic_dir: str, checkpoint:
         F.encode(F.col("seq").cast("string"), "UTF-8").alias("key"),
         F.encode(value, "UTF-8").alias("value"),
     )
-    return to_files(msgs, topic_dir, checkpoint, once=once)
+    return _each_batch(msgs, lambda batch, batch_id: publish_batch(batch, bus, topic, batch_id), checkpoint, once)
 
 
-def read_published_readings(spark: SparkSession, topic_dir: str) -> DataFrame:
+def read_published_readings(spark: SparkSession, bus: str, topic: str = "plant.readings") -> DataFrame:
     """Read a published reading topic, dropping repeats by message key, decoded."""
-    msgs = spark.read.parquet(topic_dir).dropDuplicates(["key"])
+    source = bus if bus.startswith("kafka://") else f"{bus}/{topic}"
+    msgs = read_bus(spark, source, [topic]).dropDuplicates(["key"])
     fields = F.from_json(F.col("value").cast("string"), "id string, reading float, timestamp bigint")
     return msgs.select(F.col("key").cast("string").cast("long").alias("seq"), fields.alias("r")).select("seq", "r.*")
