@@ -14,7 +14,7 @@ import pytest
 
 from tidewatch.session import local_session
 
-TABLES = ["sensor_readings", "nested_events", "example_events", "bus_messages", "user_records"]
+TABLES = ["sensor_readings", "nested_events", "example_events", "bus_messages", "user_records", "sensor_registry"]
 
 
 def data_root() -> str:

@@ -24,6 +24,7 @@ def test_monitors_independent_of_bucket_size(spark, odd, rows_per_bucket):
         ),
         (monitors.idle_counts(nested), monitors.idle_counts(nested, rows_per_bucket=rows_per_bucket)),
         (eventtime.lateness_audit(nested, 60000), eventtime.lateness_audit(nested, 60000, rows_per_bucket=rows_per_bucket)),
+        (monitors.freezing_incidents(readings), monitors.freezing_incidents(readings, rows_per_bucket=rows_per_bucket)),
         (monitors.rising_alerts(readings), monitors.rising_alerts(readings, rows_per_bucket=rows_per_bucket)),
     ]
     for whole, split in pairs:

@@ -34,6 +34,8 @@ JOBS = {
     "message_dedup": messaging.message_dedup,
     "offset_gap_audit": messaging.offset_gap_audit,
     "topic_partition_summary": messaging.topic_partition_summary,
+    "freezing_incidents": monitoring.freezing_incidents,
+    "sensor_schedule_report": monitoring.sensor_schedule_report,
 }
 
 

@@ -137,6 +137,20 @@ def avro_users(msgs: DataFrame) -> DataFrame:
     return avro_batches.decode_users(msgs, "value")
 
 
+def apply_profiles(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """``users`` with each user's newest row of ``changes`` (``id, name, email, sent, partition, offset``) applied.
+
+    A newest row replaces name and email, nulls included; users that are not in the table are added.
+    Output: ``id, name, email, updated``.
+    """
+    newest = changes.groupBy(F.col("id").cast("long").alias("id")).agg(
+        F.max_by(F.struct("name", "email"), F.struct("sent", "partition", "offset")).alias("new")
+    )
+    both, updated = users.join(newest, "id", "full"), F.col("new").isNotNull()
+    pick = lambda c: F.when(updated, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c)
+    return both.select("id", pick("name"), pick("email"), updated.alias("updated"))
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Add ``value``: each reading as a bare Avro datum; ``ok`` is false (and ``value`` null)
     when the reading cannot be encoded (a null field)."""

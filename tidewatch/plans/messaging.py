@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import sensor_reading_line
 from tidewatch.operators import messages as ops
+from tidewatch.operators import monitors
 from tidewatch.schemas import (
     SENSOR_AVRO_TOPIC,
     SENSOR_JSON_TOPIC,
@@ -66,6 +67,29 @@ def user_avro_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _split(spark, decoded, F.col("ok"), "user_avro_decode", ["partition", "offset", "id", "name", "email"])
 
 
+def user_profile_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The user table with each user's newest message applied; undecodable payloads are quarantined."""
+    decoded = ops.avro_users(_bus(spark, tables_dir, [USER_AVRO_TOPIC]).withColumnRenamed("timestamp", "sent"))
+    decoded = decoded.select("topic", "partition", "offset", "sent", "value", "ok", "id", "name", "email")
+    columns = ["partition", "offset", "sent", "id", "name", "email"]
+    good = _split(spark, decoded, F.col("ok"), "user_profile_sync", columns)
+    table = write_table(ops.apply_profiles(read_table(spark, tables_dir, "user_records"), good), f"{new_job_dir(spark, 'user_profiles')}/users")
+    return spark.read.parquet(table)
+
+
+def sensor_alert_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every freezing and fluctuation alert in the history of the Avro sensor topic.
+
+    Producer retries count once, at their smallest offset; undecodable payloads are quarantined.
+    """
+    decoded = ops.avro_sensor_readings(_bus(spark, tables_dir, [SENSOR_AVRO_TOPIC]).withColumnRenamed("timestamp", "sent"))
+    decoded = decoded.select("topic", "partition", "offset", "sent", "key", "value", "ok", "id", "reading", "timestamp")
+    good = _split(spark, decoded, F.col("ok"), "sensor_alert_backfill", ["partition", "offset", "sent", "key", "value", "id", "reading", "timestamp"])
+    once = good.groupBy("partition", "key", "value").agg(F.min_by(F.struct("offset", "sent", "id", "reading", "timestamp"), "offset").alias("m"))
+    table = write_table(monitors.message_alerts(once.select("partition", "m.*")), f"{new_job_dir(spark, 'sensor_alerts')}/alerts")
+    return spark.read.parquet(table)
+
+
 def typed_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON sensor objects converted through their text to typed readings (nulls kept)."""
     fields = ops.json_sensor_fields(_bus(spark, tables_dir, [SENSOR_JSON_TOPIC]))

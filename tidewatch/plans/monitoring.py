@@ -96,3 +96,13 @@ def console_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings = distinct_by(_readings(spark, tables_dir), "seq")
     lines = echo(readings.select("seq", sensor_reading_line().alias("line")), "line")
     return spark.read.parquet(write_table(lines, f"{out}/lines"))
+
+
+def freezing_incidents(spark: SparkSession, tables_dir: str, limit: float = 32.0) -> DataFrame:
+    """When each sensor fell below ``limit``, when it recovered and how cold it got."""
+    return monitors.freezing_incidents(_readings(spark, tables_dir), limit)
+
+
+def sensor_schedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each sensor was silent and overdue by its registered reporting interval."""
+    return monitors.schedule_report(_readings(spark, tables_dir), read_table(spark, tables_dir, "sensor_registry"))

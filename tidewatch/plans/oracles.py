@@ -206,6 +206,33 @@ SELECT topic, partition, count(*) AS messages, min("offset") AS min_offset, max(
 FROM m GROUP BY topic, partition
 """
 
+FREEZING_INCIDENTS_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, reading, timestamp FROM sensor_readings
+           WHERE reading IS NOT NULL AND reading::VARCHAR NOT IN ('nan', '-nan')),
+n AS (SELECT *, reading < 32 AS cold, lead(timestamp) OVER w AS next_ts, row_number() OVER w AS k,
+             row_number() OVER (PARTITION BY id, reading < 32 ORDER BY timestamp, seq) AS j
+      FROM d WINDOW w AS (PARTITION BY id ORDER BY timestamp, seq))
+SELECT id, arg_min(seq, k) AS start_seq, min(timestamp) AS start_ts,
+       CASE WHEN bool_or(next_ts IS NULL) THEN NULL ELSE arg_max(next_ts, k) END AS end_ts,
+       count(*) AS readings, min(reading) AS min_reading
+FROM n WHERE cold GROUP BY id, k - j
+"""
+
+SENSOR_SCHEDULE_REPORT_SQL = """
+WITH p AS (SELECT min(timestamp) AS a, max(timestamp) AS b FROM sensor_readings),
+e AS (SELECT * FROM sensor_registry QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY entry_id DESC) = 1),
+ids AS (SELECT id FROM sensor_readings UNION SELECT sensor_id FROM sensor_registry),
+marks AS (SELECT id, timestamp AS t FROM sensor_readings UNION SELECT id, a FROM ids, p UNION SELECT id, b FROM ids, p),
+s AS (SELECT id, t - lag(t, 1, t) OVER (PARTITION BY id ORDER BY t) AS length FROM marks),
+n AS (SELECT id, count(DISTINCT seq) AS readings FROM sensor_readings GROUP BY id)
+SELECT s.id, e.sensor_id IS NOT NULL AS registered, e.interval_ms, e.location, coalesce(any_value(n.readings), 0) AS readings,
+       max(length) AS longest_silence_ms,
+       CASE WHEN e.interval_ms >= 1 THEN count(*) FILTER (length > e.interval_ms) END AS silences,
+       CASE WHEN e.interval_ms >= 1 THEN coalesce(sum(length - e.interval_ms) FILTER (length > e.interval_ms), 0) END AS overdue_ms
+FROM s LEFT JOIN e ON e.sensor_id = s.id LEFT JOIN n ON n.id = s.id
+GROUP BY s.id, e.sensor_id, e.interval_ms, e.location
+"""
+
 _SQL = {
     "fluctuation_alerts": FLUCTUATION_ALERTS_SQL,
     "fluctuation_skip_first": FLUCTUATION_SKIP_FIRST_SQL,
@@ -231,6 +258,8 @@ _SQL = {
     "message_dedup": MESSAGE_DEDUP_SQL,
     "offset_gap_audit": OFFSET_GAP_AUDIT_SQL,
     "topic_partition_summary": TOPIC_PARTITION_SUMMARY_SQL,
+    "freezing_incidents": FREEZING_INCIDENTS_SQL,
+    "sensor_schedule_report": SENSOR_SCHEDULE_REPORT_SQL,
 }
 
 

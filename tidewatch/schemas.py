@@ -7,6 +7,8 @@ NESTED_EVENTS_TABLE = f"seq bigint, id int, timestamp bigint, description {DESCR
 EXAMPLE_EVENTS_TABLE = "seq bigint, id int, timestamp bigint"
 USER_RECORDS_TABLE = "id bigint, name string, email string"
 
+SENSOR_REGISTRY_TABLE = "entry_id bigint, sensor_id string, interval_ms bigint, location string, unit string"
+
 # Rows as a message-bus reader hands them over (the Kafka source schema).
 ENVELOPE = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -18,6 +20,7 @@ TABLE_SCHEMAS = {
     "nested_events": NESTED_EVENTS_TABLE,
     "example_events": EXAMPLE_EVENTS_TABLE,
     "user_records": USER_RECORDS_TABLE,
+    "sensor_registry": SENSOR_REGISTRY_TABLE,
     "bus_messages": ENVELOPE,
 }
 
