@@ -70,7 +70,7 @@ def sensor_parquet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = new_job_dir(spark, "sensor_parquet_archive")
     _run(jobs.archive_readings(_table_stream(spark, tables_dir, "sensor_readings"), f"{d}/archive", f"{d}/checkpoint"))
     schema = "seq bigint, id string, reading float, timestamp bigint, bucket string"
-    return spark.read.schema(schema).parquet(f"{d}/archive")
+    return spark.read.schema(schema).parquet(f"{d}/archive").drop("batch")
 
 
 def freezing_alarms_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
