@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.textops import mix, text_buffer
+from tidewatch.llm.textops import mix, row_slices, text_buffer
 from tidewatch.llm.tokens import append_token, encoder
 from tidewatch.session import new_job_dir
 
@@ -79,18 +79,19 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_token: int =
         size = max(own.tokenizer.get_vocab_size(), end_token + 1)
         signs, kind = _directions(size), np.dtype("<u2" if size <= 1 << 16 else "<u4")
         for batch in batches:
-            ids, first = append_token(*own.encode(*text_buffer(batch.column(1))), end_token)
-            if not len(batch):
-                continue
-            counts = np.diff(first)
-            sums = np.stack([np.add.reduceat(signs[ids, d], first[:-1]) for d in range(DIMENSIONS)], 1) / counts[:, None]
-            raw = ids.astype(kind).tobytes()
-            blobs = [raw[a:b] for a, b in zip(first[:-1] * kind.itemsize, first[1:] * kind.itemsize)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(counts), pa.array(list(sums.astype(np.float64)), pa.list_(pa.float64())),
-                 pa.array(blobs, pa.binary()), pa.array(np.full(len(counts), kind.itemsize, np.int32))],
-                ["doc_id", "row", "doc_tokens", "point", "ids", "id_width"],
-            )
+            data, offsets = text_buffer(batch.column(1))
+            for a, b in row_slices(offsets):  # a batch can hold several very long texts
+                ids, first = append_token(*own.encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]), end_token)
+                counts = np.diff(first)
+                sums = np.stack([np.add.reduceat(signs[ids, d], first[:-1]) for d in range(DIMENSIONS)], 1) / counts[:, None]
+                raw = ids.astype(kind).tobytes()
+                blobs = [raw[i:j] for i, j in zip(first[:-1] * kind.itemsize, first[1:] * kind.itemsize)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(a, b - a), batch.column(2).slice(a, b - a), pa.array(counts),
+                     pa.array(list(sums.astype(np.float64)), pa.list_(pa.float64())),
+                     pa.array(blobs, pa.binary()), pa.array(np.full(len(counts), kind.itemsize, np.int32))],
+                    ["doc_id", "row", "doc_tokens", "point", "ids", "id_width"],
+                )
 
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.monotonically_increasing_id().alias("row"))
     shape = "doc_id bigint, row bigint, doc_tokens bigint, point array<double>, ids binary, id_width int"
@@ -130,12 +131,19 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_token: int =
 
     found = table.select("doc_id", "row", "doc_tokens", "ids", "id_width").join(placed, "row")
     cut = F.expr(f"sequence(at div {length}, (at + doc_tokens - 1) div {length})")
-    pieces = found.withColumn("sequence_id", F.explode(cut))
-    begin = F.greatest(F.col("at"), F.col("sequence_id") * length)
-    end = F.least(F.col("at") + F.col("doc_tokens"), (F.col("sequence_id") + 1) * length)
-    pieces = pieces.withColumns({"start": begin - F.col("at"), "length": end - begin, "offset": begin % length})
-    ids = F.expr("substring(ids, cast(start * id_width + 1 as int), cast(length * id_width as int))")
-    return pieces.select("doc_id", "start", "length", ids.alias("ids"), "id_width", "doc_tokens", "sequence_id", "offset")
+
+    def piece(sequence: Column) -> Column:
+        begin = F.greatest(F.col("at"), sequence * length)
+        start, size = begin - F.col("at"), F.least(F.col("at") + F.col("doc_tokens"), (sequence + 1) * length) - begin
+        first, width = (start * F.col("id_width") + 1).cast("int"), (size * F.col("id_width")).cast("int")
+        return F.struct(
+            start.alias("start"), size.alias("length"), F.col("ids").substr(first, width).alias("ids"),
+            sequence.alias("sequence_id"), (begin % length).alias("offset"),
+        )
+
+    # Ids are cut before the pieces become rows, so that no row carries a whole document.
+    pieces = found.select("doc_id", "doc_tokens", "id_width", F.explode(F.transform(cut, piece)).alias("p"))
+    return pieces.select("doc_id", "p.start", "p.length", "p.ids", "id_width", "doc_tokens", "p.sequence_id", "p.offset")
 
 
 def checksums(pieces: DataFrame) -> DataFrame:
