@@ -19,7 +19,7 @@ def test_finds_licenses(documents):
         filler + MIT.replace("free of charge", "at no cost").replace("publish, ", "") + filler + GPL,
         "Licensed under CC BY-NC 4.0.\nmore\nLicensed under CC BY-NC 4.0.",
         filler, None, "", "licensed " * 20_000, "Permission is hereby granted, free of charge, to nobody.",
-    ]
+    ]
     rows = {r.doc_id: r.licenses for r in scan_licenses(documents(texts).withColumnRenamed("lang", "licenses")).collect()}
     assert [[m.license for m in rows[i]] for i in range(8)] == [["MIT"], ["MIT", "GPL-3.0"], ["CC-BY-NC-4.0"] * 2, [], [], [], [], []]
     assert rows[0][0].coverage == 1 and rows[1][0].coverage < 1

@@ -141,7 +141,7 @@ def build_index(docs: DataFrame, ids: list[str | None], texts: pa.Array, window:
     return WindowIndex(
         rows[order], length[order], np.minimum(length, shingle)[order], key[order], offset[order], item_first,
         np.array(ids, object)[item_of[by_window]],
-    )
+    )
 
 
 def match_rows(index: WindowIndex, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list, list]:

@@ -103,7 +103,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
-    )
+    )
 
 
 def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:

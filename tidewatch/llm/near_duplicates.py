@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 [pa.array(np.concatenate(parts).astype(np.int64)), pa.array(np.repeat(np.array(nodes, np.int64), lengths)),
                  pa.array(size << 34 | place << 3 | level), pa.array(np.zeros(len(size), bool))],
                 ["token", "node", "about", "sent"],
-            )
+            )
 
     shape = "token bigint, node bigint, about bigint, sent boolean"
     sorted_rows = rows.select("text").mapInArrow(prefixes, shape).repartition("token").sortWithinPartitions("token", "node")

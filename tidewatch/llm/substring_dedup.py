@@ -117,7 +117,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 [batch.column(0).take(own), batch.column(1).take(own), pa.array(out[1], pa.int64()), pa.array(out[2], pa.binary()),
                  pa.array(out[3], pa.int64()), pa.array(out[4], pa.binary())],
                 ["_id", "_key", "piece", "name", "begin", "passage"],
-            )
+            )
 
     shape = "_id bigint, _key bigint, piece bigint, name binary, begin bigint, passage binary"
     rows.select("_id", "_key", "text").mapInArrow(collect, shape).write.parquet(f"{folder}/passages")

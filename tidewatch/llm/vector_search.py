@@ -71,12 +71,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         "vec_id", F.coalesce("width", F.lit(1)).alias("width"), packed.alias("cells"),
         F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"),
-    )
+    )
     right = queries.select(
         "query_id", F.col("wanted").alias("vector"),
         F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"),
         F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("query_block"),
-    )
+    )
     near = (
         left.groupBy("block", "query_block")
         .cogroup(right.groupBy("block", "query_block"))
