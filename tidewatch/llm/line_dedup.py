@@ -1,7 +1,8 @@
 """Delete runs of lines that already occurred earlier in the corpus, by winnowing line hashes.
 
-Every window of ``min_lines`` lines elects its smallest line hash as a fingerprint. Two equal runs of
-that length elect the same fingerprint at the same place, so a run whose fingerprints occur
+A run counts once it has ``min_lines`` lines or ``min_words`` words. Every window of ``min_lines``
+lines, and every shorter one with enough words, elects its smallest line hash as a fingerprint. Two
+equal windows elect the same fingerprint at the same place, so a run whose fingerprints occur
 only once cannot be repeated and is never looked at again. Where a fingerprint occurs at several
 positions, the match is extended to both sides window by window; overlapping windows make up
 the longest common run. Of each repeated run the first occurrence stays.
@@ -15,33 +16,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_LINES = 3
+#: A passage of so many words counts on however few lines it stands.
+MIN_WORDS = 50
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def _windows(length: int, min_lines: int, min_words: int) -> str:
+    """SQL for the windows of ``length`` of the ``lines``. Those made of long lines alone are left out, as each
+    of these lines is a window itself."""
+    part = f"slice(lines, k + 1, {length})"
+    wanted = [f"aggregate({part}, 0, (n, x) -> n + x.words) >= {min_words}"] if length < min_lines else []
+    wanted += [f"exists({part}, x -> x.words < {min_words})"] if length > 1 else []
+    starts = f"if(size(lines) >= {length}, sequence(0, size(lines) - {length}), array())"
+    # Two differently seeded hashes: equal pairs mean equal lines at any corpus size.
+    return f"""
+        transform(filter({starts}, k -> {" and ".join(wanted) or "true"}), k -> struct(
+            lines[k].i as first, lines[k + {length} - 1].i as last,
+            array_min(transform({part}, x -> x.h)) ^ {length} as fingerprint,
+            xxhash64(transform({part}, x -> x.h)) as w1,
+            xxhash64(1, transform({part}, x -> x.h)) as w2))"""
+
+
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Line ranges to delete: ``_id, _key`` (see :func:`dedup_lines`) and ``runs``, an array of
     ``first, last`` line numbers (from 0), one for each repeated window."""
-    line = F.expr("""
-        filter(transform(split(text, '\n', -1), (x, i) -> struct(i as i, xxhash64(trim(x)) as h, trim(x) = '' as blank)),
-               x -> not x.blank)""")
-    rows = docs.select("_id", "_key", line.alias("lines")).where(F.size("lines") >= min_lines)
-    # Two differently seeded hashes: equal pairs mean equal lines at any corpus size.
-    window = F.expr(f"""
-        transform(sequence(0, size(lines) - {min_lines}), k -> struct(
-            lines[k].i as first, lines[k + {min_lines} - 1].i as last,
-            array_min(transform(slice(lines, k + 1, {min_lines}), x -> x.h)) as fingerprint,
-            xxhash64(transform(slice(lines, k + 1, {min_lines}), x -> x.h)) as w1,
-            xxhash64(1, transform(slice(lines, k + 1, {min_lines}), x -> x.h)) as w2))""")
+    line = F.expr(r"""
+        filter(transform(split(text, '\n', -1), (x, i) -> struct(
+            i as i, xxhash64(trim(x)) as h, trim(x) = '' as blank, regexp_count(x, '[^\\s]+') as words)), x -> not x.blank)""")
+    rows = docs.select("_id", "_key", line.alias("lines"))
+    window = F.expr(f"concat({', '.join(_windows(n, min_lines, min_words) for n in range(1, min_lines + 1))})")
     windows = rows.select("_id", "_key", F.explode(window).alias("w")).select("_id", "_key", "w.*")
     shared = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    place = F.struct("_id", "_key", "first")
+    # With "last" in it, both uses of the matches need the same columns and share one shuffle.
+    place = F.struct("_id", "_key", "first", "last")
     matched = windows.join(shared, "fingerprint").select("_id", "_key", "first", "last", "w1", "w2")
     original = matched.groupBy("w1", "w2").agg(F.min(place).alias("original"), F.max(place).alias("latest"))
     later = matched.join(original.where("original < latest").drop("latest"), ["w1", "w2"]).where(place > F.col("original"))
     return later.groupBy("_id", "_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs`` with every later repetition of ``min_lines`` or more consecutive lines deleted.
+def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with every later repetition of consecutive lines deleted that are ``min_lines`` or more, or
+    have ``min_words`` or more words (split at white space).
 
     Adds ``removed_lines`` (replacing a column of that name); the other columns are unchanged but for
     ``text``. Lines end at ``\\n`` and are compared without blanks at their ends. Blank lines do not
@@ -54,7 +69,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """
     least = F.lit(-(1 << 63)).cast("bigint")
     keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("bigint"), least), "_key": F.xxhash64("text")})
-    runs = repeated_runs(keyed.select("_id", "_key", "text"), min_lines)
+    runs = repeated_runs(keyed.select("_id", "_key", "text"), min_lines, min_words)
     gone = F.expr("array_distinct(flatten(transform(runs, r -> sequence(r.first, r.last))))")
     found = keyed.join(runs.select("_id", "_key", gone.alias("_gone")), ["_id", "_key"], "left")
     lines = F.split("text", "\n", -1)
@@ -69,7 +84,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents without repeated runs of lines; those left with no text go."""
-    clean = dedup_lines(docs, MIN_LINES)
+    clean = dedup_lines(docs)
     emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
     columns = [F.length("text").cast(dict(docs.dtypes)[c]).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns]
     return clean.where(~F.coalesce(emptied, F.lit(False))).select(columns)
