@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tidewatch.llm.elias_fano import EliasFano, encode
-from tidewatch.llm.language_model import END, _look_up, score_texts, train
+from tidewatch.llm.language_model import DISCOUNT, END, _probabilities, score_texts, train
 from tidewatch.llm.textops import row_words, text_buffer
 
 
@@ -56,16 +56,44 @@ def test_scores(documents):
 
 
 def test_probabilities_add_up(documents):
-    """After any context, all known tokens and one unknown word share a probability of about 1."""
+    """After any context, all known tokens and one unknown word share a probability of 1."""
     texts = made_up(300, 3)
     model = train(documents(texts))
-    words = sorted({w for t in texts for w in t.split()})
-    hashes = row_words(*text_buffer(pa.array([" ".join([*words, "unknown"])])))[0]
-    for context in hashes[:20]:
-        tokens = np.stack([np.full(len(hashes) + 1, context), np.append(hashes, END)], 1).ravel()
-        counts, backoff, share = _look_up(model, tokens)
-        base = (counts[1::2] + 0.5) / (model.train_tokens + 0.5 * (model.distinct + 1))
-        assert abs((share[1::2] + backoff[::2] * base).sum() - 1) < 0.05  # one-byte probabilities
+    words = sorted({w for t in texts for w in t.lower().split()})
+    for context in [*words[:10], *(" ".join(t.split()[3:6]) for t in texts[:20])]:
+        asked = [f"{context} {w}".strip() for w in [*words, "unknown"]]
+        hashes, first = row_words(*text_buffer(pa.array([*asked, context])))
+        tokens, first = np.insert(hashes, first[1:], END), first + np.arange(len(first))
+        chance = _probabilities(model, tokens, first)[2]
+        assert math.isclose(chance[first[1:-1] - 2].sum() + chance[-1], 1, rel_tol=1e-9)
+
+
+def test_rare_runs_of_four_words_count(documents):
+    """Scores equal a plain count of all runs of one to four words, those seen once included."""
+    texts = [*made_up(60, 5), "a b c d", "x b c e", None]
+    grams, after = collections.Counter(), collections.defaultdict(collections.Counter)
+    split = lambda text: [None] * 3 + (text or "").lower().split() + [None]
+    for text in texts:
+        tokens = split(text)
+        for i in range(3, len(tokens)):
+            grams[tokens[i]] += 1
+            for n in (1, 2, 3):
+                after[tuple(tokens[i - n : i])][tokens[i]] += 1
+
+    def expected(text):
+        tokens, total = split(text), 0.0
+        for i in range(3, len(tokens)):
+            p = (grams[tokens[i]] + 0.5) / (sum(grams.values()) + 0.5 * (len(grams) + 1))
+            for n in (1, 2, 3):
+                if seen := after.get(tuple(tokens[i - n : i])):
+                    p = (max(seen[tokens[i]] - DISCOUNT, 0) + DISCOUNT * len(seen) * p) / sum(seen.values())
+            total += math.log10(p)
+        return total
+
+    new = [*texts, *made_up(20, 6), "a b c e", "never a b c d"]
+    rows = {r.doc_id: r.score for r in score_texts(documents(new), train(documents(texts))).collect()}
+    assert all(math.isclose(rows[i], expected(t), rel_tol=1e-9) for i, t in enumerate(new))
+    assert rows[new.index("a b c d")] > rows[new.index("a b c e")]
 
 
 def test_empty_training_table(documents):

@@ -1,20 +1,19 @@
-"""Score texts with a bigram language model kept as an Elias-Fano trie.
+"""Score texts with a language model of up to four words in a row, kept as an Elias-Fano trie.
 
-The first level of the trie has every training word with its count and its back-off weight; the
-second has, for each context, the words seen after it. Contexts and the pointers to their
-successors are sorted and Elias-Fano coded, probabilities are quantised to one byte. A query
-finds its context, follows two neighbouring pointers, and searches among that context's own
-successors only.
+Each level of the trie has, for every context of one, two or three words, the words seen after it and how
+often, however rare. Contexts and the pointers to their successors are sorted and Elias-Fano coded.
+A query finds its context, follows two neighbouring pointers, and searches among that context's own
+successors only. The first level has the words themselves.
 
-Both levels are built by Spark as range-partitioned shards of flat files in the shared work folder,
-and mapped into memory by the tasks that score, so neither building nor scoring holds the model whole.
+All levels are built by Spark in one shuffle, as range-partitioned shards of flat files in the shared work
+folder, and mapped into memory by the tasks that score, so neither building nor scoring holds the model whole.
 """
 
 from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,18 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewatch.llm.elias_fano import EliasFano, bisect, encode
-from tidewatch.llm.textops import mix, row_slices, row_words, text_buffer
+from tidewatch.llm.textops import join_words, mix, row_slices, row_words, text_buffer
 from tidewatch.llm.token_files import open_folder
 from tidewatch.session import new_job_dir
 
-#: The token that ends every text; it is also the context of a first word.
+#: The token that ends every text; it also stands for all that is missing before a text's first words.
 END = mix(np.array([0x656E64], np.uint64))[0]
 #: Taken off every count, to be shared out among words not seen in the context.
 DISCOUNT = 0.5
-#: Pairs seen less often are left to the back-off.
-MIN_COUNT = 2
-#: One byte holds log10 probabilities from 0 down to -10.2 in steps of 0.04.
-STEP = 0.04
+#: Most words in a row that are counted.
+ORDER = 4
 
 _SIGN = np.uint64(1 << 63)
 
@@ -58,103 +55,86 @@ def _sequences(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(words, first[1:], END), first + np.arange(len(first))
 
 
-def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """Context and word of every token, 32 bits of each hash."""
-    before = np.concatenate(([END], tokens[:-1]))
-    return (before & np.uint64(0xFFFFFFFF00000000)) | (tokens >> np.uint64(32))
+def _grams(tokens: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level, every token's context and 32 bits of its own hash; at the first level, the token and 0."""
+    yield tokens, np.zeros(len(tokens), np.int32)
+    place = np.arange(len(tokens)) - np.repeat(first[:-1], np.diff(first))
+    word, before = (tokens >> np.uint64(32)).astype(np.uint32).view(np.int32), []
+    for back in range(1, ORDER):
+        before.insert(0, np.where(place >= back, np.roll(tokens, back), END))
+        yield join_words(before), word
 
 
-def _count(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tokens, _ in _sequences(batch.column(0)):
-                keys, n = np.unique(tokens if level == 1 else _pairs(tokens), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(_signed(keys)), pa.array(n)], ["key", "n"])
-
-    return count
-
-
-def _write_shards(rows: DataFrame, folder: str, arrays: Callable[[pa.Table], dict[str, np.ndarray]]) -> DataFrame:
-    """Write range-partitioned rows as one shard of flat arrays per task; returns ``first key, name``."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if len(b)]
-        if not held:
-            return
-        table, name = pa.Table.from_batches(held).combine_chunks(), uuid.uuid4().hex
-        store, path = open_folder(folder)
-        store.create_dir(path, recursive=True)
-        for key, values in arrays(table).items():
-            buffer = io.BytesIO()
-            np.save(buffer, values)
-            with store.open_output_stream(f"{path}/{name}.{key}.npy") as file:
-                file.write(buffer.getbuffer())
-        yield pa.RecordBatch.from_arrays([table["key"].slice(0, 1).combine_chunks(), pa.array([name])], ["key", "name"])
-
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key")
-    ordered.mapInArrow(write, "key bigint, name string").write.parquet(f"{folder}/manifest")
-    return rows.sparkSession.read.parquet(f"{folder}/manifest")
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for tokens, first in _sequences(batch.column(0)):
+            for level, (context, word) in enumerate(_grams(tokens, first)):
+                _, at, n = np.unique(join_words([context, word.view(np.uint32).astype(np.uint64)]), return_index=True, return_counts=True)
+                columns = [np.full(len(at), level, np.int8), _signed(context[at]), word[at], n]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["level", "context", "word", "n"])
 
 
-def _quantise(probability: np.ndarray) -> np.ndarray:
-    return np.clip(np.round(-np.log10(np.maximum(probability, 1e-11)) / STEP), 0, 255).astype(np.uint8)
+def _narrow(x: np.ndarray) -> np.ndarray:
+    return x.astype(np.min_scalar_type(int(x.max())))
 
 
-_LEVELS = 10.0 ** (-STEP * np.arange(256))
-
-
-def _word_arrays(table: pa.Table) -> dict[str, np.ndarray]:
-    keys = encode(_unsigned(table["key"].to_numpy()))
-    return {f"keys-{k}": v for k, v in keys.items()} | {"counts": table["n"].to_numpy(), "backoff": _quantise(table["backoff"].to_numpy())}
-
-
-def _pair_arrays(table: pa.Table) -> dict[str, np.ndarray]:
-    keys = _unsigned(table["key"].to_numpy())
-    contexts, first = np.unique(keys >> np.uint64(32), return_index=True)
-    parts = {f"contexts-{k}": v for k, v in encode(contexts).items()}
-    parts |= {f"pointers-{k}": v for k, v in encode(np.append(first, len(keys)).astype(np.uint64)).items()}
-    return parts | {"successors": (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), "probability": _quantise(table["p"].to_numpy())}
+def _level_arrays(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> dict[str, np.ndarray]:
+    """The trie arrays of sorted rows; equal ones are added up."""
+    new = np.flatnonzero(np.concatenate(([True], (context[1:] != context[:-1]) | (word[1:] != word[:-1]))))
+    context, word, n = context[new], word[new], np.add.reduceat(n, new)
+    contexts, first = np.unique(context, return_index=True)
+    parts = {f"contexts-{k}": v for k, v in encode(_unsigned(contexts)).items()}
+    parts |= {f"pointers-{k}": v for k, v in encode(np.append(first, len(word)).astype(np.uint64)).items()}
+    return parts | {"successors": word, "counts": _narrow(n), "seen": _narrow(np.add.reduceat(n, first))}
 
 
 @dataclass
 class LanguageModel:
-    """Where a trained model lies, and the totals of its training text."""
+    """Where a trained model lies, the first context and name of each level's shards, and the totals of its training text."""
 
     folder: str
-    words: list[tuple[int, str]]
-    pairs: list[tuple[int, str]]
+    levels: list[list[tuple[int, str]]]
     train_tokens: int
     distinct: int
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Count and smooth the words and word pairs of all ``text`` in ``docs``, and write the trie.
+    """Count all runs of one to four words of all ``text`` in ``docs``, and write the trie.
 
     Words are split at white space and lower-cased (A to Z). Null and empty texts are an end token alone.
-    Words are told apart by 64-bit hashes, contexts by 32 bits of them.
+    Words and contexts are told apart by 64-bit hashes, the words after one context by 32 bits of them.
     """
-    spark, folder = docs.sparkSession, new_job_dir(docs.sparkSession, "language_model")
-    text = docs.select("text")
-    counted = text.mapInArrow(_count(1), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    counted.write.parquet(f"{folder}/word_counts")
-    words = spark.read.parquet(f"{folder}/word_counts")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # A word is followed by exactly one token, so its count is also its count as a context.
-    context = F.shiftright("key", 32)
-    seen = words.groupBy(context.alias("context")).agg(F.sum("n").alias("seen"))
-    pairs = text.mapInArrow(_count(2), "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
-    share = ((F.col("n") - DISCOUNT) / F.col("seen")).alias("p")
-    pairs.withColumn("context", context).join(seen, "context").select("key", "context", share).write.parquet(f"{folder}/pair_shares")
-    shares = spark.read.parquet(f"{folder}/pair_shares")
-    # Quantised shares are what scoring will add up, so the back-off gets exactly what they leave.
-    rounded = F.pow(F.lit(10.0), -STEP * F.least(F.round(-F.log10("p") / STEP), F.lit(255)))
-    left = shares.groupBy("context").agg(F.greatest(1 - F.sum(rounded), F.lit(1e-9)).alias("backoff"))
-    nodes = words.withColumn("context", context).join(left, "context", "left").select("key", "n", F.coalesce("backoff", F.lit(1.0)).alias("backoff"))
-    manifests = [
-        sorted(map(tuple, _write_shards(rows, f"{folder}/{name}", arrays).collect()))  # one row per shard
-        for rows, name, arrays in ((nodes, "words", _word_arrays), (shares.select("key", "p"), "pairs", _pair_arrays))
-    ]
-    return LanguageModel(folder, *manifests, total, distinct)
+    folder = new_job_dir(docs.sparkSession, "language_model")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if len(b)]
+        if not held:
+            return
+        level, context, word, n = (c.to_numpy() for c in pa.Table.from_batches(held).columns)
+        store, path = open_folder(f"{folder}/trie")
+        store.create_dir(path, recursive=True)
+        for k in range(int(level[0]), int(level[-1]) + 1):
+            a, b = np.searchsorted(level, [k, k + 1])
+            if a == b:
+                continue
+            name, arrays = uuid.uuid4().hex, _level_arrays(context[a:b], word[a:b], n[a:b])
+            for key, values in arrays.items():
+                buffer = io.BytesIO()
+                np.save(buffer, values)
+                with store.open_output_stream(f"{path}/{name}.{key}.npy") as file:
+                    file.write(buffer.getbuffer())
+            row = [k, int(context[a]), int(word[a]), name, int(n[a:b].sum()), len(arrays["counts"])]
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], names)
+
+    kinds = [pa.int8(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64()]
+    names = ["level", "context", "word", "name", "n", "distinct"]
+    key = ["level", "context", "word"]
+    counted = docs.select("text").mapInArrow(_count, "level tinyint, context bigint, word int, n bigint")
+    ordered = counted.repartitionByRange(*key).sortWithinPartitions(*key)
+    ordered.mapInArrow(write, "level tinyint, context bigint, word int, name string, n bigint, distinct bigint").write.parquet(f"{folder}/manifest")
+    shards = sorted(map(tuple, docs.sparkSession.read.parquet(f"{folder}/manifest").collect()))  # a row or two per task
+    levels = [[(context, name) for level, context, _, name, _, _ in shards if level == k] for k in range(ORDER)]
+    return LanguageModel(f"{folder}/trie", levels, sum(s[4] for s in shards if s[0] == 0), sum(s[5] for s in shards if s[0] == 0))
 
 
 _shards: dict[str, dict] = {}
@@ -163,15 +143,13 @@ _shards: dict[str, dict] = {}
 def _shard(folder: str, name: str) -> dict:
     """A shard's arrays, mapped once per worker; tries of earlier models are let go."""
     if folder not in _shards:
-        for old in [f for f in _shards if f.rpartition("/")[0] != folder.rpartition("/")[0]]:
-            del _shards[old]
+        _shards.clear()
         _shards[folder] = {}
     if name not in _shards[folder]:
         store, path = open_folder(folder)
         parts = {}
-        keys = ["keys", "counts", "backoff"] if folder.endswith("/words") else ["contexts", "pointers", "successors", "probability"]
-        for key in keys:
-            files = [f"{key}-{x}" for x in ("head", "lows", "bits", "ones")] if key in ("keys", "contexts", "pointers") else [key]
+        for key in ("contexts", "pointers", "successors", "counts", "seen"):
+            files = [f"{key}-{x}" for x in ("head", "lows", "bits", "ones")] if key in ("contexts", "pointers") else [key]
             loaded = []
             for file in files:
                 where = f"{path}/{name}.{file}.npy"
@@ -185,34 +163,40 @@ def _shard(folder: str, name: str) -> dict:
     return _shards[folder][name]
 
 
-def _by_shard(shards: list[tuple[int, str]], keys: np.ndarray) -> Iterator[tuple[str, slice]]:
-    """The shards that sorted keys fall in, with the part of the keys for each."""
-    borders = np.searchsorted(_signed(keys), [first for first, _ in shards[1:]])
-    for (_, name), a, b in zip(shards, [0, *borders], [*borders, len(keys)]):
-        if b > a:
-            yield name, slice(a, b)
-
-
-def _look_up(model: LanguageModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token: its count, the back-off weight it has as a context, and its share after its predecessor."""
-    words, which = np.unique(tokens, return_inverse=True)
-    counts, backoff = np.zeros(len(words), np.int64), np.ones(len(words))
-    for name, part in _by_shard(model.words, words):
-        shard = _shard(f"{model.folder}/words", name)
-        at = shard["keys"].find(words[part])
+def _look_up(model: LanguageModel, level: int, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token: how often it followed its context, how often anything did, and how many different words did."""
+    order = np.argsort(context)
+    context, word = context[order], word[order]
+    found = np.zeros((3, len(order)), np.int64)
+    shards = model.levels[level]
+    keys = _signed(context)
+    # The successors of one context may lie in several neighbouring shards.
+    begins = np.searchsorted(keys, [first for first, _ in shards])
+    ends = [*np.searchsorted(keys, [first for first, _ in shards[1:]], "right"), len(keys)]
+    for (_, name), a, b in zip(shards, begins, ends):
+        if b <= a:
+            continue
+        shard = _shard(model.folder, name)
+        at = shard["contexts"].find(context[a:b])
         known = np.flatnonzero(at >= 0)
-        counts[part.start + known] = shard["counts"][at[known]]
-        backoff[part.start + known] = _LEVELS[shard["backoff"][at[known]]]
-    pairs, place = np.unique(_pairs(tokens), return_inverse=True)
-    share = np.zeros(len(pairs))
-    for name, part in _by_shard(model.pairs, pairs):
-        shard, own = _shard(f"{model.folder}/pairs", name), pairs[part]
-        context = shard["contexts"].find(own >> np.uint64(32))
-        known = np.flatnonzero(context >= 0)
-        low, high = (shard["pointers"].get(context[known] + k).astype(np.int64) for k in (0, 1))
-        at = bisect(lambda i, s=shard["successors"]: s[i], low, high, (own[known] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
-        share[part.start + known[at >= 0]] = _LEVELS[shard["probability"][at[at >= 0]]]
-    return counts[which], backoff[which], share[place]
+        low, high = (shard["pointers"].get(at[known] + k).astype(np.int64) for k in (0, 1))
+        place = bisect(lambda i, s=shard["successors"]: s[i], low, high, word[a:b][known])
+        rows = order[a:b][known]
+        found[0, rows[place >= 0]] += shard["counts"][place[place >= 0]].astype(np.int64)
+        found[1, rows] += shard["seen"][at[known]].astype(np.int64)
+        found[2, rows] += high - low
+    return found[0], found[1], found[2]
+
+
+def _probabilities(model: LanguageModel, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token: its count, its probability by counts alone, and by the model."""
+    grams = _grams(tokens, first)
+    counts = _look_up(model, 0, *next(grams))[0]
+    base = chance = (counts + 0.5) / (model.train_tokens + 0.5 * (model.distinct + 1))
+    for level, (context, word) in enumerate(grams, 1):
+        n, seen, different = _look_up(model, level, context, word)
+        chance = np.where(seen > 0, (np.maximum(n - DISCOUNT, 0) + DISCOUNT * different * chance) / np.maximum(seen, 1), chance)
+    return counts, base, chance
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -227,18 +211,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text_at = [f.name for f in kept].index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mass = model.train_tokens + 0.5 * (model.distinct + 1)
         for batch in batches:
             row = 0
             for tokens, first in _sequences(batch.column(text_at)):
-                counts, backoff, share = _look_up(model, tokens)
-                base = (counts + 0.5) / mass
-                weight = np.concatenate(([0.0], backoff[:-1]))
-                starts = first[:-1]
-                weight[starts] = backoff[first[1:] - 1]  # a first word follows an end token
-                sums = [np.add.reduceat(x, starts) for x in ((counts > 0).astype(np.int64), np.log10(base), np.log10(share + weight * base))]
-                rows = batch.slice(row, len(starts))
-                row += len(starts)
+                counts, base, chance = _probabilities(model, tokens, first)
+                sums = [np.add.reduceat(x, first[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(base), np.log10(chance))]
+                rows = batch.slice(row, len(first) - 1)
+                row += len(first) - 1
                 yield pa.RecordBatch.from_arrays(rows.columns + [pa.array(np.diff(first)), *map(pa.array, sums)], [f.name for f in kept] + names)
 
     return docs.mapInArrow(score, StructType(kept + list(StructType.fromDDL("n_tokens bigint, n_known bigint, base_score double, score double"))))
