@@ -8,6 +8,7 @@ so reworded, cut or reflowed licences are found too.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ from tidewatch.llm.textops import ALPHANUMERIC, row_slices, row_words, text_buff
 #: Least share of a template's words.
 COVERAGE = 0.85
 
+#: Numbers of list items, which some copies of a licence have and others lack.
+_ITEMS = frozenset(row_words(*text_buffer(pa.array(["1 2 3 4 a b c d"])), ALPHANUMERIC)[0].tolist())
+
 MATCHES = "licenses array<struct<license:string,first_word:bigint,last_word:bigint,coverage:double>>"
 
 
@@ -67,7 +71,8 @@ class Template:
     """A licence template and the words by which candidates are found.
 
     A match can lack a few words at most, so it holds at least one of any larger set of the template's
-    words; the longest words serve, being rare elsewhere.
+    words; the longest words serve, being rare elsewhere. Words in braces must all be there, side by side, so
+    one of them is enough to find candidates; only where they have no number of their own may the number of a list item stand between them.
     """
 
     def __init__(self, name: str, text: str, coverage: float):
@@ -75,9 +80,25 @@ class Template:
         data, offsets = text_buffer(pa.array([text]))
         self.words = row_words(data, offsets, ALPHANUMERIC)[0].tolist()
         lengths = [len(w) for w in "".join(c if ALPHANUMERIC[ord(c)] else " " for c in text).split()]
+        self.fixed, at = [], 0
+        for k, part in enumerate(re.split("[{}]", text)):
+            n = len(re.findall("[0-9A-Za-z]+", part))
+            if k % 2:
+                self.fixed.append((at, at + n, frozenset() if re.search("[0-9]", part) else _ITEMS))
+            at += n
         spare = int((1 - coverage) * len(self.words) + 1e-9) + 1
-        order = sorted(range(len(self.words)), key=lambda i: -lengths[i])
-        self.keys = np.unique(np.array([self.words[i] for i in order[:spare]], np.uint64))
+        told = [i for first, last, _ in self.fixed for i in range(first, last)]
+        self.needed = {self.words[i] for i in told}
+        order = sorted(told or range(len(self.words)), key=lambda i: -lengths[i])
+        self.keys = np.unique(np.array([self.words[i] for i in order[: 1 if told else spare]], np.uint64))
+
+    def _told_apart(self, text: list[int], pairs: list[tuple[int, int]]) -> bool:
+        place = {j: i for i, j in pairs}
+        for first, last, between in self.fixed:
+            at = [place.get(j, -1) for j in range(first, last)]
+            if -1 in at or any(not between.issuperset(text[i + 1 : k]) for i, k in zip(at, at[1:])):
+                return False
+        return True
 
     def find(self, words: np.ndarray) -> Iterator[dict]:
         size, end = len(self.words), 0
@@ -85,9 +106,10 @@ class Template:
             if at < end:
                 continue
             begin = max(end, at - size - size // 4)
-            pairs = align(words[begin : at + size + size // 4 + 1].tolist(), self.words)
+            text = words[begin : at + size + size // 4 + 1].tolist()
+            pairs = align(text, self.words)
             share = len(pairs) / size
-            if share >= self.coverage:
+            if share >= self.coverage and self._told_apart(text, pairs):
                 end = begin + pairs[-1][0] + 1
                 yield {"license": self.name, "first_word": begin + pairs[0][0], "last_word": end - 1, "coverage": share}
 
@@ -116,6 +138,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     text_at = [f.name for f in kept].index("text")
     own = [Template(name, text, coverage) for name, text in templates]
     keys = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t.keys for t in own)]))
+    known = np.union1d(keys, np.array([w for t in own for w in t.needed], np.uint64))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("license", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("coverage", pa.float64())]))
@@ -127,7 +150,8 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                 found: list[list[dict]] = [[] for _ in range(b - a)]
                 for row in rows.tolist():
                     text = words[first[row] : first[row + 1]]
-                    found[row] = _best([m for t in own for m in t.find(text)])
+                    held = set(text[np.isin(text, known)].tolist())
+                    found[row] = _best([m for t in own if t.needed <= held and not held.isdisjoint(t.keys.tolist()) for m in t.find(text)])
                 yield pa.RecordBatch.from_arrays(batch.slice(a, b - a).columns + [pa.array(found, kind)], [f.name for f in kept] + ["licenses"])
 
     return docs.mapInArrow(scan, StructType(kept + list(StructType.fromDDL(MATCHES))))
