@@ -4,15 +4,24 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 
-def land(table_file: str, folder: str, parts: int, order: list[str], start: int = 0, first: int = 0, count: int | None = None) -> int:
+def land(
+    table_file: str,
+    folder: str,
+    parts: int,
+    order: list[str],
+    start: int = 0,
+    first: int = 0,
+    count: int | None = None,
+    landing: list[int] | None = None,
+) -> int:
     """Write rows of ``table_file``, sorted by ``order``, as ``parts`` files into ``folder``.
 
     Files get increasing modification times so a file stream source takes them in order.
-    ``first`` and ``count`` select which of the parts to write now (to add the rest later).
+    ``landing`` names the part that lands at each place, for files that come out of order.
+    ``first`` and ``count`` select which places to fill now (to add the rest later).
     Returns the number of rows written.
     """
     os.makedirs(folder, exist_ok=True)
@@ -21,17 +30,10 @@ def land(table_file: str, folder: str, parts: int, order: list[str], start: int
     bounds = [round(i * n / parts) for i in range(parts + 1)]
     written = 0
     for i in range(first, parts if count is None else min(parts, first + count)):
-        chunk = table.slice(bounds[i], bounds[i + 1] - bounds[i])
+        part = landing[i] if landing else i
+        chunk = table.slice(bounds[part], bounds[part + 1] - bounds[part])
         path = f"{folder}/part-{start + i:05d}.parquet"
         pq.write_table(chunk, path)
         os.utime(path, (1_000_000 + start + i, 1_000_000 + start + i))
         written += chunk.num_rows
     return written
-
-
-def land_rows(rows: pa.Table, folder: str, index: int) -> None:
-    """Write one extra file (for instance a marker row far in the future)."""
-    os.makedirs(folder, exist_ok=True)
-    path = f"{folder}/part-{index:05d}.parquet"
-    pq.write_table(rows, path)
-    os.utime(path, (1_000_000 + index, 1_000_000 + index))

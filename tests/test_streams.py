@@ -8,18 +8,25 @@ from __future__ import annotations
 
 import tempfile
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.landing import land, land_rows
+from tests.landing import land
 from tidewatch.operators import eventtime, monitors
 from tidewatch.sources import messages, read_bus, read_table, stream_bus, stream_table
 from tidewatch.streaming import jobs
 from tidewatch.plans import messaging
 
 
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    """Small batches spend their time on starting workers and committing state, once for each partition."""
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
 def _run(query):
     query.awaitTermination()
     assert query.exception() is None
@@ -29,23 +36,28 @@ def _dir():
     return tempfile.mkdtemp(prefix="tidewatch-stream-test-")
 
 
-def _two_runs(spark, table_file, name, order, start_job, parts=5, per_trigger=1):
+def _two_runs(spark, table_file, name, order, start_job, parts=5, per_trigger=1, landing=None):
     """Run a job over the first two files, stop, land the rest and resume."""
     d = _dir()
-    land(table_file, f"{d}/land", parts, order, first=0, count=2)
+    land(table_file, f"{d}/land", parts, order, first=0, count=2, landing=landing)
     _run(start_job(stream_table(spark, f"{d}/land", name, max_files_per_trigger=per_trigger), d))
-    land(table_file, f"{d}/land", parts, order, first=2)
+    land(table_file, f"{d}/land", parts, order, first=2, landing=landing)
     _run(start_job(stream_table(spark, f"{d}/land", name, max_files_per_trigger=per_trigger), d))
     return d
 
 
-@pytest.mark.parametrize("skip_first", [False, True])
-def test_fluctuation_stream_restarts(spark, sf0001, skip_first):
+IN_ORDER, SWAPPED, REVERSED = [0, 1, 2, 3, 4], [1, 0, 3, 2, 4], [4, 3, 2, 1, 0]
+
+
+@pytest.mark.parametrize(("skip_first", "landing"), [(False, IN_ORDER), (True, IN_ORDER), (False, SWAPPED), (True, REVERSED)])
+def test_fluctuation_stream_restarts(spark, sf0001, skip_first, landing):
     table = f"{sf0001}/sensor_readings.parquet"
     d = _two_runs(spark, table, "sensor_readings", ["seq"],
-                  lambda s, d: jobs.fluctuation_alerts(s, f"{d}/out", f"{d}/ck", skip_first=skip_first))
+                  lambda s, d: jobs.fluctuation_alerts(s, f"{d}/out", f"{d}/ck", skip_first=skip_first), landing=landing)
     want = monitors.fluctuation_alerts(read_table(spark, sf0001, "sensor_readings"), skip_first=skip_first)
-    assert_same_rows(spark.read.parquet(f"{d}/out").collect(), want.collect(), "fluctuation stream")
+    assert_same_rows(jobs.read_fluctuation_alerts(spark, f"{d}/out").collect(), want.collect(), "fluctuation stream")
+    if landing == IN_ORDER:
+        assert spark.read.parquet(f"{d}/out").where("changes IS NULL").count() == 0
 
 
 def test_resumable_ingest_has_no_gaps_or_repeats(spark, sf0001):
@@ -86,64 +98,53 @@ def test_lateness_stream_equals_table_audit(spark, sf0001):
     assert_same_rows(got.select(*want.columns).collect(), want.collect(), "lateness")
 
 
-def _marker(schema: pa.Schema, **values) -> pa.Table:
-    return pa.table({f.name: pa.array([values.get(f.name)], f.type) for f in schema})
-
-
-def test_idle_counts_stream_with_end_marker(spark, sf0001):
-    import pyarrow.parquet as pq
-
-    table = f"{sf0001}/nested_events.parquet"
-    d = _dir()
-    land(table, f"{d}/land", 4, ["seq"])
-    land_rows(_marker(pq.read_schema(table), seq=10**12, id=-1, timestamp=4 * 10**12), f"{d}/land", 99)
-    _run(jobs.idle_counts(stream_table(spark, f"{d}/land", "nested_events", max_files_per_trigger=2), f"{d}/out", f"{d}/ck"))
-    got = spark.read.parquet(f"{d}/out").where("id <> -1")
-    want = monitors.idle_counts(read_table(spark, sf0001, "nested_events"))
-    assert_same_rows(got.collect(), want.collect(), "idle counts")
-
-
-def test_idle_counts_stream_restarts_with_small_batches(spark, sf0001):
-    import pyarrow.parquet as pq
-
-    table = f"{sf0001}/nested_events.parquet"
+def _event_time_run(spark, table_file, name, job, landing, batches_before_restart=2, **options):
+    """Run ``job`` over files landed in the order ``landing``, with a restart, up to the end of the stream."""
     d = _dir()
-    land(table, f"{d}/land", 6, ["seq"], first=0, count=3)
-    _run(jobs.idle_counts(stream_table(spark, f"{d}/land", "nested_events", max_files_per_trigger=1), f"{d}/out", f"{d}/ck"))
-    land(table, f"{d}/land", 6, ["seq"], first=3)
-    land_rows(_marker(pq.read_schema(table), seq=10**12, id=-1, timestamp=4 * 10**12), f"{d}/land", 99)
-    _run(jobs.idle_counts(stream_table(spark, f"{d}/land", "nested_events", max_files_per_trigger=1), f"{d}/out", f"{d}/ck"))
-    got = spark.read.parquet(f"{d}/out").where("id <> -1")
-    want = monitors.idle_counts(read_table(spark, sf0001, "nested_events"))
-    assert_same_rows(got.collect(), want.collect(), "idle counts with restarts")
+    spark.createDataFrame([], "event_time timestamp").write.parquet(f"{d}/endings")
 
+    def run():
+        stream = stream_table(spark, f"{d}/land", name, max_files_per_trigger=1)
+        _run(job(stream, f"{d}/out", f"{d}/ck", endings=f"{d}/endings", **options))
 
-def test_rising_stream_with_end_marker(spark, sf0001):
-    import pyarrow.parquet as pq
-
-    table = f"{sf0001}/sensor_readings.parquet"
-    d = _dir()
-    land(table, f"{d}/land", 4, ["seq"])
-    land_rows(_marker(pq.read_schema(table), seq=10**12, id="marker", reading=1.0, timestamp=4 * 10**12), f"{d}/land", 99)
-    stream = stream_table(spark, f"{d}/land", "sensor_readings", max_files_per_trigger=2)
-    _run(jobs.rising_alerts(stream, f"{d}/out", f"{d}/ck", delay_ms=3 * 3_600_000))
-    got = spark.read.parquet(f"{d}/out").where("id <> 'marker'")
-    want = monitors.rising_alerts(read_table(spark, sf0001, "sensor_readings"))
-    assert_same_rows(got.collect(), want.collect(), "rising alerts")
-
-
-def test_tumbling_stream_with_end_marker(spark, sf0001):
-    import pyarrow.parquet as pq
-
-    table = f"{sf0001}/sensor_readings.parquet"
-    d = _dir()
-    land(table, f"{d}/land", 4, ["seq"])
-    land_rows(_marker(pq.read_schema(table), seq=10**12, id="marker", reading=1.0, timestamp=4 * 10**12), f"{d}/land", 99)
-    stream = stream_table(spark, f"{d}/land", "sensor_readings", max_files_per_trigger=2)
-    _run(jobs.tumbling_windows(stream, f"{d}/out", f"{d}/ck", delay="3 hours"))
-    got = spark.read.parquet(f"{d}/out").where("id <> 'marker'")
-    want = eventtime.tumbling_window_stats(read_table(spark, sf0001, "sensor_readings"))
-    assert_same_rows(got.collect(), want.collect(), "windows")
+    land(table_file, f"{d}/land", 5, ["seq"], first=0, count=batches_before_restart, landing=landing)
+    run()
+    land(table_file, f"{d}/land", 5, ["seq"], first=batches_before_restart, landing=landing)
+    run()
+    jobs.end_stream(spark, f"{d}/endings")
+    run()
+    return spark.read.parquet(f"{d}/out").where("outcome = 'accepted'"), jobs.read_late_rows(spark, f"{d}/out")
+
+
+EVENT_TIME_JOBS = {
+    "idle counts": ("nested_events", jobs.idle_counts, monitors.idle_counts, ["id", "num", "fired_at"]),
+    "rising alerts": ("sensor_readings", jobs.rising_alerts, monitors.rising_alerts, ["id", "alert_ts"]),
+    "windows": (
+        "sensor_readings", jobs.tumbling_windows, eventtime.tumbling_window_stats,
+        ["id", "window_start", "window_end", "n", "min_reading", "max_reading"],
+    ),
+}
+
+
+@pytest.mark.parametrize("kind", EVENT_TIME_JOBS)
+def test_event_time_stream_equals_table_form_when_nothing_is_late(spark, sf0001, kind):
+    table, job, table_form, columns = EVENT_TIME_JOBS[kind]
+    got, late = _event_time_run(spark, f"{sf0001}/{table}.parquet", table, job, REVERSED, delay_ms=30 * 86_400_000)
+    assert late.count() == 0
+    want = table_form(read_table(spark, sf0001, table))
+    assert_same_rows(got.select(columns).collect(), want.select(columns).collect(), kind)
+
+
+@pytest.mark.parametrize(("kind", "landing"), zip(EVENT_TIME_JOBS, [REVERSED, SWAPPED, REVERSED]))
+def test_event_time_stream_accounts_for_every_row(spark, sf0001, kind, landing):
+    """Results equal the table form over the rows that weren't late, and late rows stand in the side table."""
+    table, job, table_form, columns = EVENT_TIME_JOBS[kind]
+    got, late = _event_time_run(spark, f"{sf0001}/{table}.parquet", table, job, landing, delay_ms=60_000)
+    rows = read_table(spark, sf0001, table)
+    assert late.count() == late.select("seq").distinct().count() > 0
+    assert late.join(rows, "seq", "left_anti").count() == 0
+    want = table_form(rows.join(late, "seq", "left_anti"))
+    assert_same_rows(got.select(columns).collect(), want.select(columns).collect(), kind)
 
 
 def test_routed_ticks_stream_restarts(spark, sf0001):

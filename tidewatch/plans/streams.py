@@ -8,9 +8,13 @@ restart resume where the last committed batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from tidewatch.operators.monitors import rise_message
 from tidewatch.schemas import SENSOR_AVRO_TOPIC, TICKS_TEXT_TOPIC
 from tidewatch.session import new_job_dir
 from tidewatch.sinks.tables import ACCEPTED, path_exists
@@ -96,43 +100,49 @@ def lateness_audit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{d}/flags").select(*[c.split()[0] for c in schema.split(", ")])
 
 
+def _fluctuations(spark: SparkSession, tables_dir: str, job: str, skip_first: bool) -> DataFrame:
+    d = new_job_dir(spark, job)
+    readings = _table_stream(spark, tables_dir, "sensor_readings")
+    _run(jobs.fluctuation_alerts(readings, f"{d}/alerts", f"{d}/checkpoint", skip_first=skip_first))
+    return jobs.read_fluctuation_alerts(spark, f"{d}/alerts")
+
+
 def fluctuation_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fluctuation alerts with the previous reading per sensor kept as checkpointed state."""
-    d = new_job_dir(spark, "fluctuation_alert_stream")
-    _run(jobs.fluctuation_alerts(_table_stream(spark, tables_dir, "sensor_readings"), f"{d}/alerts", f"{d}/checkpoint"))
-    return spark.read.parquet(f"{d}/alerts")
+    """Fluctuation alerts with each sensor's readings kept as checkpointed state."""
+    return _fluctuations(spark, tables_dir, "fluctuation_alert_stream", skip_first=False)
 
 
 def fluctuation_skip_first_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed fluctuation alerts where a sensor's first reading never alerts."""
-    d = new_job_dir(spark, "fluctuation_skip_first_stream")
-    _run(
-        jobs.fluctuation_alerts(
-            _table_stream(spark, tables_dir, "sensor_readings"), f"{d}/alerts", f"{d}/checkpoint", skip_first=True
-        )
-    )
-    return spark.read.parquet(f"{d}/alerts")
+    return _fluctuations(spark, tables_dir, "fluctuation_skip_first_stream", skip_first=True)
+
+
+def _to_the_end(spark: SparkSession, tables_dir: str, table: str, name: str, job: Callable[..., StreamingQuery]) -> DataFrame:
+    """Results of an event-time job over a whole table: one run over its rows, one that ends the stream."""
+    d = new_job_dir(spark, name)
+    endings = f"{d}/endings"
+    spark.createDataFrame([], "event_time timestamp").write.parquet(endings)
+    _run(job(_table_stream(spark, tables_dir, table), f"{d}/out", f"{d}/checkpoint", endings=endings))
+    jobs.end_stream(spark, endings)
+    _run(job(_table_stream(spark, tables_dir, table), f"{d}/out", f"{d}/checkpoint", endings=endings))
+    return spark.read.parquet(f"{d}/out").where(F.col("outcome") == ACCEPTED)
 
 
 def rising_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sustained-rise alerts from event-time timers under a watermark."""
-    d = new_job_dir(spark, "rising_alerts_stream")
-    _run(jobs.rising_alerts(_table_stream(spark, tables_dir, "sensor_readings"), f"{d}/alerts", f"{d}/checkpoint"))
-    return spark.read.parquet(f"{d}/alerts")
+    alerts = _to_the_end(spark, tables_dir, "sensor_readings", "rising_alerts_stream", jobs.rising_alerts)
+    return alerts.select("id", "alert_ts", rise_message(F.col("id")).alias("message"))
 
 
 def idle_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lifetime counts per source emitted by event-time timers after 60 quiet seconds."""
-    d = new_job_dir(spark, "idle_counts_stream")
-    _run(jobs.idle_counts(_table_stream(spark, tables_dir, "nested_events"), f"{d}/counts", f"{d}/checkpoint"))
-    return spark.read.parquet(f"{d}/counts")
+    return _to_the_end(spark, tables_dir, "nested_events", "idle_counts_stream", jobs.idle_counts).select("id", "num", "fired_at")
 
 
 def tumbling_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-sensor 10 s windows offset by 1 s, each emitted once the watermark passes."""
-    d = new_job_dir(spark, "tumbling_window_stream")
-    _run(jobs.tumbling_windows(_table_stream(spark, tables_dir, "sensor_readings"), f"{d}/windows", f"{d}/checkpoint"))
-    return spark.read.parquet(f"{d}/windows")
+    windows = _to_the_end(spark, tables_dir, "sensor_readings", "tumbling_window_stream", jobs.tumbling_windows)
+    return windows.select("id", "window_start", "window_end", "n", "min_reading", "max_reading")
 
 
 def sensor_avro_consume(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,11 +23,7 @@ from tidewatch.sinks.bus import publish_batch
 from tidewatch.sinks.console import echo
 from tidewatch.sinks.tables import ACCEPTED, QUARANTINED
 from tidewatch.sources.bus import read_bus
-from tidewatch.streaming.processors import (
-    FluctuationProcessor,
-    IdleCountProcessor,
-    RisingProcessor,
-)
+from tidewatch.streaming.processors import LATE, FluctuationProcessor, IdleCountProcessor, RisingProcessor, WindowProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -184,79 +180,131 @@ def lateness_flags(stream: DataFrame, out: str, checkpoint: str, delay_ms: int =
 def fluctuation_alerts(
     stream: DataFrame, out: str, checkpoint: str, threshold: float = 10.0, skip_first: bool = False, once: bool = True
 ) -> StreamingQuery:
-    """Fluctuation alerts with the previous reading per sensor in checkpointed state."""
+    """Fluctuation alerts, exact for readings read in any order; :func:`read_fluctuation_alerts` reads the result.
+
+    ``out`` is a log: a reading that arrives between two known ones can add, change or withdraw the alert of the later
+    one, which is then printed and logged again with a larger ``revision``.
+    """
     use_rocksdb(stream.sparkSession)
-    readings = stream.where(F.col("reading").isNotNull()).select("seq", "id", "reading", "timestamp")
-    alerts = readings.groupBy("id").transformWithStateInPandas(
+    readings = stream.where(F.col("reading").isNotNull()).select("seq", "id", "reading")
+    verdicts = readings.groupBy("id").transformWithStateInPandas(
         FluctuationProcessor(threshold, skip_first),
-        "seq bigint, id string, temperature float, changes float",
+        "seq bigint, id string, temperature float, changes float, revision bigint",
         "Append",
         "None",
     )
-    lines = echo(
-        alerts.withColumn("line", F.format_string("TemperatureFluctuation(%s,%s,%s)", "id", "temperature", "changes")),
-        "line",
-    ).drop("line")
-    return to_files(lines, out, checkpoint, once=once)
+    changes = F.coalesce(F.col("changes").cast("string"), F.lit("withdrawn"))
+    line = F.format_string("TemperatureFluctuation(%s,%s,%s)", "id", "temperature", changes)
+    return to_files(echo(verdicts.withColumn("line", line), "line").drop("line"), out, checkpoint, once=once)
+
+
+def read_fluctuation_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts that hold: the newest verdict on each reading, without those withdrawn."""
+    verdict = F.max_by(F.struct("temperature", "changes"), "revision").alias("v")
+    newest = spark.read.parquet(out).groupBy("seq", "id").agg(verdict)
+    return newest.select("seq", "id", "v.*").where(F.col("changes").isNotNull())
+
+
+_END_OF_TIME = "timestamp'9999-12-31 00:00:00'"
+
+
+def end_stream(spark: SparkSession, endings: str) -> None:
+    """Tell event-time jobs that listen to the folder ``endings`` that their input is complete.
+
+    Their next run moves the watermark past every timer and open window, so the last results come out. Rows that are
+    read after that are late.
+    """
+    spark.sql(f"SELECT {_END_OF_TIME} AS event_time").write.mode("append").parquet(endings)
+
+
+def _on_event_time(stream: DataFrame, delay_ms: int, endings: str | None) -> DataFrame:
+    """Rows of ``stream`` once each, under a watermark ``delay_ms`` behind the latest event time.
+
+    The column that carries the watermark is dropped again: Spark would silently discard late rows by it, while the
+    processors set them aside.
+    """
+    spark = stream.sparkSession
+    use_rocksdb(spark)
+    timed = stream.withColumn("event_time", F.timestamp_millis("timestamp"))
+    if endings:
+        signals = spark.readStream.schema("event_time timestamp").parquet(endings)
+        timed = timed.unionByName(signals, allowMissingColumns=True)
+    timed = timed.withWatermark("event_time", f"{int(delay_ms)} milliseconds")
+    return drop_arrival_copies(timed.where(F.col("event_time") < F.expr(_END_OF_TIME)).drop("event_time"))
+
+
+def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Rows that came after an event-time job had given the results that they belong to."""
+    late = spark.read.parquet(out).where(F.col("outcome") == LATE)
+    return late.select("id", *[c for c in ("seq", "timestamp", "reading") if c in late.columns])
 
 
 def rising_alerts(
-    stream: DataFrame, out: str, checkpoint: str, duration_ms: int = 1000, delay_ms: int = 120_000, once: bool = True
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    duration_ms: int = 1000,
+    delay_ms: int = 120_000,
+    once: bool = True,
+    endings: str | None = None,
 ) -> StreamingQuery:
-    """Sustained-rise alerts with event-time timers under a ``delay_ms`` watermark."""
-    use_rocksdb(stream.sparkSession)
-    readings = stream.where(F.col("reading").isNotNull())
-    timed = readings.select("seq", "id", "reading", "timestamp", F.timestamp_millis("timestamp").alias("event_time"))
-    timed = timed.withWatermark("event_time", f"{int(delay_ms)} milliseconds")
-    alerts = timed.groupBy("id").transformWithStateInPandas(
-        RisingProcessor(duration_ms, delay_ms), "id string, alert_ts bigint, message string", "Append", "EventTime"
+    """Sustained-rise alerts with event-time timers; ``outcome=late`` holds the rows behind the watermark."""
+    rows = _on_event_time(stream.where(F.col("reading").isNotNull()), delay_ms, endings)
+    alerts = rows.groupBy("id").transformWithStateInPandas(
+        RisingProcessor(duration_ms),
+        "id string, alert_ts bigint, seq bigint, timestamp bigint, reading float, outcome string",
+        "Append",
+        "EventTime",
     )
-    return to_files(alerts, out, checkpoint, once=once)
+    return to_files(alerts, out, checkpoint, partition_by=["outcome"], once=once)
 
 
 def idle_counts(
-    stream: DataFrame, out: str, checkpoint: str, gap_ms: int = 60_000, delay_ms: int = 120_000, once: bool = True
+    stream: DataFrame,
+    out: str,
+    checkpoint: str,
+    gap_ms: int = 60_000,
+    delay_ms: int = 120_000,
+    once: bool = True,
+    endings: str | None = None,
 ) -> StreamingQuery:
-    """Lifetime counts per source, emitted by event-time timers after ``gap_ms`` of quiet."""
-    use_rocksdb(stream.sparkSession)
-    timed = stream.select("seq", "id", "timestamp", F.timestamp_millis("timestamp").alias("event_time"))
-    timed = timed.withWatermark("event_time", f"{int(delay_ms)} milliseconds")
-    counts = timed.groupBy("id").transformWithStateInPandas(
-        IdleCountProcessor(gap_ms, delay_ms), "id int, num bigint, fired_at bigint", "Append", "EventTime"
+    """Lifetime counts per source after ``gap_ms`` of quiet; ``outcome=late`` holds the rows behind the watermark."""
+    rows = _on_event_time(stream.select("seq", "id", "timestamp"), delay_ms, endings)
+    counts = rows.groupBy("id").transformWithStateInPandas(
+        IdleCountProcessor(gap_ms),
+        "id int, num bigint, fired_at bigint, seq bigint, timestamp bigint, outcome string",
+        "Append",
+        "EventTime",
     )
-    return to_files(counts, out, checkpoint, once=once)
+    return to_files(counts, out, checkpoint, partition_by=["outcome"], once=once)
 
 
 def tumbling_windows(
     stream: DataFrame,
     out: str,
     checkpoint: str,
-    size: str = "10 seconds",
-    offset: str = "1 second",
-    delay: str = "1 second",
+    size_ms: int = 10_000,
+    offset_ms: int = 1000,
+    delay_ms: int = 1000,
     once: bool = True,
+    endings: str | None = None,
 ) -> StreamingQuery:
     """Per-sensor tumbling windows, each emitted once when the watermark passes its end.
 
-    Copies are removed within the same watermark; rows later than the watermark are
-    dropped, as in any event-time stream.
+    ``outcome=late`` holds the readings whose window was already emitted. A sensor's windows are dealt to tasks by day,
+    so a replay of its history isn't the work of one task.
     """
-    timed = stream.where(F.col("reading").isNotNull() & ~F.isnan("reading"))
-    timed = timed.withColumn("event_time", F.timestamp_millis("timestamp")).withWatermark("event_time", delay)
-    timed = timed.dropDuplicatesWithinWatermark(["seq"])
-    w = F.window("event_time", size, startTime=offset)
-    stats = timed.groupBy("id", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading")
-    )
-    stats = stats.select(
-        "id",
-        F.unix_millis(F.col("w.start")).alias("window_start"),
-        F.unix_millis(F.col("w.end")).alias("window_end"),
-        "n",
-        "min_reading",
-        "max_reading",
+    rows = _on_event_time(stream.where(F.col("reading").isNotNull() & ~F.isnan("reading")), delay_ms, endings)
+    window_start = F.col("timestamp") - F.pmod(F.col("timestamp") - F.lit(offset_ms), F.lit(size_ms))
+    dealt = rows.withColumn("day", F.floor(window_start / F.lit(86_400_000)))
+    windows = dealt.groupBy("id", "day").transformWithStateInPandas(
+        WindowProcessor(size_ms, offset_ms),
+        "id string, window_start bigint, window_end bigint, n bigint, min_reading float, max_reading float, "
+        "seq bigint, timestamp bigint, reading float, outcome string",
+        "Append",
+        "EventTime",
     )
-    return to_files(stats, out, checkpoint, once=once)
+    return to_files(windows, out, checkpoint, partition_by=["outcome"], once=once)
 
 
 # --------------------------------------------------------------------------- message streams

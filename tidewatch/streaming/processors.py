@@ -2,9 +2,8 @@
 
 Spark hands a key's rows of one micro-batch to ``handleInputRows`` in one or more chunks
 and in no particular order, so each processor gathers the chunks and sorts them before
-touching its state. Event-time processors buffer rows until the watermark passes them and
-then replay them in event-time order, so that a timer never sees state that a later row
-already changed.
+touching its state. Event-time processors hold rows until the watermark passes them and then settle them in
+event-time order, so that a timer never sees state that a later row already changed.
 """
 
 from __future__ import annotations
@@ -17,130 +16,201 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-from pyspark.sql.types import BooleanType, FloatType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, FloatType, LongType, StructField, StructType
+
+from tidewatch.sinks.tables import ACCEPTED
 
 # Executors run this module's code; ship it with the pickled functions, so workers need not
 # have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _gather(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    chunks = [c for c in rows if len(c)]
-    return pd.concat(chunks, ignore_index=True) if chunks else pd.DataFrame()
-
-
-def _tuples(pdf: pd.DataFrame, kinds: list[type]) -> list[tuple]:
-    """Rows of ``pdf`` as plain Python tuples, converted by ``kinds`` column by column."""
-    return [tuple(k(v) for k, v in zip(kinds, row)) for row in pdf.itertuples(index=False, name=None)]
-
+LATE = "late"
 
+_POINT = np.dtype([("seq", "<i8"), ("reading", "<f4")])
+_BLOCK = np.dtype([("block", "<i8"), ("first", _POINT), ("last", _POINT)])
 _FLUCTUATION_STATE = StructType(
-    [StructField("last_seq", LongType()), StructField("previous", FloatType()), StructField("primed", BooleanType())]
+    [StructField("revision", LongType()), StructField("blocks", BinaryType()), StructField("tail", BinaryType())]
 )
 
 
+def _sorted_points(chunks: list[np.ndarray]) -> np.ndarray:
+    """Readings of ``chunks`` in arrival order, one for each arrival number."""
+    points = np.concatenate([np.empty(0, _POINT), *chunks])
+    return points[np.unique(points["seq"], return_index=True)[1]]
+
+
 class FluctuationProcessor(StatefulProcessor):
-    """Per-sensor fluctuation alerts in arrival order, with the previous reading as state.
+    """Per-sensor fluctuation alerts in arrival order, whatever order the rows are read in.
 
-    Emits ``seq, id, temperature, changes`` when ``|reading - previous| > threshold`` in
-    32-bit float. Input rows must have a non-null reading (pandas shows null and NaN alike,
-    so nulls are filtered before the processor; a NaN here is a real NaN reading). The previous reading starts at 0.0, or, with ``skip_first``, the first
-    reading only primes it. Rows at or below the last processed ``seq`` are repeats.
+    A reading alerts when it differs from the sensor's previous one by more than ``threshold`` in 32-bit float. The
+    first reading is compared with 0.0, or never alerts with ``skip_first``. Input rows must have a non-null reading
+    (pandas shows null and NaN alike, so nulls are filtered before; a NaN here is a real NaN reading).
+
+    State keeps each sensor's readings in arrival order, 12 bytes each. A row that is read after a later one takes its
+    place between its neighbours, and the verdict on the reading behind it is given again: emitted rows are
+    ``seq, id, temperature, changes, revision``, of which the one with the largest ``revision`` holds for a ``seq``, and
+    null ``changes`` withdraw an alert. The newest readings lie in the state value itself, earlier ones in blocks of
+    ``block_size`` that are only read when a row belongs there; rows that come in order touch no block.
     """
 
-    def __init__(self, threshold: float = 10.0, skip_first: bool = False):
+    def __init__(self, threshold: float = 10.0, skip_first: bool = False, block_size: int = 4096):
         self.threshold = np.float32(threshold)
-        self.skip_first = skip_first
+        self.start = np.float32(np.nan if skip_first else 0.0)
+        self.block_size = block_size
 
     def init(self, handle) -> None:
         self.state = handle.getValueState("fluctuation", _FLUCTUATION_STATE)
+        self.blocks = handle.getMapState(
+            "readings", StructType([StructField("block", LongType())]), StructType([StructField("points", BinaryType())])
+        )
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        chunks = [c for c in rows if len(c)]
-        if not chunks:
+        chunks = []
+        for rows_read in rows:
+            chunk = np.empty(len(rows_read), _POINT)
+            chunk["seq"], chunk["reading"] = rows_read["seq"].to_numpy(np.int64), rows_read["reading"].to_numpy(np.float32)
+            chunks.append(chunk)
+        fresh = _sorted_points(chunks)
+        if not len(fresh):
             return
-        seq = np.concatenate([c["seq"].to_numpy(np.int64) for c in chunks])
-        readings = np.concatenate([c["reading"].to_numpy(np.float32) for c in chunks])
-        order = np.argsort(seq, kind="stable")
-        seq, readings = seq[order], readings[order]
-        keep = np.ones(len(seq), bool)
-        keep[1:] = seq[1:] != seq[:-1]
-        last_seq, previous, primed = self.state.get() if self.state.exists() else (None, 0.0, not self.skip_first)
-        if last_seq is not None:
-            keep &= seq > last_seq
-        seq, readings = seq[keep], readings[keep]
-        if not len(seq):
+        revision, blocks, tail = self.state.get() if self.state.exists() else (0, b"", b"")
+        blocks, tail = np.frombuffer(blocks, _BLOCK), np.frombuffer(tail, _POINT)
+        starts = np.concatenate([blocks["first"]["seq"], tail["seq"][:1]])
+        owner = np.maximum(np.searchsorted(starts, fresh["seq"], side="right") - 1, 0)
+        touched = {int(b): tail if b == len(blocks) else self._load(blocks[b]["block"]) for b in np.unique(owner)}
+        fresh, owner = self._unseen(fresh, owner, touched)
+        if not len(fresh):
             return
-        prev = np.concatenate([[np.float32(previous)], readings[:-1]]).astype(np.float32)
-        changes = np.abs(readings - prev)
-        alert = (changes > self.threshold) & ~np.isnan(changes)
-        if not primed:
-            alert[0] = False
-        self.state.update((int(seq[-1]), float(readings[-1]), True))
-        if alert.any():
-            yield pd.DataFrame({"seq": seq[alert], "id": key[0], "temperature": readings[alert], "changes": changes[alert]})
+        known = _sorted_points([*touched.values(), *self._borders(blocks, tail, touched)])
+        verdicts = self._verdicts(known, fresh)
+        merged = {b: _sorted_points([points, fresh[owner == b]]) for b, points in touched.items()}
+        self.state.update((revision + 1, *self._store(blocks, tail, merged)))
+        if len(verdicts):
+            yield verdicts.assign(id=key[0], revision=revision + 1)[["seq", "id", "temperature", "changes", "revision"]]
+
+    def _load(self, block) -> np.ndarray:
+        return np.frombuffer(self.blocks.getValue((int(block),))[0], _POINT)
+
+    @staticmethod
+    def _unseen(fresh: np.ndarray, owner: np.ndarray, touched: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        seen = np.concatenate([points["seq"] for points in touched.values()])
+        new = ~np.isin(fresh["seq"], seen)
+        return fresh[new], owner[new]
+
+    @staticmethod
+    def _borders(blocks: np.ndarray, tail: np.ndarray, touched: dict[int, np.ndarray]) -> list[np.ndarray]:
+        """The readings just before and after each touched block."""
+        borders = []
+        for b in touched:
+            if b > 0:
+                borders.append(blocks["last"][b - 1 : b])
+            if b < len(blocks):
+                borders.append(blocks["first"][b + 1 : b + 2] if b + 1 < len(blocks) else tail[:1])
+        return borders
+
+    def _verdicts(self, known: np.ndarray, fresh: np.ndarray) -> pd.DataFrame:
+        """Alerts among ``fresh``, and new verdicts on known readings that now follow a fresh one."""
+        points = np.concatenate([known, fresh])
+        order = np.argsort(points["seq"])
+        points, is_new = points[order], order >= len(known)
+        readings = np.concatenate([[self.start], points["reading"]]).astype(np.float32)
+        changes = np.abs(readings[1:] - readings[:-1])
+        # Position (in readings) of the last known reading before each point: 0 is the starting value.
+        known_before = np.maximum.accumulate(np.concatenate([[0], np.where(is_new, 0, np.arange(1, len(points) + 1))]))[:-1]
+        alerts, alerted = changes > self.threshold, np.abs(readings[1:] - readings[known_before]) > self.threshold
+        follows_new = ~is_new & np.concatenate([[False], is_new[:-1]])
+        told = (is_new & alerts) | (follows_new & (alerts | alerted))
+        return pd.DataFrame(
+            {
+                "seq": points["seq"][told],
+                "temperature": points["reading"][told],
+                "changes": np.where(alerts, changes, np.float32(np.nan))[told],
+            }
+        )
+
+    def _store(self, blocks: np.ndarray, tail: np.ndarray, merged: dict[int, np.ndarray]) -> tuple[bytes, bytes]:
+        """Write changed blocks, those that grew too large in pieces; returns the new list of blocks and the newest readings."""
+        size, next_block = self.block_size, int(blocks["block"].max()) + 1 if len(blocks) else 0
+        entries = []
+        for b in range(len(blocks) + 1):
+            if b not in merged:
+                entries.append(blocks[b : b + 1])
+                continue
+            points, newest = merged[b], b == len(blocks)
+            cuts = range(0, len(points), size) if len(points) > 2 * size else [0]
+            pieces = [points[c:d] for c, d in zip(cuts, [*cuts[1:], len(points)])]
+            if newest:
+                tail = pieces.pop()
+            for i, piece in enumerate(pieces):
+                block = int(blocks[b]["block"]) if i == 0 and not newest else next_block
+                next_block += block == next_block
+                self.blocks.updateValue((block,), (piece.tobytes(),))
+                entries.append(np.array([(block, piece[0], piece[-1])], _BLOCK))
+        return np.concatenate([np.empty(0, _BLOCK), *entries]).tobytes(), tail.tobytes()
 
     def close(self) -> None:
         pass
 
 
-_PENDING = StructType([StructField("timestamp", LongType()), StructField("seq", LongType())])
-_IDLE_STATE = StructType(
-    [
-        StructField("count", LongType()),
-        StructField("last_ts", LongType()),
-        StructField("reported", BooleanType()),
-        StructField("max_ts", LongType()),
-        StructField("timer", LongType()),
-    ]
-)
+_ANCIENT = -(2**62)
+_ROW = np.dtype([("seq", "<i8"), ("timestamp", "<i8"), ("reading", "<f4")])
+
 
+def _clock_fields(*memory: StructField) -> StructType:
+    """State of an event-time processor: its clock and, in the same value, what it remembers."""
+    return StructType([StructField("done", LongType()), StructField("timer", LongType()), StructField("open", BinaryType()), *memory])
 
-class _EventTimeReplay(StatefulProcessor):
-    """Buffer a key's rows and replay them in (timestamp, seq) order once they are final.
 
-    A row is final when no row that sorts before it can still be accepted. Spark drops rows
-    behind the watermark, and the watermark is never below ``m - delay`` once event time
-    ``m`` has been seen, so a key can replay every row strictly before ``m - delay`` as soon
-    as it has seen ``m``, and everything up to the watermark when a timer fires. Only the
-    last ``delay`` of rows stays buffered. Rows are handled as NumPy columns (``timestamp``,
-    ``seq`` and any extra columns), since per-call pandas overhead dominates for small keys.
+class _EventTimeProcessor(StatefulProcessor):
+    """Holds a key's rows until the watermark has passed them; rows behind it go to a side output.
+
+    The watermark column is dropped before the operator, so Spark hands over every row and this class decides which
+    are late: those behind the watermark of their micro-batch. Late rows never change a result that was given. They are
+    emitted as they came (``seq``, ``timestamp``, ``reading``) with ``outcome`` ``late``, results with ``outcome``
+    ``accepted``, so both together account for every input row. Copies are removed before.
+
+    Subclasses keep open rows or partial results as packed NumPy records in ``open``: one read and one write of the
+    state for each key and micro-batch.
     """
 
-    columns: list[str] = ["timestamp", "seq"]
-    dtypes: list = [np.int64, np.int64]
-    kinds: list[type] = [int, int]
-
-    def __init__(self, delay_ms: int):
-        self.delay = int(delay_ms)
-
-    def _load_pending(self) -> list[np.ndarray]:
-        rows = list(self.pending.get()) if self.pending.exists() else []
-        return [np.array([r[i] for r in rows], dtype=t) for i, t in enumerate(self.dtypes)]
-
-    def _merge(self, pending: list[np.ndarray], rows) -> list[np.ndarray]:
-        chunks = [c for c in rows if len(c)]
-        if chunks:
-            fresh = [np.concatenate([c[name].to_numpy() for c in chunks]).astype(t) for name, t in zip(self.columns, self.dtypes)]
-            pending = [np.concatenate([p, f]) for p, f in zip(pending, fresh)]
-            _, first = np.unique(pending[1], return_index=True)
-            if len(first) != len(pending[1]):
-                pending = [p[np.sort(first)] for p in pending]
-        return pending
-
-    def _store_pending(self, rest: list[np.ndarray], changed: bool) -> None:
-        if not changed:
-            return
-        self.pending.clear()
-        if len(rest[0]):
-            self.pending.put([tuple(k(v) for k, v in zip(self.kinds, row)) for row in zip(*[c.tolist() for c in rest])])
-
-    def _schedule(self, rest: list[np.ndarray], extra, current) -> int | None:
-        """Keep one timer at the earliest pending time or ``extra``; returns it."""
-        candidates = [int(rest[0].min())] if len(rest[0]) else []
-        if extra is not None:
-            candidates.append(int(extra))
-        wanted = min(candidates) if candidates else None
+    fields: list[str] = []
+    late_fields = ["seq", "timestamp", "reading"]
+    state_type = _clock_fields()
+    initial: tuple = ()
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("clock", self.state_type)
+
+    def step(self, key, fresh: np.ndarray, done: int, kept: bytes, memory: tuple) -> tuple[pd.DataFrame | None, int | None, bytes, tuple]:
+        """Take on-time rows and settle everything before ``done``.
+
+        Returns results, the next event time to wake up at, open records and memory.
+        """
+        raise NotImplementedError
+
+    def is_late(self, rows: np.ndarray, done: int) -> np.ndarray:
+        return rows["timestamp"] < done
+
+    def _advance(self, key, fresh: np.ndarray, watermark: int, fired: bool) -> Iterator[pd.DataFrame]:
+        done, timer, kept, *memory = self.state.get() if self.state.exists() else (_ANCIENT, None, b"", *self.initial)
+        done = max(done, watermark or _ANCIENT)  # a watermark of 0 means that no time is known yet
+        late = self.is_late(fresh, done)
+        results, wake, kept, memory = self.step(key, fresh[~late], done, kept, tuple(memory))
+        timer = self._set_timer(None if fired else timer, wake)
+        self.state.update((done, timer, kept, *memory))
+        if results is not None and len(results):
+            yield self._framed(results.assign(id=key[0], outcome=ACCEPTED))
+        if late.any():
+            rows = pd.DataFrame({name: fresh[name][late] for name in fresh.dtype.names})
+            yield self._framed(rows.assign(id=key[0], outcome=LATE))
+
+    def _framed(self, rows: pd.DataFrame) -> pd.DataFrame:
+        """All output columns in order; those that a row of this outcome lacks are null."""
+        return pd.DataFrame({name: rows[name] if name in rows else None for name in ["id", *self.fields, *self.late_fields, "outcome"]})
+
+    def _set_timer(self, current: int | None, wanted: int | None) -> int | None:
         if wanted != current:
             if current is not None:
                 self.handle.deleteTimer(current)
@@ -148,150 +218,145 @@ class _EventTimeReplay(StatefulProcessor):
                 self.handle.registerTimer(wanted)
         return wanted
 
-    def _replay(self, pending: list[np.ndarray], limit: int, inclusive: bool):
-        """Rows to replay now, sorted by (timestamp, seq), and rows to keep."""
-        order = np.lexsort((pending[1], pending[0]))
-        pending = [p[order] for p in pending]
-        due = pending[0] <= limit if inclusive else pending[0] < limit
-        return [p[due] for p in pending], [p[~due] for p in pending]
-
-    def _limit(self, pending: list[np.ndarray], seen, timerValues) -> tuple[int, int | None]:
-        if len(pending[0]):
-            top = int(pending[0].max())
-            seen = top if seen is None else max(seen, top)
-        limit = max(timerValues.getCurrentWatermarkInMs(), (seen if seen is not None else 0) - self.delay)
-        return limit, seen
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        chunks = [np.empty(0, _ROW)]
+        for rows_read in rows:
+            chunk = np.zeros(len(rows_read), _ROW)
+            for name in _ROW.names:
+                if name in rows_read:
+                    chunk[name] = rows_read[name].to_numpy(_ROW[name])
+            chunks.append(chunk)
+        yield from self._advance(key, np.concatenate(chunks), timerValues.getCurrentWatermarkInMs(), False)
 
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._advance(key, np.empty(0, _ROW), timerValues.getCurrentWatermarkInMs(), True)
 
-class IdleCountProcessor(_EventTimeReplay):
-    """Lifetime event counts per source, emitted after ``gap_ms`` of event-time quiet.
+    def close(self) -> None:
+        pass
 
-    Each event adds one to a count that is never reset; when the next event is more than
-    ``gap_ms`` later (or no event within ``gap_ms`` can still come), the count is emitted
-    with ``fired_at = last event time + gap_ms``.
-    """
 
-    def __init__(self, gap_ms: int = 60_000, delay_ms: int = 120_000):
-        super().__init__(delay_ms)
-        self.gap = int(gap_ms)
+def _settled(kept: bytes, fresh: np.ndarray, done: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows before ``done`` in (timestamp, seq) order, and the rows that stay open."""
+    rows = np.concatenate([np.frombuffer(kept, _ROW), fresh])
+    due = rows["timestamp"] < done
+    final = rows[due]
+    return final[np.lexsort((final["seq"], final["timestamp"]))], rows[~due]
 
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", _PENDING)
-        self.state = handle.getValueState("idle", _IDLE_STATE)
-
-    def _run(self, key, pending, limit: int, inclusive: bool, stored: int, state) -> Iterator[pd.DataFrame]:
-        count, last_ts, reported, max_ts, timer = state
-        if inclusive:
-            timer = None  # called from a firing timer, which Spark has removed
-        due, rest = self._replay(pending, limit, inclusive)
-        nums, fired = [], []
-        for ts in due[0].tolist():
-            if last_ts is not None and not reported and ts - last_ts > self.gap:
-                nums.append(count)
-                fired.append(last_ts + self.gap)
-            count, last_ts, reported = count + 1, ts, False
-        quiet_end = None if last_ts is None else last_ts + self.gap
-        if quiet_end is not None and not reported and (quiet_end <= limit if inclusive else quiet_end < limit):
-            nums.append(count)
-            fired.append(quiet_end)
-            reported = True
-        self._store_pending(rest, len(rest[0]) != stored or len(due[0]) > 0)
-        timer = self._schedule(rest, None if reported or last_ts is None else last_ts + self.gap, timer)
-        self.state.update((int(count), None if last_ts is None else int(last_ts), bool(reported), max_ts, timer))
-        if nums:
-            yield pd.DataFrame({"id": key[0], "num": nums, "fired_at": fired})
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else (0, None, True, None, None)
-        pending = self._load_pending()
-        stored = -1
-        pending = self._merge(pending, rows)
-        limit, seen = self._limit(pending, state[3], timerValues)
-        yield from self._run(key, pending, limit, False, stored, (*state[:3], seen, state[4]))
+def _wake(rows: np.ndarray, *times: int | None) -> int | None:
+    """The watermark at which the first open row or one of ``times`` is settled."""
+    candidates = [int(t) for t in times if t is not None] + ([int(rows["timestamp"].min())] if len(rows) else [])
+    return min(candidates) + 1 if candidates else None
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else (0, None, True, None, None)
-        pending = self._load_pending()
-        yield from self._run(key, pending, timerValues.getCurrentWatermarkInMs(), True, len(pending[0]), state)
 
-    def close(self) -> None:
-        pass
+class IdleCountProcessor(_EventTimeProcessor):
+    """Lifetime event counts per source, emitted after ``gap_ms`` of event-time quiet.
 
+    Each event adds one to a count that is never reset; when no event follows within ``gap_ms``, the count is emitted
+    with ``fired_at = last event time + gap_ms``.
+    """
 
-_PENDING_READING = StructType(
-    [StructField("timestamp", LongType()), StructField("seq", LongType()), StructField("reading", FloatType())]
-)
-_RISE_STATE = StructType(
-    [
-        StructField("previous", FloatType()),
-        StructField("deadline", LongType()),
-        StructField("max_ts", LongType()),
-        StructField("timer", LongType()),
-    ]
-)
+    fields = ["num", "fired_at"]
+    late_fields = ["seq", "timestamp"]
+    state_type = _clock_fields(StructField("count", LongType()), StructField("quiet_at", LongType()))
+    initial = (0, None)
 
+    def __init__(self, gap_ms: int = 60_000):
+        self.gap = int(gap_ms)
 
-class RisingProcessor(_EventTimeReplay):
+    def step(self, key, fresh, done, kept, memory):
+        count, quiet_at = memory  # quiet_at: when the last event's silence is long enough, null once reported
+        final, rest = _settled(kept, fresh, done)
+        ends = final["timestamp"] + self.gap
+        if quiet_at is not None:
+            ends = np.concatenate([[quiet_at], ends])
+        counts = count + len(final) - np.arange(len(ends))[::-1]
+        quiet = ends < np.append(ends[1:] - self.gap, [done] * min(1, len(ends)))
+        if len(ends):
+            quiet_at = None if quiet[-1] else int(ends[-1])
+        results = pd.DataFrame({"num": counts[quiet], "fired_at": ends[quiet]})
+        return results, _wake(rest, quiet_at), rest.tobytes(), (int(count + len(final)), quiet_at)
+
+
+class RisingProcessor(_EventTimeProcessor):
     """Sustained-rise alerts per sensor with an event-time deadline.
 
-    Rows are replayed in (timestamp, seq) order: a deadline strictly before a row fires
-    first; a reset (previous 0.0, or a fall) cancels the deadline; a rise with no deadline
-    sets ``timestamp + duration``. A deadline fires once every row at or before it is
-    final, since then no row that could cancel it can come. Input rows must have a non-null
+    Rows are settled in (timestamp, seq) order: a deadline strictly before a row fires first; a reset (previous 0.0, or a
+    fall) cancels the deadline; a rise with no deadline sets ``timestamp + duration``. Input rows must have a non-null
     reading (pandas shows null and NaN alike, so nulls are filtered before the processor).
     """
 
-    columns = ["timestamp", "seq", "reading"]
-    dtypes = [np.int64, np.int64, np.float32]
-    kinds = [int, int, float]
+    fields = ["alert_ts"]
+    state_type = _clock_fields(StructField("previous", FloatType()), StructField("deadline", LongType()))
+    initial = (0.0, None)
 
-    def __init__(self, duration_ms: int = 1000, delay_ms: int = 120_000):
-        super().__init__(delay_ms)
+    def __init__(self, duration_ms: int = 1000):
         self.duration = int(duration_ms)
 
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", _PENDING_READING)
-        self.state = handle.getValueState("rise", _RISE_STATE)
-
-    def _run(self, key, pending, limit: int, inclusive: bool, stored: int, state) -> Iterator[pd.DataFrame]:
-        previous, deadline, max_ts, timer = state
-        if inclusive:
-            timer = None  # called from a firing timer, which Spark has removed
-        due, rest = self._replay(pending, limit, inclusive)
+    def step(self, key, fresh, done, kept, memory):
+        previous, deadline = memory
+        final, rest = _settled(kept, fresh, done)
+        before = np.concatenate([[np.float32(previous)], final["reading"][:-1]]) if len(final) else final["reading"]
+        resets = (before == 0.0) | (final["reading"] < before)
+        rises = ~resets & (final["reading"] > before)
+        matters = resets | rises
         alerts = []
-        # Readings are 32-bit floats; as Python floats they compare exactly the same.
-        for ts, reading in zip(due[0].tolist(), due[2].tolist()):
+        for ts, reset in zip(final["timestamp"][matters].tolist(), resets[matters].tolist()):
             if deadline is not None and deadline < ts:
                 alerts.append(deadline)
                 deadline = None
-            comparable = reading == reading and previous == previous
-            if previous == 0.0 or (comparable and reading < previous):
+            if reset:
                 deadline = None
-            elif comparable and reading > previous and deadline is None:
+            elif deadline is None:
                 deadline = ts + self.duration
-            previous = reading
-        if deadline is not None and (deadline <= limit if inclusive else deadline < limit):
+        if deadline is not None and deadline < done:
             alerts.append(deadline)
             deadline = None
-        self._store_pending(rest, len(rest[0]) != stored or len(due[0]) > 0)
-        timer = self._schedule(rest, deadline, timer)
-        self.state.update((float(previous), None if deadline is None else int(deadline), max_ts, timer))
-        if alerts:
-            message = f"Temperature of sensor {key[0]} monotonically increased for 1 second"
-            yield pd.DataFrame({"id": key[0], "alert_ts": alerts, "message": message})
+        if len(final):
+            previous = float(final["reading"][-1])
+        return pd.DataFrame({"alert_ts": alerts}), _wake(rest, deadline), rest.tobytes(), (previous, deadline)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else (0.0, None, None, None)
-        pending = self._merge(self._load_pending(), rows)
-        limit, seen = self._limit(pending, state[2], timerValues)
-        yield from self._run(key, pending, limit, False, -1, (state[0], state[1], seen, state[3]))
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        state = self.state.get() if self.state.exists() else (0.0, None, None, None)
-        pending = self._load_pending()
-        yield from self._run(key, pending, timerValues.getCurrentWatermarkInMs(), True, len(pending[0]), state)
+_WINDOW = np.dtype([("start", "<i8"), ("n", "<i8"), ("low", "<f4"), ("high", "<f4")])
 
-    def close(self) -> None:
-        pass
+
+class WindowProcessor(_EventTimeProcessor):
+    """Count, smallest and largest reading of tumbling windows, each emitted once when the watermark reaches its end.
+
+    State holds one small record for each open window. A row is late only when its window has been emitted.
+    """
+
+    fields = ["window_start", "window_end", "n", "min_reading", "max_reading"]
+
+    def __init__(self, size_ms: int = 10_000, offset_ms: int = 1000):
+        self.size, self.offset = int(size_ms), int(offset_ms)
+
+    def _start(self, timestamps: np.ndarray) -> np.ndarray:
+        return timestamps - (timestamps - self.offset) % self.size
+
+    def is_late(self, rows: np.ndarray, done: int) -> np.ndarray:
+        return self._start(rows["timestamp"]) + self.size <= done
+
+    def step(self, key, fresh, done, kept, memory):
+        parts = np.empty(len(fresh), _WINDOW)
+        parts["start"], parts["n"] = self._start(fresh["timestamp"]), 1
+        parts["low"] = parts["high"] = fresh["reading"]
+        parts = np.concatenate([np.frombuffer(kept, _WINDOW), parts])
+        parts = parts[np.argsort(parts["start"], kind="stable")]
+        first = np.flatnonzero(np.concatenate([[True], parts["start"][1:] != parts["start"][:-1]])) if len(parts) else []
+        windows = parts[first]
+        if len(parts):
+            windows["n"] = np.add.reduceat(parts["n"], first)
+            windows["low"], windows["high"] = np.minimum.reduceat(parts["low"], first), np.maximum.reduceat(parts["high"], first)
+        ended = windows["start"] + self.size <= done
+        out, rest = windows[ended], windows[~ended]
+        results = pd.DataFrame(
+            {
+                "window_start": out["start"],
+                "window_end": out["start"] + self.size,
+                "n": out["n"],
+                "min_reading": out["low"],
+                "max_reading": out["high"],
+            }
+        )
+        return results, int(rest["start"][0]) + self.size if len(rest) else None, rest.tobytes(), ()
