@@ -29,7 +29,6 @@ def spark():
     session = local_session(cores=8, app="tidewatch-tests", spark__tidewatch__echo="off")
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="tidewatch-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

@@ -135,3 +135,15 @@ def test_encoded_readings_skip_null_readings(spark):
     df = spark.createDataFrame([(1, "1", 1.5, 1000), (2, "1", None, 1000)], "seq bigint, id string, reading float, timestamp bigint")
     got = {r.seq: (r.ok, None if r.value is None else bytes(r.value).hex()) for r in messages.encode_readings(df).collect()}
     assert got == {1: (True, "02310000c03fd00f"), 2: (False, None)}
+
+
+def test_json_numbers_convert_through_their_text(spark):
+    # Made-up payloads: each value as id and as timestamp.
+    want = {
+        "12": ("12", 12), "12.0": ("12.0", None), "12.50": ("12.5", None), "1e3": ("1000.0", None),
+        "12345678.5": ("1.23456785E7", None), "0.0001": ("1.0E-4", None), "123456789012345678901": ("123456789012345678901", None),
+        '"012"': ("012", 12), "true": (None, None), '{"a":1}': (None, None), "[1]": (None, None), "null": (None, None),
+    }
+    rows = [(v, f'{{"id":{v},"reading":1,"timestamp":{v}}}'.encode()) for v in want]
+    got = messages.json_sensor_fields(spark.createDataFrame(rows, "v string, value binary")).collect()
+    assert {r.v: (r.id, r.timestamp) for r in got} == want

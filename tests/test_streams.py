@@ -6,6 +6,9 @@ part of them, stops, and resumes from its checkpoint after more files arrive.
 
 from __future__ import annotations
 
+import json
+import math
+import re
 import tempfile
 
 import pytest
@@ -13,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.landing import land
+from tests.test_avro_codec import python_sensor
 from tidewatch.operators import eventtime, monitors
 from tidewatch.sources import messages, read_bus, read_table, stream_bus, stream_table
+from tidewatch.sources.bus import read_forwarded
 from tidewatch.streaming import jobs
 from tidewatch.plans import messaging
 
@@ -32,6 +37,17 @@ def _run(query):
     assert query.exception() is None
 
 
+def plain_reading(value: bytes) -> tuple[str, float, int] | None:
+    """``id, reading, timestamp`` of a JSON payload that can be published, else None."""
+    try:
+        doc = json.loads(value)
+        stamp, reading = str(doc["timestamp"]), float(doc["reading"])
+    except (ValueError, KeyError, TypeError):
+        return None
+    fits = isinstance(doc["id"], str) and re.fullmatch("-?[0-9]+", stamp) and math.isfinite(reading)
+    return (doc["id"], reading, int(stamp)) if fits else None
+
+
 def _dir():
     return tempfile.mkdtemp(prefix="tidewatch-stream-test-")
 
@@ -77,7 +93,26 @@ def test_archive_hour_folders_exactly_once(spark, sf0001):
     hours = got.select("bucket", F.date_format(F.timestamp_millis("timestamp"), "yyyy-MM-dd--HH").alias("h"))
     assert hours.where(F.col("bucket") != F.col("h")).count() == 0
     files = got.select("bucket", F.input_file_name().alias("file")).distinct()
-    assert files.count() <= 2 * 5 * files.select("bucket").distinct().count()  # five batches
+    assert files.count() <= jobs.FILES_PER_FOLDER * 5 * files.select("bucket").distinct().count()  # five batches
+
+
+def test_archive_hides_files_of_an_uncommitted_batch(spark, sf0001):
+    """A batch that failed after some tasks had written their files leaves them behind; readers must not see them."""
+    d = _dir()
+    land(f"{sf0001}/sensor_readings.parquet", f"{d}/land", 4, ["seq"], first=0, count=1)
+    run = lambda fail: jobs.archive_readings(
+        stream_table(spark, f"{d}/land", "sensor_readings").withColumn("reading", F.when(F.col("seq") != fail, F.col("reading")).otherwise(F.raise_error(F.lit("made-up crash")))),
+        f"{d}/out", f"{d}/ck")
+    _run(run(-1))
+    committed = spark.read.parquet(f"{d}/out").count()
+    land(f"{sf0001}/sensor_readings.parquet", f"{d}/land", 4, ["seq"], first=1)
+    last = read_table(spark, sf0001, "sensor_readings").agg(F.max("seq")).first()[0]
+    with pytest.raises(Exception, match="made-up crash"):
+        run(last).awaitTermination()
+    assert spark.read.parquet(f"{d}/out").count() == committed > 0
+    _run(run(-1))
+    got = spark.read.parquet(f"{d}/out")
+    assert got.count() == got.select("seq").distinct().count() == 6000
 
 
 def test_freezing_stream_feeds_both_sinks_once(spark, sf0001):
@@ -135,7 +170,7 @@ def test_event_time_stream_equals_table_form_when_nothing_is_late(spark, sf0001,
     assert_same_rows(got.select(columns).collect(), want.select(columns).collect(), kind)
 
 
-@pytest.mark.parametrize(("kind", "landing"), zip(EVENT_TIME_JOBS, [REVERSED, SWAPPED, REVERSED]))
+@pytest.mark.parametrize(("kind", "landing"), list(zip(EVENT_TIME_JOBS, [REVERSED, SWAPPED, REVERSED])))
 def test_event_time_stream_accounts_for_every_row(spark, sf0001, kind, landing):
     """Results equal the table form over the rows that weren't late, and late rows stand in the side table."""
     table, job, table_form, columns = EVENT_TIME_JOBS[kind]
@@ -167,6 +202,33 @@ def test_routed_ticks_stream_restarts(spark, sf0001):
     assert_same_rows(by_partition(sent, "partition"), by_partition(want, "target_partition"), "published ticks")
 
 
+def test_json_topic_to_avro_keeps_order_across_restarts(spark, sf0001):
+    d = _dir()
+
+    def run():
+        stream = stream_bus(spark, f"{d}/land", ["plant.sensor.json"], max_files_per_trigger=1)
+        _run(jobs.json_topic_to_avro(stream, f"{d}/bad", f"{d}/bus", f"{d}/ck", "readings"))
+
+    land(f"{sf0001}/bus_messages.parquet", f"{d}/land", 4, ["offset"], first=0, count=2)
+    run()
+    land(f"{sf0001}/bus_messages.parquet", f"{d}/land", 4, ["offset"], first=2)
+    run()
+    # Expected payloads: the JSON texts of the table, read and encoded in plain Python.
+    want = {}
+    for r in messages(read_bus(spark, f"{sf0001}/bus_messages.parquet", ["plant.sensor.json"])).collect():
+        fields = plain_reading(bytes(r.value))
+        if fields:
+            want[r.partition, r.offset] = python_sensor(*fields)
+    got = read_forwarded(spark, f"{d}/bus", "readings").collect()
+    assert {(r.partition, r.source_offset): bytes(r.value) for r in got} == want and len(got) == len(want) > 100
+    sent = spark.read.parquet(f"{d}/bus/readings")
+    places = sent.select("partition", "offset", F.col("headers")[0]["value"].cast("string").cast("long").alias("source")).collect()
+    for p in {r.partition for r in places}:
+        rows = sorted((r.offset, r.source) for r in places if r.partition == p)
+        assert [o for o, _ in rows] == list(range(len(rows)))
+        assert [s for _, s in rows] == sorted(s for _, s in rows)
+
+
 def test_exactly_once_publish_requires_checkpoint(spark, sf0001):
     stream = stream_table(spark, f"{sf0001}/sensor_readings.parquet", "sensor_readings")
     with pytest.raises(ValueError):

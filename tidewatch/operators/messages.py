@@ -84,9 +84,16 @@ def _json_object(text: Column) -> Column:
     return F.when(text.rlike(r"^[ \t\r\n]*\{") & doc.isNotNull(), doc)
 
 
-def _field_text(doc: Column, name: str) -> Column:
-    """A JSON field converted to its text: a string as is, a number as written."""
-    return F.try_variant_get(doc, f"$.{name}", "string")
+def _field_text(doc: Column, name: str, kinds: Column) -> Column:
+    """The text of a JSON field that is a string or a number, else null; ``kinds`` holds the fields' types.
+
+    A string is taken as is. An integer prints as digits, a number with point or exponent as a 64-bit float.
+    """
+    path, kind = f"$.{name}", kinds[name]
+    text, number = F.try_variant_get(doc, path, "string"), F.try_variant_get(doc, path, "double")
+    # A decimal without fraction is 12.0, unless it is an integer too large for 64 bits.
+    integer = (kind == "BIGINT") | (kind.rlike(r"^DECIMAL\([0-9]+,0\)$") & (F.abs(number) >= F.lit(2.0**63)))
+    return F.when((kind == "STRING") | integer, text).when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)"), number.cast("string"))
 
 
 def json_sensor_fields(msgs: DataFrame) -> DataFrame:
@@ -94,24 +101,27 @@ def json_sensor_fields(msgs: DataFrame) -> DataFrame:
 
     ``id`` is the field's text, ``reading`` that text read as a 32-bit float, ``timestamp``
     as a 64-bit integer (``-?[0-9]+`` only). A missing, null or unconvertible field gives
-    null in its column. Adds ``is_object`` (the payload is one JSON object) and ``ok`` (an
-    object with all three fields present and converted). Existing columns of those names
-    (such as the envelope's ``timestamp``) are replaced.
+    null in its column, and so does a value that is neither string nor number. Adds ``is_object`` (the payload is one
+    JSON object), ``id_is_text`` (``id`` is a JSON string) and ``ok`` (an object with all three fields present and
+    converted). Existing columns of those names (such as the envelope's ``timestamp``) are replaced.
     """
-    keep = [c for c in msgs.columns if c not in ("id", "reading", "timestamp", "is_object", "ok")]
+    keep = [c for c in msgs.columns if c not in ("id", "reading", "timestamp", "is_object", "id_is_text", "ok")]
     msgs = msgs.select(*keep)
     d = msgs.select("*", _json_object(utf8_text(F.col("value"))).alias("_doc"))
+    kind = lambda name: F.schema_of_variant(F.try_variant_get(F.col("_doc"), f"$.{name}", "variant")).alias(name)
+    d = d.select("*", F.struct(kind("id"), kind("reading"), kind("timestamp")).alias("_kinds"))
     d = d.select(
         "*",
-        _field_text(F.col("_doc"), "id").alias("_id"),
-        _field_text(F.col("_doc"), "reading").alias("_reading_text"),
-        _field_text(F.col("_doc"), "timestamp").alias("_ts_text"),
+        _field_text(F.col("_doc"), "id", F.col("_kinds")).alias("_id"),
+        _field_text(F.col("_doc"), "reading", F.col("_kinds")).alias("_reading_text"),
+        _field_text(F.col("_doc"), "timestamp", F.col("_kinds")).alias("_ts_text"),
     )
     reading = F.trim(F.col("_reading_text")).try_cast("float")
     reading = F.when(F.col("_reading_text").rlike(r"^\s*[-+]?(NaN|Infinity|[0-9.]+([eE][-+]?[0-9]+)?)\s*$"), reading)
     d = d.select(
         *msgs.columns,
         F.col("_doc").isNotNull().alias("is_object"),
+        F.coalesce(F.col("_kinds.id") == "STRING", F.lit(False)).alias("id_is_text"),
         F.col("_id").alias("id"),
         reading.alias("reading"),
         integer_text(F.col("_ts_text")).alias("timestamp"),
@@ -124,11 +134,7 @@ def json_sensor_fields(msgs: DataFrame) -> DataFrame:
 
 
 def avro_sensor_readings(msgs: DataFrame) -> DataFrame:
-    """Decode bare Avro sensor datums: adds ``ok, id, reading, timestamp``.
-
-    Uses the vectorized Arrow decoder, about ten times cheaper per message than the
-    expression decoder in :mod:`tidewatch.functions.avro`.
-    """
+    """Decode bare Avro sensor datums: adds ``ok, id, reading, timestamp`` (vectorized Arrow decoder)."""
     return avro_batches.decode_sensor_readings(msgs, "value")
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.operators.monitors import rise_message
-from tidewatch.schemas import SENSOR_AVRO_TOPIC, TICKS_TEXT_TOPIC
+from tidewatch.schemas import SENSOR_AVRO_TOPIC, SENSOR_JSON_TOPIC, TICKS_TEXT_TOPIC
 from tidewatch.session import new_job_dir
 from tidewatch.sinks.tables import ACCEPTED, path_exists
 from tidewatch.sources import stream_bus, stream_table, table_path
+from tidewatch.sources.bus import read_forwarded
 from tidewatch.streaming import jobs
 
 
@@ -74,7 +75,7 @@ def sensor_parquet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = new_job_dir(spark, "sensor_parquet_archive")
     _run(jobs.archive_readings(_table_stream(spark, tables_dir, "sensor_readings"), f"{d}/archive", f"{d}/checkpoint"))
     schema = "seq bigint, id string, reading float, timestamp bigint, bucket string"
-    return spark.read.schema(schema).parquet(f"{d}/archive").drop("batch")
+    return spark.read.schema(schema).parquet(f"{d}/archive")
 
 
 def freezing_alarms_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +175,14 @@ def routed_tick_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("partition", "offset", "value", F.col("target_partition").cast("int"))
 
 
+def sensor_topic_to_avro(spark: SparkSession, tables_dir: str, topic: str = "plant.sensor.json.avro") -> DataFrame:
+    """The JSON sensor topic published as Avro datums; returns what a reader of the new topic gets."""
+    d = new_job_dir(spark, "sensor_topic_to_avro")
+    readings = _bus_stream(spark, tables_dir, [SENSOR_JSON_TOPIC])
+    _run(jobs.json_topic_to_avro(readings, f"{d}/quarantine", f"{d}/bus", f"{d}/checkpoint", topic))
+    return read_forwarded(spark, f"{d}/bus", topic)
+
+
 def sensor_publish_exactly_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings published with a stable key; returns what a reader keeps after dropping
     repeats by key, decoded."""

@@ -56,7 +56,6 @@ def work_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {_CHECKPOINT_KEY} to a shared folder before running jobs on {master}")
     root = tempfile.mkdtemp(prefix="tidewatch-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

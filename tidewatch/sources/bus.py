@@ -67,6 +67,20 @@ def stream_bus(
     return df
 
 
+def read_forwarded(spark: SparkSession, source: str, topic: str) -> DataFrame:
+    """Messages that another topic was forwarded from: ``partition, source_offset, key, value``, once each.
+
+    Their position in that topic stands in the header ``source_offset``; Kafka may hold a message of a retried batch twice.
+    """
+    headers = "headers array<struct<key: string, value: binary>>"
+    if source.startswith("kafka://"):
+        rows = read_bus(spark, source, [topic], includeHeaders="true")
+    else:
+        rows = spark.read.schema(f"{ENVELOPE}, {headers}").parquet(f"{source.rstrip('/')}/{topic}")
+    source_offset = F.filter("headers", lambda h: h["key"] == "source_offset")[0]["value"].cast("string").cast("long")
+    return rows.select("partition", source_offset.alias("source_offset"), "key", "value").dropDuplicates(["partition", "source_offset"])
+
+
 def messages(df: DataFrame, topics: list[str] | None = None) -> DataFrame:
     """The messages of ``topics``, one row per (topic, partition, offset).
 

@@ -19,12 +19,14 @@ from tidewatch.functions import avro_batches
 from tidewatch.functions.text import integer_text, nested_event_line, sensor_reading_line, signed_parity_partition, utf8_text
 from tidewatch.operators import eventtime, messages
 from tidewatch.operators.monitors import freezing_alarm_column
-from tidewatch.sinks.bus import publish_batch
+from tidewatch.sinks.bus import publish_batch, publish_in_order
 from tidewatch.sinks.console import echo
 from tidewatch.sinks.tables import ACCEPTED, QUARANTINED
 from tidewatch.sources.bus import read_bus
 from tidewatch.streaming.processors import LATE, FluctuationProcessor, IdleCountProcessor, RisingProcessor, WindowProcessor
 
+FILES_PER_FOLDER = 2
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -103,19 +105,14 @@ def ingest_events(stream: DataFrame, out: str, checkpoint: str, once: bool = Tru
     return to_files(drop_arrival_copies(stream), out, checkpoint, once=once)
 
 
-def to_hour_folders(rows: DataFrame, out: str, checkpoint: str, partition_by: list[str], once: bool = True) -> StreamingQuery:
-    """Write each micro-batch to folders by ``partition_by``, a file for about every 64 MB of a folder.
+def to_hour_folders(rows: DataFrame, out: str, checkpoint: str, spread_by: list[str], partition_by: list[str], once: bool = True) -> StreamingQuery:
+    """Write rows to folders by ``partition_by``; a batch's files are seen once the sink's log commits them.
 
-    Rows are brought together by folder first, and busy folders are split by their measured size.
-    Below them, each batch has a folder of its own, which a retried batch replaces.
+    The rows of a folder are brought together first, so that a batch adds at most :data:`FILES_PER_FOLDER` files to it;
+    ``spread_by`` deals them among those, as most rows of a live stream belong to the current hour.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        together = batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", *[F.col(c) for c in partition_by])
-        writer = together.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*partition_by, "batch").parquet(out)
-
-    return _each_batch(rows, write_batch, checkpoint, once)
+    part = F.pmod(F.xxhash64(*spread_by), F.lit(FILES_PER_FOLDER))
+    return to_files(rows.repartition(*partition_by, part), out, checkpoint, partition_by=partition_by, once=once)
 
 
 def _each_batch(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, once: bool) -> StreamingQuery:
@@ -127,7 +124,7 @@ def _each_batch(rows: DataFrame, write_batch: Callable[[DataFrame, int], None],
 def archive_readings(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Parquet archive in one folder per UTC event hour (``bucket=yyyy-MM-dd--HH``)."""
     rows = drop_arrival_copies(stream).withColumn("bucket", hour_folder(F.col("timestamp")))
-    return to_hour_folders(rows, out, checkpoint, ["bucket"], once)
+    return to_hour_folders(rows, out, checkpoint, ["seq"], ["bucket"], once)
 
 
 def freezing_alarms(stream: DataFrame, main: str, alarms: str, checkpoint: str, limit: float = 32.0, once: bool = True) -> StreamingQuery:
@@ -343,7 +340,7 @@ def archive_avro_readings(stream: DataFrame, out: str, checkpoint: str, once: bo
         _outcome(F.col("ok")).alias("outcome"),
         hour_folder(F.col("timestamp")).alias("bucket"),
     )
-    return to_hour_folders(decoded, out, checkpoint, ["outcome", "bucket"], once)
+    return to_hour_folders(decoded, out, checkpoint, ["partition", "offset"], ["outcome", "bucket"], once)
 
 
 def route_ticks(
@@ -376,6 +373,29 @@ def route_ticks(
     return _each_batch(routed, write_batch, checkpoint, once)
 
 
+def json_topic_to_avro(stream: DataFrame, out: str, bus: str, checkpoint: str, topic: str, once: bool = True) -> StreamingQuery:
+    """Publish the JSON sensor messages of ``stream`` as bare Avro datums to ``topic`` on ``bus``.
+
+    A message goes to the partition it came from, without key, in the order of the source's offsets. ``out`` keeps those
+    that can't be converted, with their position: ``id`` must be a JSON string and ``reading`` finite.
+    """
+    fields = messages.json_sensor_fields(_distinct_messages(stream).select("topic", "partition", "offset", "value"))
+    finite = F.abs("reading") < F.lit(float("inf"))  # false for NaN, which is above infinity
+    good = F.coalesce(F.col("ok") & F.col("id_is_text") & finite, F.lit(False))
+    typed = fields.select("topic", "partition", "offset", "value", "id", "reading", "timestamp", good.alias("good"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        sent = batch.where("good").select("partition", F.col("offset").alias("source_offset"), "id", "reading", "timestamp")
+        sent = avro_batches.with_encoded(sent, "sensor").withColumn("key", F.lit(None).cast("binary"))
+        publish_in_order(sent.select("partition", "source_offset", "key", "value"), bus, topic, batch_id)
+        bad = batch.where("NOT good").select("topic", "partition", "offset", "value")
+        bad.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.unpersist()
+
+    return _each_batch(typed, write_batch, checkpoint, once)
+
+
 def publish_readings_exactly_once(
     stream: DataFrame, bus: str, checkpoint: str | None, topic: str = "plant.readings", once: bool = True
 ) -> StreamingQuery:
