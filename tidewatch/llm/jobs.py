@@ -14,6 +14,7 @@ from tidewatch.llm.license_scan import scan_licenses
 from tidewatch.llm.line_dedup import dedup_lines
 from tidewatch.llm.near_duplicates import near_duplicates
 from tidewatch.llm.packing import checksums, pack
+from tidewatch.llm.quality_rules import rate_quality
 from tidewatch.llm.substring_dedup import remove_repeats
 from tidewatch.llm.token_files import read_token_files, write_token_files
 from tidewatch.llm.vector_search import top_k
@@ -112,6 +113,11 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def quality_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word statistics of every document, and whether it passes the fixed limits and is usual for its language and source."""
+    return rate_quality(read_table(spark, tables_dir, "documents"))
+
+
 def license_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence texts and notices in every document, with their place and coverage."""
     return scan_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "licenses")
