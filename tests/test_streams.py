@@ -85,6 +85,23 @@ def test_resumable_ingest_has_no_gaps_or_repeats(spark, sf0001):
     assert_same_rows(got.select(*want.columns).collect(), want.collect(), "ingest")
 
 
+def test_copies_are_known_however_late_and_state_follows_gaps(spark):
+    """Made-up rows, each twice, read in a mixed order; every value that JSON or pandas could confuse comes through."""
+    d, values = _dir(), [None, float("nan"), float("inf"), -0.0, 0.1, 3.4e38]
+    numbers = [n for n in range(5000) if n != 2500]
+    rows = [(n, f"ü\n\"{n}" if n % 3 else None, values[n % 6], None if n % 7 == 0 else 2**62 + n) for n in numbers]
+    schema = "seq bigint, id string, reading float, timestamp bigint"
+    mixed = [rows[(i * 1237) % len(rows)] for i in range(len(rows))]
+    for i, part in enumerate([mixed[:3000], mixed[2000:], rows[::-1]]):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{d}/land/part={i}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(f"{d}/land/*")
+    _run(jobs.to_files(jobs.drop_arrival_copies(stream), f"{d}/out", f"{d}/ck"))
+    assert_same_rows(spark.read.parquet(f"{d}/out").collect(), spark.createDataFrame(rows, schema).collect(), "first arrivals")
+    state = spark.read.format("statestore").option("stateVarName", "seen").load(f"{d}/ck")
+    ranges = state.selectExpr("length(user_map_value.ranges) / 16 AS n")
+    assert ranges.agg(F.sum("n")).first()[0] == 5 + 1  # one for each run of 1024 numbers, and one more for the gap
+
+
 def test_archive_hour_folders_exactly_once(spark, sf0001):
     table = f"{sf0001}/sensor_readings.parquet"
     d = _two_runs(spark, table, "sensor_readings", ["seq"], lambda s, d: jobs.archive_readings(s, f"{d}/out", f"{d}/ck"))

@@ -23,7 +23,7 @@ from tidewatch.sinks.bus import publish_batch, publish_in_order
 from tidewatch.sinks.console import echo
 from tidewatch.sinks.tables import ACCEPTED, QUARANTINED
 from tidewatch.sources.bus import read_bus
-from tidewatch.streaming.processors import LATE, FluctuationProcessor, IdleCountProcessor, RisingProcessor, WindowProcessor
+from tidewatch.streaming.processors import LATE, FirstArrivalProcessor, FluctuationProcessor, IdleCountProcessor, RisingProcessor, WindowProcessor
 
 FILES_PER_FOLDER = 2
 
@@ -37,14 +37,30 @@ def use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
-def drop_arrival_copies(stream: DataFrame, *keys: str) -> DataFrame:
-    """Drop rows received twice: rows equal in ``keys`` (default: the arrival number ``seq``).
+#: Numbers are dealt to this many keys in runs of 1024, so that the newest ones are work for many tasks.
+NUMBER_KEYS, NUMBER_RUN = 64, 1024
 
-    New rows pass in whatever order they arrive. State holds every key seen, in RocksDB on the executors'
-    disks, because a copy may come at any later time.
+
+def drop_arrival_copies(stream: DataFrame, number: str = "seq", within: tuple[str, ...] = ()) -> DataFrame:
+    """Drop rows received twice: rows equal in ``number`` (and in the columns ``within`` which it counts) are copies.
+
+    New rows pass in whatever order they arrive, and a copy is known however late it comes. State keeps ranges of numbers
+    (:class:`FirstArrivalProcessor`) instead of an entry for each row.
     """
     use_rocksdb(stream.sparkSession)
-    return stream.dropDuplicates(list(keys or ("seq",)))
+    run, length = F.floor(F.col(number) / F.lit(NUMBER_RUN)), F.lit(NUMBER_RUN)
+    place = F.floor(run / F.lit(NUMBER_KEYS)) * length + F.pmod(F.col(number), length)
+    # Rows travel as JSON: as pandas columns, nulls and NaN or large numbers would be confused.
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    rows = stream.select(
+        *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(f"within_{i}") for i, c in enumerate(within)],
+        F.pmod(run, F.lit(NUMBER_KEYS)).alias("key"),
+        place.alias("place"),
+        F.to_json(F.struct(*stream.columns), exact).alias("payload"),
+    )
+    keys = [c for c in rows.columns if c not in ("place", "payload")]
+    first = rows.groupBy(*keys).transformWithStateInPandas(FirstArrivalProcessor(), "payload string", "Append", "None")
+    return first.select(F.from_json("payload", stream.schema, exact).alias("row")).select("row.*")
 
 
 def hour_folder(ts_ms: Column) -> Column:
@@ -75,7 +91,7 @@ def _require_checkpoint(checkpoint: str | None) -> str:
 
 def filter_nested_events(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep events with ``description.id > 0``, print them as ``EventTest(...)`` lines."""
-    kept = drop_arrival_copies(stream).where(F.col("description.id") > 0)
+    kept = drop_arrival_copies(stream.where(F.col("description.id") > 0))
     lines = echo(kept.select("seq", nested_event_line().alias("line")), "line")
     return to_files(lines, out, checkpoint, once=once)
 
@@ -312,7 +328,7 @@ def _outcome(ok: Column) -> Column:
 
 
 def _distinct_messages(stream: DataFrame) -> DataFrame:
-    return drop_arrival_copies(stream, "topic", "partition", "offset")
+    return drop_arrival_copies(stream, "offset", ("topic", "partition"))
 
 
 def consume_avro_readings(stream: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:

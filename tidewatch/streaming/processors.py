@@ -153,6 +153,57 @@ class FluctuationProcessor(StatefulProcessor):
         pass
 
 
+_RANGE = np.dtype([("first", "<i8"), ("last", "<i8")])
+
+
+class FirstArrivalProcessor(StatefulProcessor):
+    """Passes the first row of each number and drops its copies, whenever they come.
+
+    Input rows have ``place`` (the number, made dense for its key) and ``payload``. State holds the places seen as ranges,
+    in blocks of ``block_size`` places: neighbouring numbers melt into one range, so state grows with the gaps between
+    numbers instead of with the rows. A batch reads and writes only the blocks that its rows fall into.
+    """
+
+    def __init__(self, block_size: int = 1 << 16):
+        self.block_size = block_size
+
+    def init(self, handle) -> None:
+        self.blocks = handle.getMapState(
+            "seen", StructType([StructField("block", LongType())]), StructType([StructField("ranges", BinaryType())])
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        for rows_read in rows:
+            places = rows_read["place"].to_numpy(np.int64)
+            new, first = np.unique(places, return_index=True)
+            blocks, starts = np.unique(new // self.block_size, return_index=True)
+            fresh = np.zeros(len(new), bool)
+            for block, start, end in zip(blocks.tolist(), starts, [*starts[1:], len(new)]):
+                fresh[start:end] = self._add(block, new[start:end])
+            if fresh.any():
+                yield rows_read[["payload"]].iloc[np.sort(first[fresh])]
+
+    def _add(self, block: int, places: np.ndarray) -> np.ndarray:
+        """Add sorted places of one block to those seen; true for those that are new."""
+        seen = np.empty(0, _RANGE)
+        if self.blocks.containsKey((block,)):
+            seen = np.frombuffer(self.blocks.getValue((block,))[0], _RANGE)
+        at = np.searchsorted(seen["first"], places, side="right") - 1
+        fresh = (at < 0) | (seen["last"][np.maximum(at, 0)] < places) if len(seen) else np.ones(len(places), bool)
+        if fresh.any():
+            added = np.empty(int(fresh.sum()), _RANGE)
+            added["first"] = added["last"] = places[fresh]
+            ranges = np.sort(np.concatenate([seen, added]), order="first")
+            opens = np.concatenate([[True], ranges["first"][1:] > ranges["last"][:-1] + 1])
+            merged = ranges[opens]
+            merged["last"] = ranges["last"][np.append(np.flatnonzero(opens)[1:] - 1, len(ranges) - 1)]
+            self.blocks.updateValue((block,), (merged.tobytes(),))
+        return fresh
+
+    def close(self) -> None:
+        pass
+
+
 _ANCIENT = -(2**62)
 _ROW = np.dtype([("seq", "<i8"), ("timestamp", "<i8"), ("reading", "<f4")])
 
