@@ -132,7 +132,7 @@ def _python_rising(rows, duration):
     return sorted(out)
 
 
-def test_long_runs_take_the_doubling_path(spark):
+def test_rises_over_many_ranges_equal_the_state_machine(spark):
     import random
 
     rnd = random.Random(7)
@@ -148,9 +148,9 @@ def test_long_runs_take_the_doubling_path(spark):
     rows.append(rows[10])
     df = readings(spark, rows)
     want = _python_rising(rows, 400)
-    for long_run, rpb in ((1_000_000, None), (20, None), (20, 300)):
-        got = sorted((r.id, r.alert_ts) for r in monitors.rising_alerts(df, 400, rows_per_bucket=rpb, long_run_rises=long_run).collect())
-        assert got == want, (long_run, rpb)
+    for rows_per_bucket in (None, 300, 7):
+        got = sorted((r.id, r.alert_ts) for r in monitors.rising_alerts(df, 400, rows_per_bucket).collect())
+        assert got == want, rows_per_bucket
 
 
 @pytest.mark.parametrize("step_ms", [500, 2000])
