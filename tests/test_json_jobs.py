@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
+from tidewatch.operators import messages as ops
 from tidewatch.plans import messaging
+from tidewatch.sources import messages, read_bus
 
 
 class _Number(str):
@@ -113,3 +115,46 @@ def test_json_decode_keeps_exactly_the_valid_documents(spark, sf001):
         if key in sample:
             parsed = json.loads(m["value"].decode("utf-8", "replace"))
             assert json.loads(sample[key].value.toJson()) == parsed
+
+
+def _plain_profile(rows):
+    """Kinds of each top-level field, by Python's own JSON reader."""
+
+    def unique(pairs):
+        if len({k for k, _ in pairs}) < len(pairs):
+            raise ValueError("a field is named twice")
+        return dict(pairs)
+
+    def refuse(name):
+        raise ValueError(name)
+
+    class Decimal(str):
+        pass
+
+    kinds = {str: "string", int: "integer", Decimal: "decimal", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    found, good = {}, 0
+    for value, when in rows:
+        try:
+            doc = json.loads(value.decode("utf-8"), object_pairs_hook=unique, parse_float=Decimal, parse_constant=refuse)
+        except ValueError:
+            continue
+        if isinstance(doc, dict):
+            good += 1
+            for field, item in doc.items():
+                found.setdefault((field, kinds[type(item)]), []).append(when)
+    return [(f, k, len(t), len(t) / good, min(t), max(t)) for (f, k), t in found.items()]
+
+
+def test_field_profile_of_the_topic(spark, odd):
+    msgs = messages(read_bus(spark, f"{odd}/bus_messages.parquet", ["plant.sensor.json"])).collect()
+    want = _plain_profile([(bytes(r.value), r.timestamp) for r in msgs])
+    assert_same_rows(messaging.json_field_profile(spark, odd).collect(), want, "field profile")
+
+
+def test_field_profile_of_odd_payloads(spark):
+    # Made-up payloads with every kind, fields that differ by case, blanks or escapes, and several that are no object.
+    texts = [b'{"a":1,"A":1.0,"a ":1e2,"\\u0061b":null}', b'{"a":123456789012345678901,"b":{"x":1},"c":[],"d":true,"":"s"}', b'{"a":1,"a":2}',
+             b'{"a":{"b":1,"b":2}}', b'{"a":NaN}', b"[1]", b"", b'{"a":1} x', b"{}", b'{"a":"\xff"}', b'\n{ "a" :\t-0.5 }\n']
+    rows = [(t, k) for k, t in enumerate(texts)]
+    docs = ops.json_objects(spark.createDataFrame(rows, "value binary, timestamp int")).where("doc IS NOT NULL")
+    assert_same_rows(ops.json_field_profile(docs).collect(), _plain_profile(rows), "odd payloads")

@@ -35,6 +35,10 @@ JOBS = {
     "offset_gap_audit": messaging.offset_gap_audit,
     "topic_partition_summary": messaging.topic_partition_summary,
     "freezing_incidents": monitoring.freezing_incidents,
+    "clean_readings_table": monitoring.clean_readings_table,
+    "window_late_corrections": monitoring.window_late_corrections,
+    "unusual_readings": monitoring.unusual_readings,
+    "sensor_hourly_series": monitoring.sensor_hourly_series,
     "sensor_schedule_report": monitoring.sensor_schedule_report,
 }
 

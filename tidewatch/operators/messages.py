@@ -130,6 +130,43 @@ def json_sensor_fields(msgs: DataFrame) -> DataFrame:
     return d.withColumn("ok", ok)
 
 
+def _field_kind(value: Column) -> Column:
+    """The JSON kind of a variant: string, integer, decimal, boolean, object, array or null."""
+    kind = F.schema_of_variant(value)
+    # A decimal type without fraction is 12.0, unless it is an integer too large for 64 bits.
+    large = kind.rlike(r"^DECIMAL\([0-9]+,0\)$") & (F.abs(F.try_variant_get(value, "$", "double")) >= F.lit(2.0**63))
+    return (
+        F.when(kind == "STRING", "string")
+        .when((kind == "BIGINT") | large, "integer")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(kind.startswith("ARRAY"), "array")
+        .otherwise("decimal")
+    )
+
+
+def json_objects(msgs: DataFrame) -> DataFrame:
+    """Add ``doc``: the payload if it is exactly one JSON object in UTF-8 that names no field twice, else null."""
+    text = F.col("value").cast("string")
+    return msgs.withColumn("doc", F.when(F.is_valid_utf8(text), _json_object(text)))
+
+
+def json_field_profile(docs: DataFrame) -> DataFrame:
+    """Which fields the objects in ``doc`` have, of which kind, how often and when.
+
+    Output: ``field, kind, messages, share, first_ts, last_ts``. Counts are combined before rows move.
+    """
+    spark = docs.sparkSession
+    fields = docs.select("doc", "timestamp").lateralJoin(spark.tvf.variant_explode(F.col("doc").outer()))
+    profile = fields.groupBy(F.col("key").alias("field"), _field_kind(F.col("value")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")
+    )
+    total = docs.agg(F.count(F.lit(1)).alias("total"))  # one row
+    shared = profile.join(F.broadcast(total)).withColumn("share", F.col("messages") / F.col("total"))
+    return shared.select("field", "kind", "messages", "share", "first_ts", "last_ts")
+
+
 # --------------------------------------------------------------------------- Avro
 
 

@@ -126,6 +126,13 @@ def tick_partition_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _split(spark, routed, F.col("ok"), "tick_partition_routing", ["partition", "offset", "value", "target_partition"])
 
 
+def json_field_profile(spark: SparkSession, tables_dir: str, topic: str = SENSOR_JSON_TOPIC) -> DataFrame:
+    """The fields of a schemaless JSON topic and their kinds; payloads that are no proper object are quarantined."""
+    docs = ops.json_objects(_bus(spark, tables_dir, [topic])).select("topic", "partition", "offset", "timestamp", "value", "doc")
+    good = _split(spark, docs, F.col("doc").isNotNull(), "json_field_profile", ["timestamp", "doc"])
+    return ops.json_field_profile(good)
+
+
 def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages without rows read twice and without producer retries (earliest offset kept)."""
     return ops.drop_repeated_messages(read_bus(spark, table_path(tables_dir, "bus_messages")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import sensor_reading_line
-from tidewatch.operators import eventtime, monitors, transforms
+from tidewatch.operators import eventtime, monitors, reports, transforms
 from tidewatch.session import new_job_dir
 from tidewatch.sinks import echo, read_output, write_split, write_table
 from tidewatch.sources import distinct_by, read_table
@@ -106,3 +106,29 @@ def freezing_incidents(spark: SparkSession, tables_dir: str, limit: float = 32.0
 def sensor_schedule_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each sensor was silent and overdue by its registered reporting interval."""
     return monitors.schedule_report(_readings(spark, tables_dir), read_table(spark, tables_dir, "sensor_registry"))
+
+
+def clean_readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable readings with the registered sensor they belong to and its location; null and NaN readings are quarantined."""
+    out = new_job_dir(spark, "clean_readings_table")
+    readings = distinct_by(_readings(spark, tables_dir), "seq")
+    usable = F.col("reading").isNotNull() & ~F.isnan("reading")
+    accepted, _ = write_split(readings, usable, f"{out}/readings")
+    traced = reports.trace_sensors(read_output(spark, accepted, readings.schema), read_table(spark, tables_dir, "sensor_registry"))
+    columns = ["seq", "id", "sensor_id", "registered", "reading", "timestamp", "location"]
+    return spark.read.parquet(write_table(traced.select(columns), f"{out}/clean"))
+
+
+def window_late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-second windows that late readings touch, as first published and as they should be."""
+    return reports.late_corrections(_readings(spark, tables_dir))
+
+
+def unusual_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than 10 from what the sensor usually shows at that hour of the day."""
+    return reports.unusual_readings(distinct_by(_readings(spark, tables_dir), "seq"))
+
+
+def sensor_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All sensors on one hourly clock, each hour with the sensor's last known reading."""
+    return reports.hourly_series(distinct_by(_readings(spark, tables_dir), "seq"))

@@ -233,6 +233,42 @@ FROM s LEFT JOIN e ON e.sensor_id = s.id LEFT JOIN n ON n.id = s.id
 GROUP BY s.id, e.sensor_id, e.interval_ms, e.location
 """
 
+# NaN is recognised by its text, as above.
+CLEAN_READINGS_TABLE_SQL = r"""
+WITH d AS (SELECT DISTINCT seq, id, reading, timestamp FROM sensor_readings WHERE reading IS NOT NULL AND reading::VARCHAR NOT IN ('nan', '-nan')),
+e AS (SELECT sensor_id, location FROM sensor_registry QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY entry_id DESC) = 1),
+p AS (SELECT *, trim(id, ' ') AS t, ltrim(trim(id, ' '), '0') AS z FROM d),
+q AS (SELECT *, CASE WHEN z <> '' THEN z WHEN t LIKE '0%' THEN '0' ELSE t END AS plain FROM p),
+s AS (SELECT *, CASE WHEN id IN (SELECT sensor_id FROM e) THEN id WHEN plain IN (SELECT sensor_id FROM e) THEN plain ELSE id END AS found FROM q)
+SELECT seq, id, found, e.sensor_id IS NOT NULL, reading, timestamp, location FROM s LEFT JOIN e ON found = e.sensor_id
+"""
+
+WINDOW_LATE_CORRECTIONS_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, reading, timestamp FROM sensor_readings),
+m AS (SELECT *, max(timestamp) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS mark FROM d),
+w AS (SELECT *, timestamp - ((timestamp - 1000) % 10000 + 10000) % 10000 AS start FROM m
+      WHERE reading IS NOT NULL AND reading::VARCHAR NOT IN ('nan', '-nan')),
+f AS (SELECT *, coalesce(start + 9999 > mark, true) AS timely FROM w)
+SELECT id, start, count(*) FILTER (timely), min(reading) FILTER (timely), max(reading) FILTER (timely), count(*), min(reading), max(reading)
+FROM f GROUP BY id, start HAVING bool_or(NOT timely)
+"""
+
+UNUSUAL_READINGS_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, reading, timestamp, timestamp // 3600000 % 24 AS hour FROM sensor_readings
+           WHERE reading IS NOT NULL AND reading::VARCHAR NOT IN ('nan', '-nan', 'inf', '-inf')),
+u AS (SELECT id, hour, median(reading::DOUBLE) AS usual FROM d GROUP BY id, hour)
+SELECT seq, id, timestamp, reading, usual, reading::DOUBLE - usual FROM d JOIN u USING (id, hour) WHERE abs(reading::DOUBLE - usual) > 10
+"""
+
+SENSOR_HOURLY_SERIES_SQL = """
+WITH d AS (SELECT DISTINCT seq, id, reading, timestamp, timestamp - timestamp % 3600000 AS hour FROM sensor_readings
+           WHERE reading IS NOT NULL AND reading::VARCHAR NOT IN ('nan', '-nan')),
+c AS (SELECT DISTINCT hour AS tick FROM d),
+h AS (SELECT id, hour, count(*) AS n, arg_max(reading, (timestamp, seq)) AS reading, max(timestamp) AS seen FROM d GROUP BY id, hour)
+SELECT id, tick, CASE WHEN hour = tick THEN n ELSE 0 END, reading, seen FROM h JOIN c ON hour <= tick
+QUALIFY row_number() OVER (PARTITION BY id, tick ORDER BY hour DESC) = 1
+"""
+
 _SQL = {
     "fluctuation_alerts": FLUCTUATION_ALERTS_SQL,
     "fluctuation_skip_first": FLUCTUATION_SKIP_FIRST_SQL,
@@ -259,6 +295,10 @@ _SQL = {
     "offset_gap_audit": OFFSET_GAP_AUDIT_SQL,
     "topic_partition_summary": TOPIC_PARTITION_SUMMARY_SQL,
     "freezing_incidents": FREEZING_INCIDENTS_SQL,
+    "clean_readings_table": CLEAN_READINGS_TABLE_SQL,
+    "window_late_corrections": WINDOW_LATE_CORRECTIONS_SQL,
+    "unusual_readings": UNUSUAL_READINGS_SQL,
+    "sensor_hourly_series": SENSOR_HOURLY_SERIES_SQL,
     "sensor_schedule_report": SENSOR_SCHEDULE_REPORT_SQL,
 }
 
