@@ -39,7 +39,8 @@ def test_equals_counting_every_string(documents, monkeypatch, seed, hot, part):
     monkeypatch.setattr(substring_dedup, "HOT", hot)
     monkeypatch.setattr(substring_dedup, "PART", part)
     texts = made_up(seed)
-    rows = {r.doc_id: r for r in remove_repeats(documents(texts).withColumnRenamed("lang", "kept")).collect()}
+    rows = {r.doc_id: r for r in remove_repeats(documents(texts).withColumnsRenamed({"lang": "kept", "source": "_id", "n_chars": "_key"})).collect()}
+    assert {"_id", "_key"} <= set(rows[0].asDict())
     got = [(rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans, bytes(rows[i].kept)) for i in range(len(texts))]
     assert got == plain(texts, 200)
 

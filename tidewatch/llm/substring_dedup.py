@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +33,8 @@ GROUP_BYTES = 1 << 20
 #: A piece with more distinct passages than this is not compared in one task; its strings are counted one by one.
 HOT = 12_000
 BITMAP = 1 << 27
+#: Passages that a task remembers to have sent.
+REMEMBERED = 500_000
 
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -84,8 +87,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark, folder = docs.sparkSession, new_job_dir(docs.sparkSession, "substring_dedup")
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
     docs = docs.drop(*added)
-    identity = {"_id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)), "_key": F.xxhash64("text")}
-    rows = docs.withColumns(identity)
+    # The input row travels as one value, so that its columns can have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("_id"), F.xxhash64("text").alias("_key"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,8 +101,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     wanted = spark.sparkContext.broadcast(_bitmap(pieces.where("n > 1")))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[bytes] = set()  # a passage's bytes leave a task once
+        sent: set[bytes] = set()  # a passage's bytes seldom leave a task twice
         for batch in batches:
+            if len(sent) > REMEMBERED:
+                sent.clear()
             data, offsets = text_buffer(batch.column(2))
             out: list[list] = [[], [], [], [], [], []]
             for row, (a, b) in enumerate(zip(offsets, offsets[1:])):
@@ -120,26 +125,38 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             )
 
     shape = "_id bigint, _key bigint, piece bigint, name binary, begin bigint, passage binary"
-    rows.select("_id", "_key", "text").mapInArrow(collect, shape).write.parquet(f"{folder}/passages")
+    rows.select("_id", "_key", "row.text").mapInArrow(collect, shape).write.option("compression", "zstd").parquet(f"{folder}/passages")
     met = spark.read.parquet(f"{folder}/passages")
-    distinct = met.groupBy("piece", "name").agg(F.count("*").alias("copies"), F.max("passage").alias("passage"))
-    distinct.write.parquet(f"{folder}/distinct")
+    names = met.groupBy("piece", "name").agg(F.count("*").alias("copies"), F.max(F.length("passage")).alias("size"))
+    names.write.parquet(f"{folder}/names")
+    names = spark.read.parquet(f"{folder}/names")
+    groups = names.groupBy("piece").agg(F.count("*").alias("n"), F.sum("copies").alias("copies"), F.sum("size").alias("bytes"))
+    groups = groups.where("copies > 1")
+
+    # A piece with a single passage settles it: every string of that passage occurs as often as the passage itself.
+    runs = "name binary, runs array<struct<first:bigint,last:bigint>>"
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("first"), F.col("size").cast("bigint").alias("last")))
+    single = names.where("copies > 1").join(groups.where("n = 1").select("piece"), "piece").select("name", whole.alias("runs"))
+
+    # Bytes move only for pieces with several different passages.
+    differing = groups.where("n > 1").select("piece", "n")
+    met.where("passage IS NOT NULL").join(differing, "piece").groupBy("piece", "name").agg(
+        F.first("n").alias("n"), F.first("passage").alias("passage")
+    ).join(names.select("piece", "name", "copies"), ["piece", "name"]).write.option("compression", "zstd").parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
-    groups = distinct.groupBy("piece").agg(F.count("*").alias("n"), F.sum("copies").alias("copies"), F.sum(F.length("passage")).alias("size"))
-    size = groups.where(f"n <= {HOT}").agg(F.sum("size")).first()[0] or 0
+    size = differing.where(f"n <= {HOT}").join(groups.select("piece", "bytes"), "piece").agg(F.sum("bytes")).first()[0] or 0
     parts = max(1, size // GROUP_BYTES)
 
     def compare(table: pa.Table) -> pa.Table:
         flags = repeated_starts(table["passage"].to_pylist(), table["copies"].to_numpy(), length)
         return pa.table({"name": table["name"], "runs": pa.array([_runs(f, length) for f in flags], pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())])))})
 
-    runs = "name binary, runs array<struct<first:bigint,last:bigint>>"
-    several = distinct.join(groups.where(f"copies > 1 and n <= {HOT}").select("piece"), "piece")
     part = F.pmod(F.xxhash64("piece"), F.lit(parts)).alias("part")
-    found = several.select(part, "name", "copies", "passage").groupBy("part").applyInArrow(compare, runs)
+    compared = distinct.where(f"n <= {HOT}").select(part, "name", "copies", "passage").groupBy("part").applyInArrow(compare, runs)
+    found = single.union(compared)
 
     # Pieces with very many different passages: count each string of theirs, whoever holds it.
-    hot = distinct.join(groups.where(f"n > {HOT}").select("piece"), "piece")
+    hot = distinct.where(f"n > {HOT}")
     strings = hot.select("name", "copies", F.posexplode(F.expr(f"transform(sequence(1, length(passage) - {length - 1}), i -> sha1(substring(passage, i, {length})))")).alias("at", "string"))
     again = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
     alone = strings.join(again, "string").groupBy("name").agg(F.collect_list(F.struct(F.col("at").cast("bigint").alias("first"), (F.col("at") + length).cast("bigint").alias("last"))).alias("runs"))
@@ -147,14 +164,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     covered = met.select("_id", "_key", "name", "begin").join(found.union(alone).where(F.size("runs") > 0), "name")
     absolute = F.transform("runs", lambda r: F.struct((r["first"] + F.col("begin")).alias("first"), (r["last"] + F.col("begin")).alias("last")))
     gone = covered.select("_id", "_key", F.explode(absolute).alias("run")).groupBy("_id", "_key").agg(F.collect_set("run").alias("_runs"))
-    kept_fields = list(docs.schema)
-    text_at = [f.name for f in kept_fields].index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_buffer(batch.column(text_at))
+            data, offsets = text_buffer(pc.struct_field(batch.column(0), "text"))
             out: list[list] = [[], [], [], []]
-            for a, b, spans in zip(offsets, offsets[1:], batch.column(batch.num_columns - 1)):
+            for a, b, spans in zip(offsets, offsets[1:], batch.column(1)):
                 keep = np.ones(b - a, bool)
                 for run in spans.as_py() or []:
                     keep[run["first"] : run["last"]] = False
@@ -162,7 +177,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 for column, x in zip(out, (data[a:b][keep].tobytes(), int(b - a), int((~keep).sum()), int((edges == -1).sum()))):
                     column.append(x)
             columns = [pa.array(out[0], pa.binary()), *(pa.array(x, pa.int64()) for x in out[1:])]
-            yield pa.RecordBatch.from_arrays(batch.columns[: len(kept_fields)] + columns, [f.name for f in kept_fields] + added)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["row", *added])
 
-    joined = rows.join(gone, ["_id", "_key"], "left").select([F.col(f"`{f.name}`") for f in kept_fields] + ["_runs"])
-    return joined.mapInArrow(cut, StructType(kept_fields + list(StructType.fromDDL("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"))))
+    joined = rows.join(gone, ["_id", "_key"], "left").select("row", "_runs")
+    counts = StructType.fromDDL("kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    return joined.mapInArrow(cut, StructType([joined.schema["row"], *counts])).select("row.*", *added)
