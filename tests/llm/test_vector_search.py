@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tidewatch.llm import vector_search
-from tidewatch.llm.vector_search import LIMIT, top_k
+from tidewatch.llm.vector_search import LARGE, top_k
 
 SCHEMA = "vec_id bigint, vector array<bigint>, score string"
 
@@ -27,8 +27,9 @@ def test_equals_all_pairs(spark, monkeypatch, size):
     r = random.Random(size)
     vectors = {i: [r.randint(-900, 900) for _ in range(6)] for i in range(150)}
     vectors |= {i: list(vectors[i - 150]) for i in range(150, 170)}  # ties
-    vectors |= {200: [1, 2], 201: [3, 4], 202: [0] * 6, 203: [LIMIT] * 6, 204: [], 205: []}
-    odd = [(300, None), (301, [1, None, 3, 4, 5, 6]), (302, [LIMIT + 1] * 6), (None, [1] * 6)]
+    vectors |= {200: [1, 2], 201: [3, 4], 202: [0] * 6, 203: [LARGE] * 6, 204: [], 205: []}
+    vectors |= {210: [2**33] * 6, 211: [LARGE + 1] * 6, 212: [-(2**40), *[0] * 5]}  # products beyond 32-bit numbers
+    odd = [(300, None), (301, [1, None, 3, 4, 5, 6]), (None, [1] * 6)]
     rows = [(i, v, "x") for i, v in [*vectors.items(), *odd]]
     table = spark.createDataFrame(rows + rows[:9], SCHEMA).repartition(4)
     queries = {i: v for i, v in vectors.items() if i % 10 == 0}

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 VECTORS_PER_BLOCK = 16_384
 QUERIES_PER_BLOCK = 1_024
 
-#: Largest component: beyond it a sum of products could leave 64 bits.
-LIMIT = 1 << 25
+#: Products of vectors with a component beyond this are added up as decimals, since their sum could leave 64 bits.
+LARGE = 1 << 25
 
 
 def _bounds(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -51,11 +51,11 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     score``, ranks from 1, ties by smaller ``vec_id``; fewer rows if there are fewer vectors. A query
     never finds the vector of its own id.
 
-    Left out: null ids, null vectors, and vectors with a null component or one beyond
-    ``LIMIT``. Rows that repeat an id count once (their smallest vector). Only vectors of equal
+    Left out: null ids, null vectors, and vectors with a null component. A score beyond 64 bits counts for the ranks but
+    comes as null. Rows that repeat an id count once (their smallest vector). Only vectors of equal
     length are compared. Empty tables give an empty result.
     """
-    usable = F.expr(f"vec_id is not null and forall(vector, x -> coalesce(abs(x) <= {LIMIT}, false))")
+    usable = F.expr("vec_id is not null and forall(vector, x -> x is not null)")
     vectors = vectors.select("vec_id", "vector").where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     queries = queries.select("vec_id", "vector").where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("wanted"))
@@ -87,7 +87,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     least = F.min(F.when(F.col("place") <= k, F.col("low"))).over(Window.partitionBy("query_id"))
     read = near.withColumn("place", F.row_number().over(best)).withColumn("least", least).where("high >= least")
     scored = read.join(vectors, "vec_id").join(queries, "query_id")
-    score = F.aggregate(F.zip_with("vector", "wanted", lambda x, y: x * y), F.lit(0).cast("bigint"), lambda a, b: a + b)
+    total = lambda kind: F.expr(f"aggregate(zip_with(vector, wanted, (x, y) -> cast(x as {kind}) * y), cast(0 as {kind}), (a, b) -> cast(a + b as {kind}))")
+    small = F.expr(f"forall(vector, x -> x between -{LARGE} and {LARGE}) and forall(wanted, x -> x between -{LARGE} and {LARGE})")
+    score = F.when(small, total("bigint").cast("decimal(38,0)")).otherwise(total("decimal(38,0)"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = scored.select("query_id", "vec_id", score.alias("score")).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", F.col("score").try_cast("bigint").alias("score"))
