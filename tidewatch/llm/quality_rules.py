@@ -141,10 +141,16 @@ def _distances(points: DataFrame, estimates: DataFrame, keys: list[str], size: i
     return d.select(*points.columns, *[c for c in estimates.columns if c == "start"], distance.alias("distance"))
 
 
-def _closest(points: DataFrame, keys: list[str]) -> DataFrame:
+def _written(table: DataFrame, path: str) -> DataFrame:
+    """``table`` by way of a file: Spark knows its size then, and sends a small one to all tasks instead of moving groups."""
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def _closest(points: DataFrame, keys: list[str], path: str) -> DataFrame:
     """Three quarters of each key's points: those of the smallest ``distance``."""
     limits = points.groupBy(keys).agg(F.percentile_approx("distance", 0.75, 10_000).alias("limit"))
-    return points.join(limits, keys).where("distance <= limit")
+    return points.join(_written(limits, path), keys).where("distance <= limit")
 
 
 def rate_quality(docs: DataFrame) -> DataFrame:
@@ -169,7 +175,7 @@ def rate_quality(docs: DataFrame) -> DataFrame:
     name = lambda column: F.coalesce(F.concat(F.lit("="), column), F.lit("null"))
     rows = rows.withColumns({"language": name("lang"), "origin": name("source")})
     counts = rows.where("NOT base_failed").groupBy("language", "origin").agg(F.count(F.lit(1)).alias("texts"))
-    large = counts.where(F.col("texts") >= MIN_GROUP).select("language", "origin", F.col("origin").alias("group"))
+    large = _written(counts.where(F.col("texts") >= MIN_GROUP).select("language", "origin", F.col("origin").alias("group")), f"{folder}/groups")
     rows = rows.join(large, ["language", "origin"], "left").withColumn("group", F.coalesce("group", F.lit("small")))
     usual = rows.where("NOT base_failed")
 
@@ -177,31 +183,30 @@ def rate_quality(docs: DataFrame) -> DataFrame:
     keys = ["language", "group"]
     middle = [F.percentile_approx(f"x{i}", 0.5, 10_000).alias(f"mid{i}") for i in range(size)]
     centres = usual.groupBy(keys).agg(F.count(F.lit(1)).alias("texts"), *middle).where(F.col("texts") >= MIN_GROUP).drop("texts")
+    centres = _written(centres, f"{folder}/centres")
     centred = usual.join(centres, keys)
     spread = [F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"mid{i}")), 0.5, 10_000).alias(f"mad{i}") for i in range(size)]
     scales = centres.join(centred.groupBy(keys).agg(*spread), keys)
-    scales.write.parquet(f"{folder}/scales")
-    scales = spark.read.parquet(f"{folder}/scales")
+    scales = _written(scales, f"{folder}/scales")
     scaled = [
         ((F.col(f"x{i}") - F.col(f"mid{i}")) / F.greatest(1.4826 * F.col(f"mad{i}"), F.lit(least))).alias(f"z{i}")
         for i, least in enumerate(FEATURES.values())
     ]
-    usual.join(scales, keys).select("row_key", *keys, *scaled).write.parquet(f"{folder}/points")
-    points = spark.read.parquet(f"{folder}/points")
+    points = _written(usual.join(scales, keys).select("row_key", *keys, *scaled), f"{folder}/points")
 
     # Three starts: the texts closest to the medians by the sum, the squares and the largest of their differences.
     sizes, searched = [F.abs(f"z{i}") for i in range(size)], [*keys, "start"]
     starts = F.array(reduce(add, sizes), reduce(add, [x * x for x in sizes]), F.greatest(*sizes))
     near = points.select("*", F.posexplode(starts).alias("start", "distance"))
     for step in range(STEPS + 1):
-        _estimate(_closest(near, searched), searched, size).write.parquet(f"{folder}/estimates_{step}")
-        estimates = spark.read.parquet(f"{folder}/estimates_{step}")
+        closest = _closest(near, searched, f"{folder}/limits_{step}")
+        estimates = _written(_estimate(closest, searched, size), f"{folder}/estimates_{step}")
         near = _distances(points, estimates, keys, size)
     best = estimates.groupBy(keys).agg(F.min_by(F.struct(*[c for c in estimates.columns if c not in searched]), "logdet").alias("e"))
-    judged = _distances(points, best.select(*keys, "e.*"), keys, size)
+    judged = _distances(points, _written(best.select(*keys, "e.*"), f"{folder}/best"), keys, size)
     # The chosen texts lie closer together than all usual ones do: scale distances to the median of normal statistics.
     factors = judged.groupBy(keys).agg(F.greatest(F.percentile_approx("distance", 0.5, 10_000) / MEDIAN, F.lit(1.0)).alias("factor"))
-    distances = judged.join(factors, keys).select("row_key", (F.col("distance") / F.col("factor")).alias("distance"))
+    distances = judged.join(_written(factors, f"{folder}/factors"), keys).select("row_key", (F.col("distance") / F.col("factor")).alias("distance"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF)
     out = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return rows.join(distances, "row_key", "left").select(*out, kept.alias("kept"), "distance")
