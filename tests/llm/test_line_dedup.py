@@ -53,6 +53,13 @@ def test_emptied_documents_go(documents):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_columns_of_any_name(documents):
+    docs = documents(["a\nb\nc", "x\na\nb\nc"]).withColumnsRenamed({"lang": "_id", "source": "_key"}).selectExpr("*", "1 as gone", "2 as lines", "3 as `a.b`", "4 as row")
+    kept = drop_repeated_lines(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r._id, r.gone, r.lines, r["a.b"], r.row) for r in kept.collect()) == [("a\nb\nc", "en", 1, 2, 3, 4), ("x", "en", 1, 2, 3, 4)]
+
+
 def test_no_python_on_the_executors(documents):
     plan = dedup_lines(documents(["a"]))._jdf.queryExecution().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Nested", "Cartesian"))

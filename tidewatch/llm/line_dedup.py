@@ -1,11 +1,12 @@
 """Delete runs of lines that already occurred earlier in the corpus, by winnowing line hashes.
 
 A run counts once it has ``min_lines`` lines or ``min_words`` words. Every window of ``min_lines``
-lines, and every shorter one with enough words, elects its smallest line hash as a fingerprint. Two
-equal windows elect the same fingerprint at the same place, so a run whose fingerprints occur
-only once cannot be repeated and is never looked at again. Where a fingerprint occurs at several
-positions, the match is extended to both sides window by window; overlapping windows make up
-the longest common run. Of each repeated run the first occurrence stays.
+lines, and every shorter one with enough words, elects its smallest line hash (the first of equal ones). An
+elected line is a fingerprint, selected once however many windows elect it. Equal windows elect equal lines at
+the same place, so a fingerprint whose hash was selected at no other position lies in no repeated run and is never
+looked at again. Positions that share a hash are joined, and the match is extended to both sides of the
+fingerprint through the windows that elected it; overlapping ones make up the longest common run. Of each
+repeated run the first occurrence stays.
 
 Everything is DataFrame operations: no row leaves the JVM.
 """
@@ -30,8 +31,8 @@ def _windows(length: int, min_lines: int, min_words: int) -> str:
     # Two differently seeded hashes: equal pairs mean equal lines at any corpus size.
     return f"""
         transform(filter({starts}, k -> {" and ".join(wanted) or "true"}), k -> struct(
+            array_min(transform({part}, x -> struct(x.h as h, x.i as i))) as elected,
             lines[k].i as first, lines[k + {length} - 1].i as last,
-            array_min(transform({part}, x -> x.h)) ^ {length} as fingerprint,
             xxhash64(transform({part}, x -> x.h)) as w1,
             xxhash64(1, transform({part}, x -> x.h)) as w2))"""
 
@@ -45,10 +46,12 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int =
     rows = docs.select("_id", "_key", line.alias("lines"))
     window = F.expr(f"concat({', '.join(_windows(n, min_lines, min_words) for n in range(1, min_lines + 1))})")
     windows = rows.select("_id", "_key", F.explode(window).alias("w")).select("_id", "_key", "w.*")
-    shared = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
-    # With "last" in it, both uses of the matches need the same columns and share one shuffle.
     place = F.struct("_id", "_key", "first", "last")
-    matched = windows.join(shared, "fingerprint").select("_id", "_key", "first", "last", "w1", "w2")
+    # A hash selected at two positions has a smallest and a largest one (as numbers, these need no sorting).
+    position = F.xxhash64("_id", "_key", "elected.i")
+    selected = windows.groupBy(F.col("elected.h").alias("h")).agg(F.min(position).alias("low"), F.max(position).alias("high"))
+    shared = selected.where("low < high").select("h")
+    matched = windows.withColumn("h", F.col("elected.h")).join(shared, "h").select("_id", "_key", "first", "last", "w1", "w2")
     original = matched.groupBy("w1", "w2").agg(F.min(place).alias("original"), F.max(place).alias("latest"))
     later = matched.join(original.where("original < latest").drop("latest"), ["w1", "w2"]).where(place > F.col("original"))
     return later.groupBy("_id", "_key").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
@@ -68,18 +71,21 @@ def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MI
     ``doc_id`` and ``text`` count as one document and get the same result.
     """
     least = F.lit(-(1 << 63)).cast("bigint")
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("bigint"), least), "_key": F.xxhash64("text")})
-    runs = repeated_runs(keyed.select("_id", "_key", "text"), min_lines, min_words)
+    docs = docs.drop("removed_lines")
+    # The input row travels as one value, so that its columns can have any name.
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), least).alias("_id"), F.xxhash64("text").alias("_key"))
+    runs = repeated_runs(rows.select("_id", "_key", "row.text"), min_lines, min_words)
     gone = F.expr("array_distinct(flatten(transform(runs, r -> sequence(r.first, r.last))))")
-    found = keyed.join(runs.select("_id", "_key", gone.alias("_gone")), ["_id", "_key"], "left")
-    lines = F.split("text", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
+    found = rows.join(runs.select("_id", "_key", gone.alias("gone")), ["_id", "_key"], "left")
+    lines = F.split("row.text", "\n", -1)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "\n")
     )
-    out = found.withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines)).withColumn("text", text)
-    removed = F.coalesce(F.size("_gone"), F.lit(0)).cast("bigint")
-    return out.withColumn("removed_lines", F.greatest(removed, F.lit(0))).drop("_id", "_key", "_gone", "_lines")
+    removed = F.greatest(F.coalesce(F.size("gone"), F.lit(0)).cast("bigint"), F.lit(0))
+    out = found.withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
+    columns = [text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return out.select(*columns, removed.alias("removed_lines"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

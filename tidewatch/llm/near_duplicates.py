@@ -30,6 +30,8 @@ SHINGLE = 5
 PERCENT = 75
 #: Counters of the frequency estimate; what is broadcast is one byte for each.
 COUNTERS = 1 << 22
+#: Parts in which the counters of all tasks are added up.
+PARTS = 64
 #: Longest extension of a prefix, and the cost of verifying a pair in tokens read.
 LEVELS = 4
 VERIFY = 50
@@ -58,8 +60,8 @@ def node_of(tokens: np.ndarray) -> int:
 
 
 def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Node and set size of every document; each task's last row has its shingle counts."""
-    counts, names = np.zeros(COUNTERS, np.uint32), ["doc_id", "node", "n_shingles", "sample", "counts"]
+    """Node and set size of every document; each task's last rows have its shingle counts in parts."""
+    counts, names = np.zeros(COUNTERS, np.uint32), ["doc_id", "node", "n_shingles", "sample", "part", "counts"]
     for batch in batches:
         nodes, sizes, samples = [], [], []
         for tokens in shingle_sets(*text_buffer(batch.column(1))):
@@ -69,9 +71,11 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(counts, (tokens & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.array(samples, pa.list_(pa.int64())), pa.nulls(len(nodes), pa.binary())], names
+             pa.array(samples, pa.list_(pa.int64())), pa.nulls(len(nodes), pa.int32()), pa.nulls(len(nodes), pa.binary())], names
         )
-    yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64())] * 3 + [pa.nulls(1, pa.list_(pa.int64())), pa.array([_pack(counts)])], names)
+    packed = pa.array([_pack(x) for x in np.split(counts, PARTS)])
+    nothing = [pa.nulls(PARTS, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))]
+    yield pa.RecordBatch.from_arrays([*nothing, pa.array(np.arange(PARTS, dtype=np.int32)), packed], names)
 
 
 def _pack(counts: np.ndarray) -> bytes:
@@ -83,12 +87,15 @@ def _unpack(raw: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zlib.decompress(raw), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.uint64)
+def _frequency_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per part, the binary logarithm of each counter's sum over all tasks, rounded up, and the sum of them all."""
+    totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        for x in batch.column(0):
-            total += _unpack(x.as_py())
-    yield pa.RecordBatch.from_arrays([pa.array([_pack(np.minimum(total, (1 << 32) - 1))])], ["counts"])
+        for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            totals[part] = totals.get(part, 0) + _unpack(counts.as_py()).astype(np.float64)
+    classes = [np.ceil(np.log2(np.maximum(x, 1))).astype(np.uint8).tobytes() for x in totals.values()]
+    columns = [pa.array(totals, pa.int32()), pa.array(classes, pa.binary()), pa.array([x.sum() for x in totals.values()], pa.float64())]
+    yield pa.RecordBatch.from_arrays(columns, ["part", "classes", "total"])
 
 
 def _needed(size: int) -> int:
@@ -135,10 +142,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _bitmap(nodes: DataFrame) -> np.ndarray:
     """A bitmap of hashed nodes. Its size is fixed; a chance hit only makes a set that nobody asks for."""
     spot = F.col("node").bitwiseAND(BITMAP - 1)
-    bits = nodes.select(F.shiftright(spot, 3).alias("byte"), F.expr("shiftleft(1, cast(node & 7 as int))").alias("bit"))
-    table, out = bits.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toArrow(), np.zeros(BITMAP >> 3, np.uint8)
-    out[table["byte"].to_numpy()] = table["bits"].to_numpy()
-    return out
+    pages = nodes.groupBy(F.shiftright(spot, 15).alias("page")).agg(F.bitmap_construct_agg(spot.bitwiseAND(32767)).alias("bits"))
+    out = np.zeros((BITMAP >> 15, 4096), np.uint8)
+    for page, bits in pages.collect():  # 2048 rows at most
+        out[page] = np.frombuffer(bits, np.uint8)
+    return out.ravel()
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,12 +170,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark, folder = docs.sparkSession, new_job_dir(docs.sparkSession, "near_duplicates")
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows.mapInArrow(_summarize, "doc_id bigint, node bigint, n_shingles bigint, sample array<bigint>, counts binary").write.parquet(f"{folder}/nodes")
+    rows.mapInArrow(_summarize, "doc_id bigint, node bigint, n_shingles bigint, sample array<bigint>, part int, counts binary").write.parquet(f"{folder}/nodes")
     summary = spark.read.parquet(f"{folder}/nodes")
     members = summary.where("n_shingles is not null").select("doc_id", "node", "n_shingles")
-    counts = summary.where("counts is not null").select("counts").mapInArrow(_add_counts, "counts binary").coalesce(1).mapInArrow(_add_counts, "counts binary")
-    total = _unpack(counts.first()[0]).astype(np.float64)
-    classes = spark.sparkContext.broadcast((np.ceil(np.log2(np.maximum(total, 1))).astype(np.uint8), 2 * total.mean()))
+    counts = summary.where("part is not null").select("part", "counts").repartition("part")
+    parts = sorted(counts.mapInArrow(_frequency_classes, "part int, classes binary, total double").collect())  # one byte per counter
+    ranks = np.frombuffer(b"".join(bytes(x.classes) for x in parts), np.uint8)
+    classes = spark.sparkContext.broadcast((ranks, 2 * sum(x.total for x in parts) / COUNTERS))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, background = classes.value
@@ -195,6 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shape = "token bigint, node bigint, about bigint, sent boolean"
     sorted_rows = rows.select("text").mapInArrow(prefixes, shape).repartition("token").sortWithinPartitions("token", "node")
     sorted_rows.mapInArrow(_shared, "token bigint, node bigint, about bigint").write.parquet(f"{folder}/shared")
+    classes.destroy()
     shared = spark.read.parquet(f"{folder}/shared").selectExpr(
         "token", "node", "about >> 34 as size", "(about >> 3) & 2147483647 as place", "about & 7 as level"
     )
@@ -219,6 +229,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(found, pa.binary())], ["node", "tokens"])
 
         rows.select("text").mapInArrow(sets, "node bigint, tokens binary").write.parquet(f"{folder}/{name}_sets")
+        wanted.destroy()
         tokens = spark.read.parquet(f"{folder}/{name}_sets").dropDuplicates(["node"])
         both = pairs.join(tokens.toDF("a", "x"), "a").join(tokens.toDF("b", "y"), "b").select("a", "b", "x", "y")
         both.mapInArrow(_similar, "a bigint, b bigint").write.parquet(f"{folder}/{name}")
