@@ -11,10 +11,14 @@ import pyarrow as pa
 import pytest
 
 from tidewatch.llm.elias_fano import EliasFano, encode
-from tidewatch.llm.language_model import DISCOUNT, END, _probabilities, score_texts, train
+from tidewatch.llm.language_model import DISCOUNT, END, ORDER, STEPS, _probabilities, score_texts, train
 from tidewatch.llm.textops import row_words, text_buffer
 
 
+#: Most that the probability of one token can be off: each of the stored shares that make it up by half a step.
+OFF = 2 ** ((ORDER - 1) / (2 * STEPS))
+
+
 @pytest.mark.parametrize("bits", [1, 8, 20, 40, 64])
 def test_elias_fano_round_trip(bits):
     r = np.random.default_rng(bits)
@@ -65,11 +69,14 @@ def test_probabilities_add_up(documents):
         hashes, first = row_words(*text_buffer(pa.array([*asked, context])))
         tokens, first = np.insert(hashes, first[1:], END), first + np.arange(len(first))
         chance = _probabilities(model, tokens, first)[2]
-        assert math.isclose(chance[first[1:-1] - 2].sum() + chance[-1], 1, rel_tol=1e-9)
+        # The last text is the context alone: it adds the end token.
+        assert 1 / OFF < chance[first[1:-1] - 2].sum() + chance[-1] < OFF
 
 
-def test_rare_runs_of_four_words_count(documents):
-    """Scores equal a plain count of all runs of one to four words, those seen once included."""
+@pytest.mark.parametrize("part_size", [1 << 21, 200, 16])
+def test_rare_runs_of_four_words_count(documents, part_size):
+    """Scores equal a plain count of all runs of one to four words, those seen once included, but for the
+    rounding of stored probabilities; into however many parts the model is cut."""
     texts = [*made_up(60, 5), "a b c d", "x b c e", None]
     grams, after = collections.Counter(), collections.defaultdict(collections.Counter)
     split = lambda text: [None] * 3 + (text or "").lower().split() + [None]
@@ -91,8 +98,11 @@ def test_rare_runs_of_four_words_count(documents):
         return total
 
     new = [*texts, *made_up(20, 6), "a b c e", "never a b c d"]
-    rows = {r.doc_id: r.score for r in score_texts(documents(new), train(documents(texts))).collect()}
-    assert all(math.isclose(rows[i], expected(t), rel_tol=1e-9) for i, t in enumerate(new))
+    rows = {r.doc_id: r.score for r in score_texts(documents(new), train(documents(texts), part_size)).collect()}
+    length = [len((t or "").split()) + 1 for t in new]
+    assert all(abs(rows[i] - expected(t)) < math.log10(OFF) * length[i] for i, t in enumerate(new))
+    # Rounding goes both ways: on the whole it hardly shows.
+    assert abs(sum(rows[i] - expected(t) for i, t in enumerate(new))) < 0.002 * sum(length)
     assert rows[new.index("a b c d")] > rows[new.index("a b c e")]
 
 
