@@ -25,6 +25,8 @@ def test_elias_fano_round_trip(bits):
     values = np.unique(r.integers(0, 2**bits - 1, 5_000, np.uint64, endpoint=True))
     coded = EliasFano(encode(values))
     assert (coded.get(np.arange(len(values))) == values).all()
+    first, second = coded.get_pairs(np.arange(len(values) - 1))
+    assert (first == values[:-1]).all() and (second == values[1:]).all()
     others = r.integers(0, 2**bits - 1, 5_000, np.uint64, endpoint=True)
     asked = np.concatenate((values, others))
     expected = [int(np.searchsorted(values, x)) if x in set(values.tolist()) else -1 for x in asked.tolist()]

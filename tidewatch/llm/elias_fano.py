@@ -30,20 +30,19 @@ def encode(values: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def bisect(value_at: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted value stands in its own sorted range [low, high), or -1."""
-    low, end = low.copy(), high
-    high = high.copy()
-    active = np.flatnonzero(low < high)
+    """Where each wanted value stands in its own range [low, high) of increasing values, or -1."""
+    out = np.full(len(low), -1, np.int64)
+    inside = np.flatnonzero(low < high)
+    low, high, wanted = low[inside], high[inside], wanted[inside]
+    active = np.flatnonzero(high - low > 1)
     while len(active):
         middle = (low[active] + high[active]) >> 1
-        less = value_at(middle) < wanted[active]
-        low[active[less]] = middle[less] + 1
-        high[active[~less]] = middle[~less]
-        active = active[low[active] < high[active]]
-    out = np.full(len(low), -1, np.int64)
-    inside = np.flatnonzero(low < end)
-    hit = inside[value_at(low[inside]) == wanted[inside]]
-    out[hit] = low[hit]
+        beyond = value_at(middle) > wanted[active]
+        high[active[beyond]] = middle[beyond]
+        low[active[~beyond]] = middle[~beyond]
+        active = active[high[active] - low[active] > 1]
+    hit = np.flatnonzero(value_at(low) == wanted)
+    out[inside[hit]] = low[hit]
     return out
 
 
@@ -81,6 +80,17 @@ class EliasFano:
         high = (self._select(i, True) - i).astype(np.uint64)
         return ((high << self.shift) | self._low(i)) + np.uint64(self.base)
 
+    def get_pairs(self, i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The i-th numbers and those after them."""
+        at = self._select(i, True)
+        # The next one mostly stands in the same 64 bits.
+        rest = (self.bits[at >> 6] >> (at & 63).astype(np.uint64)) >> np.uint64(1)
+        after = at + 1 + np.bitwise_count((rest & (~rest + np.uint64(1))) - np.uint64(1))
+        far = np.flatnonzero(rest == 0)
+        after[far] = self._select(i[far] + 1, True)
+        first, second = (((x - k).astype(np.uint64) << self.shift) + np.uint64(self.base) for x, k in ((at, i), (after, i + 1)))
+        return (first + self._low(i), second + self._low(i + 1)) if self.lows.shape[1] else (first, second)
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """Position of each value, or -1."""
         out = np.full(len(values), -1, np.int64)

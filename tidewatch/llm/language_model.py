@@ -21,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -46,8 +47,8 @@ PARTS = 1 << 20
 SAMPLES = 16
 #: Steps of stored probabilities for each halving.
 STEPS = 8
-#: Bytes of the model that a worker keeps where files can't be mapped into memory.
-HELD = 1 << 29
+#: Bytes of the model that a worker keeps in reach.
+HELD = 1 << 28
 
 #: Numbers that are no words: none (after a text's end), the place before a text, and a word not in the vocabulary.
 NONE, START, UNKNOWN = 0, 1, (1 << 32) - 1
@@ -84,9 +85,20 @@ def _pair(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return runs[0] << _HALF | runs[1], runs[2] << _HALF | runs[3]
 
 
+def _order(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """What sorts the pairs. Sorting each side's ranks as one number is faster than sorting by two keys."""
+    key = np.zeros(len(a), np.uint64)
+    for x in (a, b):
+        order = np.argsort(x)
+        rank = np.empty(len(x), np.uint64)
+        rank[order] = np.cumsum(np.concatenate(([False], x[order[1:]] != x[order[:-1]]))[: len(x)], dtype=np.uint64)
+        key = key << _HALF | rank
+    return np.argsort(key)
+
+
 def _combine(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct runs with their counts."""
-    order = np.lexsort((b, a))
+    order = _order(a, b)
     a, b = a[order], b[order]
     new = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
     return a[new], b[new], np.add.reduceat(n[order], new)
@@ -133,13 +145,12 @@ _files: OrderedDict[str, tuple[dict, int]] = OrderedDict()
 
 
 def _load(folder: str, name: str) -> dict:
-    """A file's arrays, mapped into memory. Where that is impossible they are read, and the longest unused ones let go."""
+    """A file's arrays, mapped into memory, or read where that is impossible. The longest unused files are let go."""
     key = f"{folder}/{name}"
     if key not in _files:
         store, path = open_folder(key)
-        local = isinstance(store, fs.LocalFileSystem)
-        if local:
-            raw = np.memmap(path, np.uint8, "r")
+        if isinstance(store, fs.LocalFileSystem):
+            raw = np.asarray(np.memmap(path, np.uint8, "r"))
         else:
             with store.open_input_file(path) as source:
                 raw = np.frombuffer(source.read(), np.uint8)
@@ -150,8 +161,8 @@ def _load(folder: str, name: str) -> dict:
             parts[part] = raw[begin + at : begin + at + size].view(kind).reshape(shape)
         for coded in {x.partition("-")[0] for x in parts if "-" in x}:
             parts[coded] = EliasFano({x: parts.pop(f"{coded}-{x}") for x in ("head", "lows", "bits", "ones")})
-        _files[key] = parts, 0 if local else len(raw)
-        while len(_files) > 1 and (sum(size for _, size in _files.values()) > HELD or len(_files) > 4096):
+        _files[key] = parts, len(raw)
+        while len(_files) > 1 and sum(size for _, size in _files.values()) > HELD:
             _files.popitem(last=False)
     _files.move_to_end(key)
     return _files[key][0]
@@ -222,7 +233,9 @@ class LanguageModel:
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number and count of each word hash."""
-        asked, back = np.unique(tokens, return_inverse=True)
+        back, found = pd.factorize(tokens)
+        order = np.argsort(found)
+        asked = found[order]
         numbers, counts = np.full(len(asked), UNKNOWN, np.uint64), np.zeros(len(asked), np.int64)
         borders = np.searchsorted(asked, np.array([first for first, _, _ in self.vocabulary], np.uint64)).tolist() + [len(asked)]
         for (_, base, name), x, y in zip(self.vocabulary, borders, borders[1:]):
@@ -232,7 +245,9 @@ class LanguageModel:
                 known = np.flatnonzero(at >= 0)
                 numbers[x + known] = (at[known] + base + WORDS).astype(np.uint64)
                 counts[x + known] = _wide(file["counts"][at[known]]).astype(np.int64)
-        return numbers[back], counts[back]
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return numbers[place[back]], counts[place[back]]
 
 
 def _run_hash(runs: list[np.ndarray], depth: int) -> np.ndarray:
@@ -314,9 +329,10 @@ def train(docs: DataFrame, part_size: int = PART) -> LanguageModel:
                 numbers = [np.where(x[at] > START, model.look_up(x[at])[0], x[at]) for x in runs]
                 yield pa.RecordBatch.from_arrays([pa.array(_signed(x)) for x in _pair(numbers)], ["a", "b"])
 
-    table = texts.mapInArrow(sample, "a bigint, b bigint").orderBy("a", "b").toArrow()  # 16 rows for each part
-    splits = np.unique(np.stack([table[c].to_numpy().view(np.uint64) ^ _SIGN for c in ("a", "b")])[:, SAMPLES::SAMPLES], axis=1)
-    model.splits = splits[0], splits[1]
+    table = texts.mapInArrow(sample, "a bigint, b bigint").toArrow()  # 16 rows for each part
+    a, b = (table[c].to_numpy().view(np.uint64) ^ _SIGN for c in ("a", "b"))
+    chosen = np.lexsort((b, a))[SAMPLES::SAMPLES]
+    model.splits = _combine(a[chosen], b[chosen], chosen)[:2] if len(chosen) else (a[:0], b[:0])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -375,7 +391,7 @@ def _unpack(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _walk(model: LanguageModel, runs: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """For each run and depth, the probability of the last word, and the share left to shorter runs (not seen: 0 and 1)."""
     a, b = _pair(runs)
-    order = np.lexsort((b, a))
+    order = _order(a, b)
     a, b, runs = a[order], b[order], [x[order] for x in runs]
     own, rest = ([np.full(len(a), x, np.float64) for _ in range(ORDER)] for x in (0, 1))
     parts, begins = np.unique(model.part_of(a, b), return_index=True)
@@ -389,7 +405,7 @@ def _walk(model: LanguageModel, runs: list[np.ndarray]) -> tuple[list[np.ndarray
         node = node[at]
         for depth in range(1, ORDER):
             rest[depth - 1][x + at] = file[f"rest_values{depth}"][file[f"rest{depth}"][node]]
-            low, high = (file[f"pointers{depth}"].get(node + k).astype(np.int64) for k in (0, 1))
+            low, high = (x.astype(np.int64) for x in file[f"pointers{depth}"].get_pairs(node))
             place = bisect(lambda i, w=file[f"word{depth + 1}"]: _wide(w[i]), low, high, runs[depth][x:y][at])
             at, node = at[place >= 0], place[place >= 0]
             own[depth][x + at] = file[f"own_values{depth + 1}"][file[f"own{depth + 1}"][node]]
