@@ -250,10 +250,6 @@ class LanguageModel:
         return numbers[place[back]], counts[place[back]]
 
 
-def _run_hash(runs: list[np.ndarray], depth: int) -> np.ndarray:
-    return join_words(runs[:depth])
-
-
 def _join_edges(rows: list[tuple[int, list[list[int]]]]) -> tuple[list, dict]:
     """Add up what the parts know of the runs at their edges (see :class:`LanguageModel`)."""
     total: dict[tuple[int, ...], list[int]] = {}
@@ -271,7 +267,7 @@ def _join_edges(rows: list[tuple[int, list[list[int]]]]) -> tuple[list, dict]:
         found[depth - 1].append((run, own, DISCOUNT * different / seen if seen else 1.0))
     edges = []
     for depth, nodes in enumerate(found, 1):
-        keys = _run_hash(list(np.array([run for run, _, _ in nodes], np.uint64).reshape(-1, ORDER).T), depth)
+        keys = join_words(list(np.array([run for run, _, _ in nodes], np.uint64).reshape(-1, ORDER).T[:depth]))
         order = np.argsort(keys)
         edges.append((keys[order], *(np.array([x[i] for x in nodes], np.float64)[order] for i in (1, 2))))
     shared = {
@@ -392,35 +388,48 @@ def _walk(model: LanguageModel, runs: list[np.ndarray]) -> tuple[list[np.ndarray
     """For each run and depth, the probability of the last word, and the share left to shorter runs (not seen: 0 and 1)."""
     a, b = _pair(runs)
     order = _order(a, b)
-    a, b, runs = a[order], b[order], [x[order] for x in runs]
-    own, rest = ([np.full(len(a), x, np.float64) for _ in range(ORDER)] for x in (0, 1))
+    a, b = a[order], b[order]
+    own, rest = ([np.empty(len(a)) for _ in range(ORDER)] for _ in range(2))
     parts, begins = np.unique(model.part_of(a, b), return_index=True)
     for part, x, y in zip(parts.tolist(), begins, [*begins[1:], len(a)]):
-        if part not in model.parts:
-            continue
-        file = _load(model.folder, model.parts[part])
-        first = _wide(file["word1"])
-        node = np.searchsorted(first, runs[0][x:y])
-        at = np.flatnonzero(first[np.minimum(node, len(first) - 1)] == runs[0][x:y])
-        node = node[at]
-        for depth in range(1, ORDER):
-            rest[depth - 1][x + at] = file[f"rest_values{depth}"][file[f"rest{depth}"][node]]
-            low, high = (x.astype(np.int64) for x in file[f"pointers{depth}"].get_pairs(node))
-            place = bisect(lambda i, w=file[f"word{depth + 1}"]: _wide(w[i]), low, high, runs[depth][x:y][at])
-            at, node = at[place >= 0], place[place >= 0]
-            own[depth][x + at] = file[f"own_values{depth + 1}"][file[f"own{depth + 1}"][node]]
-        for depth, run, share in model.shared[part]:
-            same = np.logical_and.reduce([runs[j][x:y] == run[j] for j in range(depth)])
-            own[depth][x:y][same] *= share
-    for depth, (keys, chance, left) in enumerate(model.edges, 1):
-        if len(keys):
-            wanted = _run_hash(runs, depth)
-            place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            hit = np.flatnonzero(keys[place] == wanted)
-            own[depth - 1][hit], rest[depth - 1][hit] = chance[place[hit]], left[place[hit]]
-    back = np.empty_like(order)
-    back[order] = np.arange(len(order))
-    return [x[back] for x in own], [x[back] for x in rest]
+        file = _load(model.folder, model.parts[part]) if part in model.parts else None
+        words = [a[x:y] >> _HALF, a[x:y] & _LOW, b[x:y] >> _HALF, b[x:y] & _LOW]
+        new, group = np.zeros(y - x, bool), np.zeros(y - x, np.int64)
+        new[0] = True
+        node = np.zeros(0, np.int64)
+        for depth in range(1, ORDER + 1):
+            # Runs that begin alike are looked up once.
+            new[1:] |= words[depth - 1][1:] != words[depth - 1][:-1]
+            at, above = np.flatnonzero(new), group
+            group = np.cumsum(new) - 1
+            run = [w[at] for w in words[:depth]]
+            if file is None:
+                node = np.full(len(at), -1, np.int64)
+            elif depth == 1:
+                first = _wide(file["word1"])
+                node = np.minimum(np.searchsorted(first, run[0]), len(first) - 1)
+                node[first[node] != run[0]] = -1
+            else:
+                low, high = np.zeros((2, len(node)), np.int64)
+                known = np.flatnonzero(node >= 0)
+                low[known], high[known] = file[f"pointers{depth - 1}"].get_pairs(node[known])
+                node = bisect(lambda i, w=file[f"word{depth}"]: _wide(w.take(i, axis=0)), low[above[at]], high[above[at]], run[-1])
+            known = np.flatnonzero(node >= 0)
+            chance, left = np.zeros(len(at)), np.ones(len(at))
+            if depth > 1 and len(known):
+                chance[known] = file[f"own_values{depth}"][file[f"own{depth}"][node[known]]]
+            if depth < ORDER and len(known):
+                left[known] = file[f"rest_values{depth}"][file[f"rest{depth}"][node[known]]]
+            for _, other, share in (s for s in model.shared.get(part, []) if s[0] == depth - 1):
+                chance[np.logical_and.reduce([w == v for w, v in zip(run[:-1], other)])] *= share
+            if depth < ORDER and len(model.edges[depth - 1][0]):
+                keys, chances, shares = model.edges[depth - 1]
+                wanted = join_words(run)
+                place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                hit = np.flatnonzero(keys[place] == wanted)
+                chance[hit], left[hit] = chances[place[hit]], shares[place[hit]]
+            own[depth - 1][order[x:y]], rest[depth - 1][order[x:y]] = chance[group], left[group]
+    return own, rest
 
 
 def _probabilities(model: LanguageModel, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
