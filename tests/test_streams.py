@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import re
 import tempfile
 
@@ -21,7 +22,7 @@ from tidewatch.operators import eventtime, monitors
 from tidewatch.sources import messages, read_bus, read_table, stream_bus, stream_table
 from tidewatch.sources.bus import read_forwarded
 from tidewatch.streaming import jobs
-from tidewatch.plans import messaging
+from tidewatch.plans import messaging, streams
 
 
 @pytest.fixture(autouse=True)
@@ -76,6 +77,14 @@ def test_fluctuation_stream_restarts(spark, sf0001, skip_first, landing):
         assert spark.read.parquet(f"{d}/out").where("changes IS NULL").count() == 0
 
 
+def test_small_files_are_read_together(spark, sf0001):
+    d = _dir()
+    land(f"{sf0001}/sensor_readings.parquet", f"{d}/sensor_readings.parquet", 12, ["seq"])
+    _run(jobs.to_files(streams._table_stream(spark, d, "sensor_readings"), f"{d}/out", f"{d}/ck"))
+    batches = [name for name in os.listdir(f"{d}/ck/commits") if name.isdigit()]
+    assert batches == ["0"] and spark.read.parquet(f"{d}/out").count() == spark.read.parquet(f"{d}/sensor_readings.parquet").count()
+
+
 def test_resumable_ingest_has_no_gaps_or_repeats(spark, sf0001):
     table = f"{sf0001}/nested_events.parquet"
     d = _two_runs(spark, table, "nested_events", ["seq"], lambda s, d: jobs.ingest_events(s, f"{d}/out", f"{d}/ck"))
