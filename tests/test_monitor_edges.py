@@ -161,3 +161,14 @@ def test_a_steady_rise_of_many_readings(spark, step_ms):
     got = sorted(r.alert_ts for r in monitors.rising_alerts(rows).collect())
     every = 1000 // step_ms + 1  # rises until one is strictly later than the deadline
     assert got == [i * step_ms + 1000 for i in range(1, n + 1, every)]
+
+
+def test_many_sensors_share_a_task_and_keep_their_own_deadlines(spark):
+    """Made-up sensors that all rise last; one clock is far off. The tables handed to Python must not grow with the sensors."""
+    rows = [(10 * s + i, str(s), float(value), 1000 * s + at) for s in range(3000) for i, (at, value) in enumerate([(0, 5), (10, 7)])]
+    rows.append((99_999_999, "7", 6.0, 2**61))
+    readings = spark.createDataFrame(rows, "seq bigint, id string, reading float, timestamp bigint").repartition(4)
+    got = monitors.rising_alerts(readings, 1000)
+    assert {(r.id, r.alert_ts) for r in got.collect()} == {(str(s), 1000 * s + 1010) for s in range(3000)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapGroupsInArrow [group" in plan

@@ -88,24 +88,44 @@ class _Range:
         return alerts, _NONE
 
 
+def _whole_sensors(rows: pa.Table, duration: int) -> pa.Table:
+    """Alerts of sensors whose rows are all here.
+
+    The sensors are laid end to end on one clock, on which a silence longer than a deadline counts as just longer: what is
+    pending at a sensor's end passes with the next one's first row, and no deadline is carried over.
+    """
+    ids = rows["id"].combine_chunks().dictionary_encode()
+    sensor, times = ids.indices.to_numpy(), rows["timestamp"].to_numpy()
+    order = np.lexsort((rows["seq"].to_numpy(), times, sensor))
+    sensor, times = sensor[order], times[order]
+    steps = np.diff(times, prepend=times[:1])
+    silent = (steps < 0) | (steps > duration) | (np.diff(sensor, prepend=sensor[:1]) != 0)
+    clock = np.cumsum(np.where(silent, duration + 1, steps))
+    resets = rows["is_reset"].to_numpy()[order]
+    line = pa.table({"timestamp": clock, "seq": np.arange(len(clock)), "is_reset": resets})
+    alerts, pending = _Range(line, duration).fired(_NONE)
+    fired = np.array(alerts + ([pending] if pending != _NONE else []), np.int64)
+    rise = np.searchsorted(clock, fired - duration)
+    return pa.table({"id": ids.dictionary.take(pa.array(sensor[rise])), "alert_ts": pa.array(times[rise] + duration)})
+
+
 def _alerts(ids: pa.ChunkedArray, times: list[int]) -> pa.Table:
     return pa.table({"id": pa.array([ids[0].as_py()] * len(times), pa.string()), "alert_ts": pa.array(times, pa.int64())})
 
 
-def rise_deadlines(events: DataFrame, duration_ms: int, single_range: bool) -> DataFrame:
+def rise_deadlines(events: DataFrame, duration_ms: int, groups: int) -> DataFrame:
     """``id, alert_ts`` of every deadline that passes without a reset.
 
-    ``events`` has ``id``, ``range`` (of time, ascending), ``timestamp``, ``seq`` and ``is_reset``; all other rows are rises.
+    ``events`` has ``id``, ``timestamp``, ``seq`` and ``is_reset``; all other rows are rises. Sensors are dealt to ``groups``
+    tables, each whole, since handing over a table costs far more than working through a sensor's few rows.
     """
-    ranges = events.groupBy("id", "range")
-    found = "id string, alert_ts bigint"
+    dealt = events.select("id", "timestamp", "seq", "is_reset", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"))
+    return dealt.groupBy("group").applyInArrow(lambda rows: _whole_sensors(rows, duration_ms), "id string, alert_ts bigint")
 
-    def whole(rows: pa.Table) -> pa.Table:
-        alerts, pending = _Range(rows, duration_ms).fired(_NONE)
-        return _alerts(rows["id"], alerts + ([pending] if pending != _NONE else []))
 
-    if single_range:
-        return ranges.applyInArrow(whole, found)
+def rise_deadlines_by_range(events: DataFrame, duration_ms: int) -> DataFrame:
+    """As :func:`rise_deadlines`, for sensors with too many rows for one task: ``events`` also has ``range`` (of time, ascending)."""
+    ranges, found = events.groupBy("id", "range"), "id string, alert_ts bigint"
 
     def summary(rows: pa.Table) -> pa.Table:
         part = _Range(rows, duration_ms)
