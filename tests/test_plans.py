@@ -6,7 +6,10 @@ from __future__ import annotations
 from tidewatch.operators import eventtime, monitors, transforms
 import re
 
+import pyarrow as pa
+
 from tidewatch.plans import events, monitoring
+from tidewatch.sinks.console import _print_batches
 from tidewatch.sources import read_table
 
 
@@ -60,3 +63,10 @@ def test_key_by_places_each_sensor_in_one_partition(spark, sf001):
     df = monitoring.key_by_sensor(spark, sf001).withColumn("part", F.spark_partition_id())
     spread = df.groupBy("id").agg(F.countDistinct("part").alias("parts"))
     assert spread.where("parts > 1").count() == 0
+
+
+def test_printed_lines(capsys):
+    """Lines are printed in order, null as the word; rows pass through."""
+    batch = pa.RecordBatch.from_pydict({"n": [1, 2, 3], "line": ["a", None, "ü b"]}).slice(1)
+    assert list(_print_batches("line")(iter([batch, batch.slice(0, 0)]))) == [batch, batch.slice(0, 0)]
+    assert capsys.readouterr().out == "null\nü b\n"
