@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import sys
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -22,10 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def _print_batches(column: str):
     def run(batches):
         for batch in batches:
-            if batch.num_rows:
-                lines = pc.fill_null(batch.column(column), "null")
-                lines = pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines)
-                sys.stdout.write(pc.binary_join(lines, "\n")[0].as_py() + "\n")
+            lines = batch.column(column).to_pylist()
+            if lines:
+                sys.stdout.write("\n".join("null" if x is None else x for x in lines) + "\n")
                 sys.stdout.flush()
             yield batch
 
