@@ -54,6 +54,20 @@ def test_without_labels(spark, documents):
     assert score_toxicity(documents(["a"]).limit(0), model).count() == 0
 
 
+def test_learns_from_all_documents_in_parts(spark, documents):
+    """Each made-up insult below stands in one toxic document only; all of them count, however small the parts."""
+    texts, labels = made_up(900, 3)
+    rare = [f"rare{i} rare{i} plain words here" for i in range(100)]
+    marks = spark.createDataFrame([*enumerate(labels + [1] * len(rare))], "doc_id bigint, toxic int")
+    model = fit(documents(texts + rare), marks, part_documents=300)
+    texts, labels = made_up(600, 4)
+    rows = {r.doc_id: r for r in score_toxicity(documents(texts), model).collect()}
+    said = np.array([rows[i].score >= THRESHOLD for i in range(len(texts))])
+    assert (said == np.array(labels)).mean() > 0.95
+    scores = [r.score for r in score_toxicity(documents([f"rare{i}" for i in range(100)] + [f"unknown{i}" for i in range(100)]), model).orderBy("doc_id").collect()]
+    assert (np.array(scores[:100]) > np.median(scores[100:])).sum() > 75
+
+
 def test_thresholds_by_language():
     scores = np.tile([0.2, 0.62, 0.9], 40)
     toxic = np.tile([0, 1, 1], 40)
